@@ -1,0 +1,151 @@
+"""A keyed table on shared storage with upsert semantics.
+
+The store holds at most one current row per key: writing a row whose key
+exists replaces the older row, but only when the new row's version (for
+example its load time) is at least as new - an arriving older version never
+replaces a newer one.  A row flagged as deleted hides its key until a newer
+version arrives.
+
+Layout under ``path``::
+
+    data/<seq>-<id>/     Parquet rows of one commit (a delta, or a full base)
+    _commits/<seq>__<kind>__<data dir>__<token>   empty marker files
+
+A commit becomes visible when its marker exists; the marker is created only
+after its data is fully written, so a failed write leaves an orphan data
+folder that readers never see.  Tokens make writes idempotent: committing a
+token that is already in the log does nothing, which is how restarted batch
+and streaming jobs avoid applying a batch twice.
+
+Reads merge the latest base with the deltas after it, keeping the newest
+version per key (``row_number`` with a partial group limit, so map tasks
+already drop superseded versions).  ``compact`` writes the merged rows as a
+new base so reads stay cheap however many deltas accumulate.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+DELETED = "__deleted"
+COMMIT = "__commit"
+_TOKEN = re.compile(r"^[A-Za-z0-9_.=-]+$")
+
+
+@dataclass(frozen=True)
+class Commit:
+    seq: int
+    kind: str
+    data: str
+    token: str
+
+
+class KeyedStore:
+    """Upsert-by-key table at ``path`` keyed by ``keys``, ordered by ``version``.
+
+    With ``version=None`` the latest commit wins, as in a store whose writes
+    simply overwrite existing keys.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version: str | None) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.version = version
+
+    # -- commit log ---------------------------------------------------------
+    def _fs_path(self, sub: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs, p
+
+    def commits(self) -> list[Commit]:
+        """The committed log entries in order (one small listing, no data)."""
+        fs, p = self._fs_path("_commits")
+        if not fs.exists(p):
+            return []
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            parts = name.split("__", 3)
+            if len(parts) == 4 and parts[0].isdigit():
+                out.append(Commit(int(parts[0]), parts[1], parts[2], parts[3]))
+        return sorted(out, key=lambda c: c.seq)
+
+    def tokens(self) -> set[str]:
+        return {c.token for c in self.commits()}
+
+    def _commit(self, kind: str, data: str, token: str, seq: int) -> None:
+        fs, p = self._fs_path(f"_commits/{seq:010d}__{kind}__{data}__{token}")
+        fs.create(p, False).close()
+
+    # -- writes -------------------------------------------------------------
+    def upsert(self, rows: DataFrame, token: str, deleted: str | None = None) -> bool:
+        """Commit ``rows`` under ``token``; returns False if already committed.
+
+        ``rows`` carries the key columns, the version column and the payload;
+        ``deleted`` names an optional boolean column marking deletions.
+        """
+        if not _TOKEN.match(token):
+            raise ValueError("tokens may hold letters, digits and _ . = - only")
+        log = self.commits()
+        if any(c.token == token for c in log):
+            return False
+        seq = (log[-1].seq if log else 0) + 1
+        data = f"{seq:010d}-{uuid.uuid4().hex[:8]}"
+        flag = F.coalesce(F.col(deleted), F.lit(False)) if deleted else F.lit(False)
+        out = rows.withColumn(DELETED, flag)
+        if deleted and deleted != DELETED:
+            out = out.drop(deleted)
+        out.withColumn(COMMIT, F.lit(seq)).write.parquet(f"{self.path}/data/{data}")
+        self._commit("delta", data, token, seq)
+        return True
+
+    def compact(self, token: str | None = None) -> None:
+        """Write the merged rows (deletions included) as a new base."""
+        log = self.commits()
+        if not log:
+            return
+        seq = log[-1].seq + 1
+        data = f"{seq:010d}-{uuid.uuid4().hex[:8]}"
+        self._merged(log).withColumn(COMMIT, F.lit(seq)).write.parquet(f"{self.path}/data/{data}")
+        self._commit("base", data, token or f"compact-{seq}", seq)
+
+    # -- reads --------------------------------------------------------------
+    def _merged(self, log: list[Commit]) -> DataFrame:
+        start = max((i for i, c in enumerate(log) if c.kind == "base"), default=0)
+        live = log[start:]
+        paths = [f"{self.path}/data/{c.data}" for c in live]
+        df = self.spark.read.parquet(*paths)
+        if len(live) == 1 and live[0].kind == "base":
+            return df
+        order = [F.col(COMMIT).desc()]
+        if self.version is not None:
+            order.insert(0, F.col(self.version).desc_nulls_last())
+        w = Window.partitionBy(*self.keys).orderBy(*order)
+        rn = "__tableflow_rn"
+        return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
+
+    def delta(self, token: str) -> DataFrame:
+        """The rows written by one commit, as they were written."""
+        for c in self.commits():
+            if c.token == token:
+                return self.spark.read.parquet(f"{self.path}/data/{c.data}").drop(DELETED, COMMIT)
+        raise KeyError(token)
+
+    def read(self, include_deleted: bool = False) -> DataFrame:
+        """The current rows: one per key, newest version, deletions hidden."""
+        log = self.commits()
+        if not log:
+            raise FileNotFoundError(f"no committed data in {self.path}")
+        df = self._merged(log)
+        if not include_deleted:
+            df = df.filter(~F.col(DELETED))
+        return df.drop(DELETED, COMMIT) if not include_deleted else df
