@@ -103,7 +103,7 @@ def sales_row_delivery(spark: SparkSession, warehouse: str, writer: RowWriter |
     folder = out or workspace.run_folder(spark, "delivered")
     local = folder[len("file:"):] if folder.startswith("file:") else folder
     deliver_rows(enriched, JsonFolderWriter(local))
-    return spark.read.schema(enriched.schema).json(folder)
+    return spark.read.schema(enriched.schema).json(folder)  # doubles and text only
 
 
 def transactions_rebalance(spark: SparkSession, warehouse: str, n: int = 16, out: str | None = None) -> DataFrame:
@@ -121,3 +121,63 @@ def transactions_compact(spark: SparkSession, warehouse: str, n: int = 4, out: s
 def enriched_sales_snapshot(spark: SparkSession, warehouse: str) -> DataFrame:
     """The enriched sales frozen in the session's checkpoint folder."""
     return layout.snapshot_table(_enriched(spark, warehouse))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables as views of their own names)
+# --------------------------------------------------------------------------
+COUNT_TRANSACTIONS_SQL = "SELECT CAST(count(*) AS BIGINT) AS n FROM transactions"
+
+SALES_COUNT_BY_PRODUCT_SQL = "SELECT product_id, CAST(count(*) AS BIGINT) AS count FROM transactions GROUP BY product_id"
+
+DESCRIBE_UNITS_SQL = """
+SELECT 'count' AS summary, CAST(count(units) AS DOUBLE) AS value FROM transactions
+UNION ALL SELECT 'mean', avg(units) FROM transactions
+UNION ALL SELECT 'stddev', stddev_samp(units) FROM transactions
+UNION ALL SELECT 'min', CAST(min(units) AS DOUBLE) FROM transactions
+UNION ALL SELECT 'max', CAST(max(units) AS DOUBLE) FROM transactions
+"""
+
+UNITS_COUNT_SUM_MEAN_SQL = """
+SELECT CAST(count(units) AS BIGINT) AS n, CAST(sum(units) AS BIGINT) AS total,
+       CASE WHEN count(units) > 0 THEN CAST(sum(units) AS DOUBLE) / count(units) END AS mean
+FROM transactions
+"""
+
+TRANSACTIONS_BY_UNITS_DESC_SQL = "SELECT * FROM transactions ORDER BY units DESC NULLS LAST"
+
+BUYERS_BY_CITY_ASC_SQL = "SELECT * FROM buyers ORDER BY city ASC NULLS FIRST"
+
+TOP_UNITS_SALES_SQL = """
+SELECT * FROM transactions ORDER BY units DESC NULLS LAST, transaction_id, loaded_at LIMIT 20
+"""
+
+CUSTOMER_UNITS_TOTAL_SQL = """
+SELECT transaction_id, customer_id, units,
+       CAST(sum(units) OVER (PARTITION BY customer_id) AS BIGINT) AS customer_units
+FROM transactions
+"""
+
+CUSTOMER_RUNNING_UNITS_SQL = """
+SELECT transaction_id, customer_id, sold_at, units,
+       CAST(sum(units) OVER (PARTITION BY customer_id ORDER BY sold_at
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_units
+FROM transactions
+"""
+
+SALES_WITH_OPTIONAL_BUYER_SQL = """
+SELECT t.transaction_id, t.customer_id, b.name, b.city
+FROM transactions t LEFT JOIN buyers b ON t.customer_id = b.customer_id
+"""
+
+BUYERS_WITH_OPTIONAL_SALES_SQL = """
+SELECT b.customer_id, b.name, t.transaction_id
+FROM transactions t RIGHT JOIN buyers b ON t.customer_id = b.customer_id
+"""
+
+SALE_PAIR_LINES_SQL = """
+SELECT '(' || CAST(transaction_id AS VARCHAR) || ',' || coalesce(CAST(product_id AS VARCHAR), 'null') || ')' AS value
+FROM transactions
+"""
+
+ALL_TRANSACTIONS_SQL = "SELECT * FROM transactions"

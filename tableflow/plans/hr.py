@@ -18,7 +18,7 @@ from tableflow.functions.scalar import concat_strings, lower_case, upper_case, w
 from tableflow.operators import aggregates, columns, joins, sets
 from tableflow.operators.rows import filter_rows, first_row
 from tableflow.sinks.fan_out import fan_out
-from tableflow.sinks.files import write_csv, write_json
+from tableflow.sinks.files import read_csv_folder, read_json_folder, write_csv, write_json
 from tableflow.sinks.jdbc import write_jdbc
 from tableflow.sources.files import EMPLOYEE_SCHEMA, read_csv, read_csv_typed, read_json_lines
 from tableflow.sources.jdbc import read_jdbc
@@ -76,7 +76,7 @@ def manager_csv_export(
     staff = read_jdbc(spark, url, table, properties=properties, push_down_predicate=push_down_predicate)
     managers = filter_rows(staff, F.col(position_column) == F.lit(MANAGER_POSITION))
     write_csv(managers, out, mode="overwrite", header=False)
-    return spark.read.schema(schema or managers.schema).options(quote='"', escape='"').csv(out)
+    return read_csv_folder(spark, out, schema or managers.schema)
 
 
 def employee_transfer_chain(
@@ -130,7 +130,7 @@ def young_staff_fan_out(
             lambda df: write_jdbc(df, url, table, mode="overwrite", properties=properties),
         ],
     )
-    return spark.read.schema(young.schema).json(json_out)
+    return read_json_folder(spark, json_out, young.schema)
 
 
 # --------------------------------------------------------------------------
@@ -180,11 +180,11 @@ def roster_job(
     if windowed:
         rows = department_roster_windowed(d, s)
         write_json(rows, out, mode="overwrite")
-        return spark.read.schema(rows.schema).json(out)
+        return read_json_folder(spark, out, rows.schema)
     rows = department_roster(d, s)
     write_json(rows.withColumnRenamed("employee_name", "employee name"), out, mode="overwrite")
     doc_schema = "id bigint, name string, `employee name` array<string>"
-    return spark.read.schema(doc_schema).json(out).withColumnRenamed("employee name", "employee_name")
+    return read_json_folder(spark, out, doc_schema).withColumnRenamed("employee name", "employee_name")
 
 
 # --------------------------------------------------------------------------
@@ -407,3 +407,107 @@ def departments_fold_by_location(spark: SparkSession, warehouse: str, location:
     """The departments of one location folded from the zero (0, '')."""
     d = _departments(spark, warehouse).filter(F.col("location") == F.lit(location))
     return aggregates.fold_rows(d, "dept_id", "dept_name", "dept_id")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables as views of their own names)
+# --------------------------------------------------------------------------
+STAFF_WITH_SOURCE_SQL = "SELECT *, 'hr_db' AS source FROM staff"
+
+STAFF_WITHOUT_PERSONAL_SQL = "SELECT emp_id, first_name, last_name, age, position, dept_id, updated_at FROM staff"
+
+STAFF_DEPARTMENT_FULL_OUTER_SQL = """
+SELECT coalesce(s.dept_id, d.dept_id) AS dept_id, s.emp_id, s.first_name, d.dept_name
+FROM staff s FULL OUTER JOIN departments d ON s.dept_id = d.dept_id
+"""
+
+STAFF_FULL_NAME_SQL = "SELECT emp_id, first_name || last_name AS full_name FROM staff"
+
+STAFF_SALARY_MAP_SQL = "SELECT emp_id, CAST(salary AS BIGINT) * 2 AS salary2, upper(position) AS position_upper FROM staff"
+
+STAFF_NAME_VARIANTS_SQL = """
+SELECT emp_id, 'as_is' AS variant, first_name AS name FROM staff
+UNION ALL SELECT emp_id, 'lower' AS variant, lower(first_name) AS name FROM staff
+"""
+
+COMPANY_EMAIL_STAFF_SQL = "SELECT * FROM staff WHERE suffix(lower(email), '@corp.example')"
+
+FIRST_STAFF_ROW_SQL = "SELECT * FROM staff ORDER BY emp_id LIMIT 1"
+
+DEPARTMENT_SALARY_SUMMARY_SQL = """
+SELECT d.dept_id, d.dept_name, CAST(count(s.emp_id) AS BIGINT) AS headcount, avg(s.salary) AS salary_avg,
+       min(s.salary) AS salary_min, max(s.salary) AS salary_max
+FROM departments d LEFT JOIN staff s ON s.dept_id = d.dept_id
+GROUP BY d.dept_id, d.dept_name
+"""
+
+DEPARTMENT_POSITION_HEADCOUNT_SQL = """
+SELECT dept_id,
+  CAST(count(*) FILTER (WHERE position = 'Project Manager') AS BIGINT) AS project_manager,
+  CAST(count(*) FILTER (WHERE position = 'Engineer') AS BIGINT) AS engineer,
+  CAST(count(*) FILTER (WHERE position = 'Analyst') AS BIGINT) AS analyst,
+  CAST(count(*) FILTER (WHERE position IS NULL
+       OR position NOT IN ('Project Manager', 'Engineer', 'Analyst')) AS BIGINT) AS other
+FROM staff GROUP BY dept_id
+"""
+
+DEPARTMENT_SURNAMES_SQL = "SELECT dept_id, string_agg(last_name, '' ORDER BY emp_id) AS names FROM staff GROUP BY dept_id"
+
+DEPARTMENTS_REDUCE_SQL = """
+SELECT CAST(sum(dept_id) AS BIGINT) AS id_sum, string_agg(dept_name, '' ORDER BY dept_id) AS names FROM departments
+"""
+
+DEPARTMENTS_FOLD_SQL = """
+SELECT CAST(0 + coalesce(sum(dept_id), 0) AS BIGINT) AS id_sum,
+       '' || coalesce(string_agg(dept_name, '' ORDER BY dept_id), '') AS names
+FROM departments WHERE location = 'Brightwater'
+"""
+
+PARSED_EMPLOYEE_FEED_SQL = """
+WITH l AS (SELECT line FROM employee_json_lines WHERE regexp_matches(line, '[^ \\t\\r\\n]')),
+o AS (SELECT CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j FROM l)
+SELECT
+  CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
+        AND TRY_CAST(json_extract_string(j, '$.id') AS INTEGER) IS NOT NULL
+       THEN CAST(json_extract_string(j, '$.id') AS INTEGER) END AS id,
+  CASE WHEN json_type(j, '$.first_name') = 'VARCHAR' THEN json_extract_string(j, '$.first_name') END AS first_name,
+  CASE WHEN json_type(j, '$.last_name') = 'VARCHAR' THEN json_extract_string(j, '$.last_name') END AS last_name,
+  CASE WHEN json_type(j, '$.age') IN ('BIGINT', 'UBIGINT')
+        AND TRY_CAST(json_extract_string(j, '$.age') AS INTEGER) IS NOT NULL
+       THEN CAST(json_extract_string(j, '$.age') AS INTEGER) END AS age,
+  CASE WHEN json_type(j, '$.email') = 'VARCHAR' THEN json_extract_string(j, '$.email') END AS email,
+  CASE WHEN json_type(j, '$.position') = 'VARCHAR' THEN json_extract_string(j, '$.position') END AS position,
+  CASE WHEN json_type(j, '$.salary') IN ('BIGINT', 'UBIGINT')
+        AND TRY_CAST(json_extract_string(j, '$.salary') AS INTEGER) IS NOT NULL
+       THEN CAST(json_extract_string(j, '$.salary') AS INTEGER) END AS salary
+FROM o
+"""
+
+EMPLOYEES_OVER_30_SQL = f"SELECT * FROM ({PARSED_EMPLOYEE_FEED_SQL}) WHERE age > 30"
+
+MANAGERS_OVER_30_SQL = f"SELECT * FROM ({EMPLOYEES_OVER_30_SQL}) WHERE position = 'Project Manager'"
+
+STAFF_MANAGERS_SQL = "SELECT * FROM staff WHERE position = 'Project Manager'"
+
+ALL_STAFF_SQL = "SELECT * FROM staff"
+
+STAFF_FEED_UNION_SQL = f"""
+SELECT emp_id, first_name FROM staff
+UNION ALL SELECT CAST(id AS BIGINT), first_name FROM ({PARSED_EMPLOYEE_FEED_SQL})
+"""
+
+FEED_STAFF_COMMON_SQL = f"""
+SELECT emp_id, first_name FROM staff
+INTERSECT SELECT CAST(id AS BIGINT), first_name FROM ({PARSED_EMPLOYEE_FEED_SQL})
+"""
+
+STAFF_NOT_IN_FEED_SQL = f"""
+SELECT emp_id, first_name FROM staff
+EXCEPT SELECT CAST(id AS BIGINT), first_name FROM ({PARSED_EMPLOYEE_FEED_SQL})
+"""
+
+FEED_NOT_IN_STAFF_SQL = f"""
+SELECT CAST(f.id AS BIGINT) AS emp_id, f.first_name FROM ({PARSED_EMPLOYEE_FEED_SQL}) f
+WHERE NOT EXISTS (SELECT 1 FROM staff s WHERE s.emp_id IS NOT DISTINCT FROM CAST(f.id AS BIGINT)
+                  AND s.first_name IS NOT DISTINCT FROM f.first_name)
+"""

@@ -91,3 +91,30 @@ def category_grid(departments: DataFrame, products: DataFrame) -> DataFrame:
 
 def department_category_grid(spark: SparkSession, warehouse: str) -> DataFrame:
     return category_grid(catalog.table(spark, warehouse, "departments"), _products(spark, warehouse))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables as views of their own names)
+# --------------------------------------------------------------------------
+ALL_PRODUCTS_SQL = "SELECT * FROM product_master"
+
+PRODUCT_TAGS_EXPLODED_SQL = "SELECT product_id, tags, unnest(tags) AS tag FROM product_master"
+
+CHANNEL_UNITS_PIVOT_SQL = """
+SELECT product_id,
+  CAST(sum(units) FILTER (WHERE lower(trim(channel)) = 'store') AS BIGINT) AS store,
+  CAST(sum(units) FILTER (WHERE lower(trim(channel)) = 'web') AS BIGINT) AS web,
+  CAST(sum(units) FILTER (WHERE lower(trim(channel)) = 'phone') AS BIGINT) AS phone,
+  CAST(sum(units) FILTER (WHERE lower(trim(channel)) = 'partner') AS BIGINT) AS partner
+FROM transactions GROUP BY product_id
+"""
+
+PRODUCT_SALE_PAIRS_SQL = """
+SELECT t.product_id, t.transaction_id, p.price
+FROM transactions t JOIN product_master p ON t.product_id IS NOT DISTINCT FROM p.product_id
+"""
+
+DEPARTMENT_CATEGORY_GRID_SQL = """
+SELECT d.dept_id, d.dept_name, c.category
+FROM departments d CROSS JOIN (SELECT DISTINCT category FROM product_master) c
+"""

@@ -14,6 +14,7 @@ pre-aggregate in map tasks before any shuffle.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tableflow import catalog, workspace
 from tableflow.functions.scalar import clean_text, multiply, multiply_as_numbers
 from tableflow.operators.aggregates import count_by_key, heavy_hitters
 from tableflow.operators.rows import latest_per_key, take_rows
-from tableflow.sinks.files import write_json
+from tableflow.sinks.files import read_json_folder, write_json
 from tableflow.sinks.keyed_store import DELETED, KeyedStore
 
 SALE_KEY = "transaction_id"
@@ -140,13 +141,14 @@ def latest_products(products: DataFrame) -> DataFrame:
     return latest_per_key(products, ["product_id"], "updated_at")
 
 
-def store_rows(sales: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
+def store_rows(sales: DataFrame, products: DataFrame, buyers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Store rows for sales: each sale is priced by ``products`` (one current
     row per product id) and named by its
     buyer.  A sale whose product or buyer is missing becomes a deletion
     marker (``DELETED``): it still replaces older versions of its id, so a
     newer unmatched version removes an older matched one, exactly as if the
-    whole history had been enriched at once.
+    whole history had been enriched at once.  ``keep`` names extra sale
+    columns carried along.
     """
     prod = products.select(
         "product_id", F.col("name").alias("product_name"), "price", F.lit(True).alias("__p")
@@ -159,6 +161,7 @@ def store_rows(sales: DataFrame, products: DataFrame, buyers: DataFrame) -> Data
             for c in STORE_COLUMNS
         ],
         (F.col("__p").isNull() | F.col("__b").isNull()).alias(DELETED),
+        *keep,
     )
 
 
@@ -189,20 +192,24 @@ def sales_store_upsert(spark: SparkSession, warehouse: str, store_path: str | No
 class IncrementalSalesLoad:
     """Applies the feed to the sales store one load batch at a time.
 
-    Each step upserts the next uncommitted ``batch_no`` under the token
-    ``batch-<n>``; the store's commit log is the durable progress record.  A
-    new instance over the same store resumes after the last committed batch,
-    and a batch whose commit already exists is never applied again.  The
-    current product rows and buyers are frozen once per instance (a reliable
-    checkpoint), so steps do not recompute them.
+    Batches become visible strictly in ``batch_no`` order, each as its own
+    commit under the token ``batch-<n>``; the store's commit log is the
+    durable progress record.  A new instance over the same store resumes
+    after the last committed batch and never applies a committed batch again.
+
+    The store rows of all pending batches are prepared by one parallel job
+    (staged, invisible, split by batch) and each step then publishes one
+    batch with a single commit marker.  Preparing is idempotent work: a stop
+    before or during it leaves nothing visible, and a restart reuses a
+    completed stage that covers the pending batches.
     """
 
     def __init__(self, spark: SparkSession, feed: DataFrame, products: DataFrame, buyers: DataFrame, store_path: str) -> None:
         self.spark = spark
         self.feed = feed
+        self.products = products
+        self.buyers = buyers
         self.store = sales_store(spark, store_path)
-        self.products = latest_products(products).checkpoint(eager=True)
-        self.buyers = buyers.select("customer_id", "name").checkpoint(eager=True)
 
     def batches(self) -> list[int]:
         """All batch numbers of the feed, ascending (one small aggregate)."""
@@ -217,20 +224,26 @@ class IncrementalSalesLoad:
         last = done[-1] if done else None
         return [b for b in self.batches() if last is None or b > last]
 
-    def step(self, batch_no: int) -> bool:
-        """Upsert one load batch.  Versions inside the batch are not reduced
-        first: the store keeps the newest per key when it is read, so the
-        step is a single pass with no shuffle of the batch."""
-        rows = store_rows(self.feed.filter(F.col("batch_no") == F.lit(batch_no)), self.products, self.buyers)
-        return self.store.upsert(rows, f"batch-{batch_no}", deleted=DELETED)
+    def _stage_for(self, pending: list[int]) -> str:
+        lo, hi = pending[0], pending[-1]
+        for sid, s_lo, s_hi in self.store.stages():
+            if int(s_lo) <= lo and int(s_hi) >= hi:
+                return sid
+        feed = self.feed.filter(F.col("batch_no") >= F.lit(lo))
+        rows = store_rows(feed, latest_products(self.products), self.buyers, keep=["batch_no"])
+        return self.store.stage(rows, "batch_no", (lo, pending[-1] if hi is None else hi), deleted=DELETED)
 
-    def run(self, max_steps: int | None = None, compact_every: int = 64) -> int:
+    def run(self, max_steps: int | None = None, compact_every: int = 128) -> int:
         """Apply pending batches in order; returns how many were applied."""
+        pending = self.pending()
+        if max_steps is not None:
+            pending = pending[:max_steps]
+        if not pending:
+            return 0
+        sid = self._stage_for(pending)
         applied = 0
-        for b in self.pending():
-            if max_steps is not None and applied >= max_steps:
-                break
-            if self.step(b):
+        for b in pending:
+            if self.store.publish(sid, "batch_no", b, f"batch-{b}"):
                 applied += 1
                 if applied % compact_every == 0:
                     self.store.compact()
@@ -409,7 +422,7 @@ def buyer_orders_nested_json(spark: SparkSession, warehouse: str, out: str | Non
     docs = buyer_orders(b, latest_transactions(t))
     path = out or workspace.run_folder(spark, "buyer_orders")
     write_json(docs, path, mode="overwrite")
-    return spark.read.schema(docs.schema).json(path)
+    return read_json_folder(spark, path, docs.schema)
 
 
 def heavy_hitter_products(spark: SparkSession, warehouse: str, share: float = 0.01) -> DataFrame:
@@ -443,3 +456,107 @@ def transactions_dedup_exact(spark: SparkSession, warehouse: str) -> DataFrame:
 def cleaned_channel(column: str = "channel") -> Column:
     """The channel trimmed and lower-cased."""
     return clean_text(column)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables as views of their own names)
+# --------------------------------------------------------------------------
+ENRICHED_SALES_SQL = """
+SELECT t.transaction_id, t.product_id, p.name AS productname, b.name AS customername,
+       t.units * p.price AS salesamount
+FROM transactions t
+JOIN product_master p ON t.product_id = p.product_id
+JOIN buyers b ON t.customer_id = b.customer_id
+"""
+
+ENRICHED_SALES_TEXT_SQL = """
+SELECT CAST(t.transaction_id AS VARCHAR) AS transaction_id, CAST(t.product_id AS VARCHAR) AS product_id,
+       p.name AS product_name, b.name AS customer_name,
+       TRY_CAST(CAST(t.units AS VARCHAR) AS DOUBLE) * TRY_CAST(CAST(p.price AS VARCHAR) AS DOUBLE) AS sales_amount
+FROM transactions t
+JOIN product_master p ON CAST(t.product_id AS VARCHAR) = CAST(p.product_id AS VARCHAR)
+JOIN buyers b ON CAST(t.customer_id AS VARCHAR) = CAST(b.customer_id AS VARCHAR)
+"""
+
+LATEST_TRANSACTION_VERSION_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC) AS rn FROM transactions
+) WHERE rn = 1
+"""
+
+PRODUCT_LATEST_PRICE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC) AS rn FROM product_master
+) WHERE rn = 1
+"""
+
+SALES_STORE_SQL = f"""
+WITH t AS ({LATEST_TRANSACTION_VERSION_SQL}), p AS ({PRODUCT_LATEST_PRICE_SQL})
+SELECT t.transaction_id, t.product_id, t.customer_id, p.name AS product_name, b.name AS customer_name,
+       t.units, t.units * p.price AS sales_amount, t.loaded_at
+FROM t JOIN p ON t.product_id = p.product_id JOIN buyers b ON t.customer_id = b.customer_id
+"""
+
+UNMATCHED_SALES_SQL = """
+SELECT * FROM (
+  SELECT t.transaction_id, t.product_id, t.customer_id, t.loaded_at,
+    CASE WHEN t.product_id IS NULL THEN 'null_product'
+         WHEN NOT EXISTS (SELECT 1 FROM product_master p WHERE p.product_id = t.product_id) THEN 'unknown_product'
+         WHEN t.customer_id IS NULL THEN 'null_customer'
+         WHEN NOT EXISTS (SELECT 1 FROM buyers b WHERE b.customer_id = t.customer_id) THEN 'unknown_customer'
+    END AS reason
+  FROM transactions t
+) WHERE reason IS NOT NULL
+"""
+
+REVENUE_BY_CITY_CATEGORY_SQL = """
+SELECT b.city, p.category, CAST(count(*) AS BIGINT) AS sales, CAST(sum(t.units) AS BIGINT) AS units,
+       sum(t.units * p.price) AS amount
+FROM transactions t
+JOIN product_master p ON t.product_id = p.product_id
+JOIN buyers b ON t.customer_id = b.customer_id
+GROUP BY b.city, p.category
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+WITH per AS (
+  SELECT product_id, sum(salesamount) AS amount, CAST(count(*) AS BIGINT) AS sales
+  FROM ({ENRICHED_SALES_SQL}) GROUP BY product_id
+)
+SELECT CAST(row_number() OVER (ORDER BY amount DESC NULLS LAST, product_id) AS INTEGER) AS rank,
+       product_id, amount, sales
+FROM per ORDER BY amount DESC NULLS LAST, product_id LIMIT 10
+"""
+
+DAILY_SALES_BY_CHANNEL_SQL = f"""
+SELECT CAST(timezone('UTC', sold_at) AS DATE) AS sale_date, lower(trim(channel)) AS channel,
+       CAST(count(*) AS BIGINT) AS sales, CAST(sum(units) AS BIGINT) AS units
+FROM ({LATEST_TRANSACTION_VERSION_SQL}) GROUP BY 1, 2
+"""
+
+CUSTOMER_SALES_SUMMARY_SQL = f"""
+WITH t AS ({LATEST_TRANSACTION_VERSION_SQL}), p AS ({PRODUCT_LATEST_PRICE_SQL})
+SELECT t.customer_id, CAST(count(*) AS BIGINT) AS sales, CAST(sum(t.units) AS BIGINT) AS units,
+       sum(t.units * p.price) AS amount, min(t.sold_at) AS first_sold, max(t.sold_at) AS last_sold
+FROM t LEFT JOIN p ON t.product_id = p.product_id
+WHERE t.customer_id IS NOT NULL GROUP BY t.customer_id
+"""
+
+HEAVY_HITTER_PRODUCTS_SQL = """
+SELECT product_id, CAST(count(*) AS BIGINT) AS count,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM transactions) AS share
+FROM transactions WHERE product_id IS NOT NULL GROUP BY product_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM transactions)
+"""
+
+DISTINCT_BUYERS_PER_PRODUCT_SQL = """
+SELECT product_id, CAST(count(DISTINCT customer_id) AS BIGINT) AS buyers_est
+FROM transactions WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+TOP_PRODUCTS_SQL = """
+SELECT product_id, CAST(count(*) AS BIGINT) AS count_est FROM transactions
+WHERE product_id IS NOT NULL GROUP BY product_id ORDER BY count(*) DESC, product_id LIMIT 10
+"""
+
+DISTINCT_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM transactions"

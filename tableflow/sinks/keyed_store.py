@@ -58,6 +58,7 @@ class KeyedStore:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.version = version
+        self._log: list[Commit] | None = None
 
     # -- commit log ---------------------------------------------------------
     def _fs_path(self, sub: str):
@@ -66,10 +67,17 @@ class KeyedStore:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, p
 
-    def commits(self) -> list[Commit]:
-        """The committed log entries in order (one small listing, no data)."""
+    def commits(self, refresh: bool = False) -> list[Commit]:
+        """The committed log entries in order (one small listing, no data).
+
+        The listing is cached by this instance and extended by its own
+        commits; ``refresh`` lists again (a single writer is assumed).
+        """
+        if self._log is not None and not refresh:
+            return list(self._log)
         fs, p = self._fs_path("_commits")
         if not fs.exists(p):
+            self._log = []
             return []
         out = []
         for status in fs.listStatus(p):
@@ -77,7 +85,8 @@ class KeyedStore:
             parts = name.split("__", 3)
             if len(parts) == 4 and parts[0].isdigit():
                 out.append(Commit(int(parts[0]), parts[1], parts[2], parts[3]))
-        return sorted(out, key=lambda c: c.seq)
+        self._log = sorted(out, key=lambda c: c.seq)
+        return list(self._log)
 
     def tokens(self) -> set[str]:
         return {c.token for c in self.commits()}
@@ -85,6 +94,8 @@ class KeyedStore:
     def _commit(self, kind: str, data: str, token: str, seq: int) -> None:
         fs, p = self._fs_path(f"_commits/{seq:010d}__{kind}__{data}__{token}")
         fs.create(p, False).close()
+        if self._log is not None:
+            self._log.append(Commit(seq, kind, data, token))
 
     # -- writes -------------------------------------------------------------
     def upsert(self, rows: DataFrame, token: str, deleted: str | None = None) -> bool:
@@ -108,6 +119,52 @@ class KeyedStore:
         self._commit("delta", data, token, seq)
         return True
 
+    def stage(self, rows: DataFrame, partition: str, bounds: tuple, deleted: str | None = None) -> str:
+        """Write ``rows`` split by ``partition`` without making them visible.
+
+        Each value of ``partition`` can later be published as its own commit
+        (``publish``), so one parallel job prepares many batches and each
+        batch still becomes visible on its own, in the order chosen.  Staged
+        rows carry no commit number, so the store must have a version column.
+        ``bounds`` is the (lowest, highest) partition value staged, recorded
+        in the stage's marker.  Returns the stage id.
+        """
+        if self.version is None:
+            raise ValueError("staging needs a store with a version column")
+        sid = f"stage-{uuid.uuid4().hex[:12]}"
+        flag = F.coalesce(F.col(deleted), F.lit(False)) if deleted else F.lit(False)
+        out = rows.withColumn(DELETED, flag)
+        if deleted and deleted != DELETED:
+            out = out.drop(deleted)
+        out = out.withColumn(COMMIT, F.lit(-1))
+        out.write.partitionBy(partition).parquet(f"{self.path}/data/{sid}")
+        lo, hi = bounds
+        fs, p = self._fs_path(f"_staged/{sid}__{lo}__{hi}")
+        fs.create(p, False).close()
+        return sid
+
+    def stages(self) -> list[tuple[str, str, str]]:
+        """Completed stages as (stage id, lowest value, highest value)."""
+        fs, p = self._fs_path("_staged")
+        if not fs.exists(p):
+            return []
+        out = []
+        for status in fs.listStatus(p):
+            parts = status.getPath().getName().split("__")
+            if len(parts) == 3:
+                out.append((parts[0], parts[1], parts[2]))
+        return out
+
+    def publish(self, stage_id: str, partition: str, value, token: str) -> bool:
+        """Make one staged partition visible as a commit under ``token``;
+        returns False if the token is already committed."""
+        log = self.commits()
+        if any(c.token == token for c in log):
+            return False
+        seq = (log[-1].seq if log else 0) + 1
+        self._commit("delta", f"{stage_id}~{partition}={value}", token, seq)
+        return True
+
     def compact(self, token: str | None = None) -> None:
         """Write the merged rows (deletions included) as a new base."""
         log = self.commits()
@@ -122,7 +179,7 @@ class KeyedStore:
     def _merged(self, log: list[Commit]) -> DataFrame:
         start = max((i for i, c in enumerate(log) if c.kind == "base"), default=0)
         live = log[start:]
-        paths = [f"{self.path}/data/{c.data}" for c in live]
+        paths = [f"{self.path}/data/{c.data.replace('~', '/')}" for c in live]
         df = self.spark.read.parquet(*paths)
         if len(live) == 1 and live[0].kind == "base":
             return df
@@ -142,7 +199,7 @@ class KeyedStore:
 
     def read(self, include_deleted: bool = False) -> DataFrame:
         """The current rows: one per key, newest version, deletions hidden."""
-        log = self.commits()
+        log = self.commits(refresh=True)
         if not log:
             raise FileNotFoundError(f"no committed data in {self.path}")
         df = self._merged(log)

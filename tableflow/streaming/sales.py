@@ -147,3 +147,12 @@ def sales_stream_hourly_units(
 ) -> DataFrame:
     _run(stream_hourly_units(spark, source, f"{root}/store", f"{root}/checkpoint", lateness, max_files_per_trigger))
     return hourly_units_store(spark, f"{root}/store").read().select("hour_start", "channel", "sales", "units")
+
+
+HOURLY_UNITS_SQL = """
+SELECT date_trunc('hour', timezone('UTC', sold_at)) AS hour_start, lower(trim(channel)) AS channel,
+       CAST(count(*) AS BIGINT) AS sales, CAST(sum(units) AS BIGINT) AS units
+FROM transactions GROUP BY 1, 2
+"""
+"""Reference SQL (DuckDB) of the hourly units once every sale has arrived
+within the allowed lateness."""
