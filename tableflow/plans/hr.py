@@ -18,10 +18,11 @@ from tableflow.functions.scalar import concat_strings, lower_case, upper_case, w
 from tableflow.operators import aggregates, columns, joins, sets
 from tableflow.operators.rows import filter_rows, first_row
 from tableflow.sinks.fan_out import fan_out
-from tableflow.sinks.files import read_csv_folder, read_json_folder, write_csv, write_json
+from tableflow.sinks.files import read_csv_folder, read_json_folder, write_csv, write_json, write_parquet
 from tableflow.sinks.jdbc import write_jdbc
 from tableflow.sources.files import EMPLOYEE_SCHEMA, read_csv, read_csv_typed, read_json_lines
 from tableflow.sources.jdbc import read_jdbc
+from tableflow.sources.remote import remote_options
 
 STAFF_CSV_TYPES = {"id": "bigint", "Age": "int", "salary": "bigint"}
 """Integer columns of the landed staff CSV files, typed after trimming."""
@@ -37,6 +38,33 @@ def read_employee_json(spark: SparkSession, path: str, options: Mapping[str, str
     return read_json_lines(spark, path, EMPLOYEE_SCHEMA, options)
 
 
+def remote_landing_import(
+    spark: SparkSession,
+    json_landing: str,
+    csv_landing: str,
+    out: str,
+    access_key: str | None = None,
+    secret_key: str | None = None,
+    endpoint: str | None = None,
+    path_style_access: bool | None = None,
+) -> DataFrame:
+    """Read landed employee JSON and staff CSV from locations chosen by URI
+    scheme (``s3a://``, ``hdfs://`` or local), write employees over 30 and
+    the typed CSV staff under ``out`` (same choice of scheme), and return the
+    employees read back.  Credentials and endpoint apply to ``s3a://``
+    locations only and travel as per-call options.
+    """
+    creds = dict(access_key=access_key, secret_key=secret_key, endpoint=endpoint, path_style_access=path_style_access)
+    json_opts = remote_options(json_landing, **creds)
+    csv_opts = remote_options(csv_landing, **creds)
+    out_opts = remote_options(out, **creds)
+    employees = older_than(read_employee_json(spark, json_landing, json_opts))
+    staff = read_csv_typed(spark, csv_landing, STAFF_CSV_TYPES, csv_opts)
+    write_parquet(employees, f"{out.rstrip('/')}/employees", mode="overwrite", options=out_opts)
+    write_parquet(staff, f"{out.rstrip('/')}/staff", mode="overwrite", options=out_opts)
+    return spark.read.options(**out_opts).parquet(f"{out.rstrip('/')}/employees")
+
+
 def older_than(df: DataFrame, age: int = 30, column: str = "age") -> DataFrame:
     """Rows whose age is strictly greater than ``age``; null age is dropped."""
     return filter_rows(df, F.col(column) > F.lit(age))
@@ -231,6 +259,23 @@ def staff_department_full_outer(staff: DataFrame, departments: DataFrame) -> Dat
     return joins.join_full_outer(s, d, "dept_id").select("dept_id", "emp_id", "first_name", "dept_name")
 
 
+def duplicate_emails(staff: DataFrame) -> DataFrame:
+    """Each employee whose exact (case-sensitive) email another employee also
+    uses: email, emp_id and ``holders``, the number of staff with that email.
+
+    The holders per email are a partial aggregate joined back, so the output
+    is linear in the staff table however many people share one address
+    (listing every pair would be quadratic in that number).
+    """
+    counts = (
+        staff.filter(F.col("email").isNotNull())
+        .groupBy("email")
+        .agg(F.count(F.lit(1)).alias("holders"))
+        .filter(F.col("holders") >= 2)
+    )
+    return staff.select("email", "emp_id").join(counts, "email").select("email", "emp_id", "holders")
+
+
 def name_case(staff: DataFrame) -> DataFrame:
     return staff.select("emp_id", upper_case("first_name").alias("first_upper"), lower_case("last_name").alias("last_lower"))
 
@@ -362,6 +407,10 @@ def staff_department_full_outer_job(spark: SparkSession, warehouse: str) -> Data
     return staff_department_full_outer(_staff(spark, warehouse), _departments(spark, warehouse))
 
 
+def duplicate_email_staff(spark: SparkSession, warehouse: str) -> DataFrame:
+    return duplicate_emails(_staff(spark, warehouse))
+
+
 def staff_name_case(spark: SparkSession, warehouse: str) -> DataFrame:
     return name_case(_staff(spark, warehouse))
 
@@ -511,3 +560,9 @@ SELECT CAST(f.id AS BIGINT) AS emp_id, f.first_name FROM ({PARSED_EMPLOYEE_FEED_
 WHERE NOT EXISTS (SELECT 1 FROM staff s WHERE s.emp_id IS NOT DISTINCT FROM CAST(f.id AS BIGINT)
                   AND s.first_name IS NOT DISTINCT FROM f.first_name)
 """
+
+DUPLICATE_EMAIL_STAFF_SQL = """
+SELECT s.email, s.emp_id, c.holders FROM staff s
+JOIN (SELECT email, CAST(count(*) AS BIGINT) AS holders FROM staff WHERE email IS NOT NULL
+      GROUP BY email HAVING count(*) >= 2) c ON s.email = c.email
+"""

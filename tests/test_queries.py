@@ -52,6 +52,7 @@ CASES = [
     (hr.staff_drop_personal, hr.STAFF_WITHOUT_PERSONAL_SQL),
     (hr.staff_department_full_outer_job, hr.STAFF_DEPARTMENT_FULL_OUTER_SQL),
     (hr.staff_full_name, hr.STAFF_FULL_NAME_SQL),
+    (hr.duplicate_email_staff, hr.DUPLICATE_EMAIL_STAFF_SQL),
     (hr.staff_salary_map, hr.STAFF_SALARY_MAP_SQL),
     (hr.staff_name_variants, hr.STAFF_NAME_VARIANTS_SQL),
     (hr.staff_custom_filter, hr.COMPANY_EMAIL_STAFF_SQL),
