@@ -151,3 +151,50 @@ def null_safe_condition(left: DataFrame, right: DataFrame, columns: Sequence[str
         term = left[c].eqNullSafe(right[c])
         cond = term if cond is None else cond & term
     return cond
+
+
+def preserve_right(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Right outer join on ``key`` that stays splittable when a key is hot on
+    the left.
+
+    Adaptive execution can split a skewed partition only on a side whose
+    unmatched rows need not be emitted, so a right outer join cannot split a
+    hot key of its left side.  This computes the same rows as an inner join
+    (splittable on either side) plus the right rows whose key never occurs on
+    the left, found by an anti join against the left's distinct keys (a
+    partial aggregate, one row per key and task).  Columns: the key, the
+    left's other columns, then the right's.  Null keys never match.
+    """
+    lcols = [c for c in left.columns if c != key]
+    rcols = [c for c in right.columns if c != key]
+    matched = left.join(right, key).select(key, *lcols, *rcols)
+    keys = left.select(key).filter(F.col(key).isNotNull()).distinct()
+    unmatched = right.join(keys, key, "left_anti").select(
+        key, *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols], *rcols
+    )
+    return matched.unionByName(unmatched)
+
+
+def full_outer_with_small(
+    left: DataFrame, small: DataFrame, key: str, max_rows: int = 100_000
+) -> DataFrame:
+    """Full outer join on ``key`` where ``small`` is a bounded dimension.
+
+    A full outer join cannot be split by adaptive execution, so one hot key
+    of ``left`` would land in one task.  When ``small`` has at most
+    ``max_rows`` rows (checked by counting) it is broadcast: every left row
+    is matched without shuffling ``left``, and the small rows without a
+    match are added by an anti join against the left's distinct keys.  A
+    larger ``small`` falls back to Spark's full outer join.  Columns: the key
+    (either side's value), the left's other columns, then the small side's.
+    """
+    lcols = [c for c in left.columns if c != key]
+    scols = [c for c in small.columns if c != key]
+    if small.limit(max_rows + 1).count() > max_rows:
+        return left.join(small, key, "full").select(key, *lcols, *scols)
+    matched = left.join(F.broadcast(small), key, "left").select(key, *lcols, *scols)
+    keys = left.select(key).filter(F.col(key).isNotNull()).distinct()
+    unmatched = small.join(keys, key, "left_anti").select(
+        key, *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols], *scols
+    )
+    return matched.unionByName(unmatched)

@@ -69,9 +69,12 @@ def sales_with_optional_buyer(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def buyers_with_optional_sales(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every buyer with each of its sales; one null-sale row per buyer with
+    none.  Written as inner join plus unmatched buyers, so the reseller's
+    many sales can be split across tasks."""
     t = _t(spark, warehouse).select("customer_id", "transaction_id")
     b = catalog.table(spark, warehouse, "buyers").select("customer_id", "name")
-    return joins.join_using(t, b, "customer_id", "right").select("customer_id", "name", "transaction_id")
+    return joins.preserve_right(t, b, "customer_id").select("customer_id", "name", "transaction_id")
 
 
 def sale_pairs_text_write(spark: SparkSession, warehouse: str, out: str | None = None) -> DataFrame:

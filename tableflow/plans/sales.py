@@ -177,7 +177,7 @@ def upsert_sales(store: KeyedStore, transactions: DataFrame, products: DataFrame
     ``products`` is the product export; its current row per id is used.
     """
     rows = store_rows(latest_transactions(transactions), latest_products(products), buyers)
-    return store.upsert(rows, token, deleted=DELETED)
+    return store.upsert(rows, token, deleted=DELETED, unique=True)
 
 
 def sales_store_upsert(spark: SparkSession, warehouse: str, store_path: str | None = None) -> DataFrame:
@@ -233,8 +233,13 @@ class IncrementalSalesLoad:
         rows = store_rows(feed, latest_products(self.products), self.buyers, keep=["batch_no"])
         return self.store.stage(rows, "batch_no", (lo, pending[-1] if hi is None else hi), deleted=DELETED)
 
-    def run(self, max_steps: int | None = None, compact_every: int = 128) -> int:
-        """Apply pending batches in order; returns how many were applied."""
+    def run(self, max_steps: int | None = None, compact_every: int | None = None) -> int:
+        """Apply pending batches in order; returns how many were applied.
+
+        Published batches of one stage are read through a single filtered
+        scan, so compaction (``compact_every`` steps) only pays off when many
+        separate writes accumulate; it is off by default.
+        """
         pending = self.pending()
         if max_steps is not None:
             pending = pending[:max_steps]
@@ -245,7 +250,7 @@ class IncrementalSalesLoad:
         for b in pending:
             if self.store.publish(sid, "batch_no", b, f"batch-{b}"):
                 applied += 1
-                if applied % compact_every == 0:
+                if compact_every and applied % compact_every == 0:
                     self.store.compact()
         return applied
 

@@ -62,10 +62,13 @@ class KeyedStore:
 
     # -- commit log ---------------------------------------------------------
     def _fs_path(self, sub: str):
+        """Hadoop file system and path for ``sub`` (the file system is looked
+        up once per store)."""
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, p
+        if getattr(self, "_fs", None) is None:
+            self._fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return self._fs, p
 
     def commits(self, refresh: bool = False) -> list[Commit]:
         """The committed log entries in order (one small listing, no data).
@@ -98,11 +101,14 @@ class KeyedStore:
             self._log.append(Commit(seq, kind, data, token))
 
     # -- writes -------------------------------------------------------------
-    def upsert(self, rows: DataFrame, token: str, deleted: str | None = None) -> bool:
+    def upsert(self, rows: DataFrame, token: str, deleted: str | None = None, unique: bool = False) -> bool:
         """Commit ``rows`` under ``token``; returns False if already committed.
 
         ``rows`` carries the key columns, the version column and the payload;
-        ``deleted`` names an optional boolean column marking deletions.
+        ``deleted`` names an optional boolean column marking deletions.  When
+        the caller guarantees one row per key (``unique``) and the store is
+        empty, the rows are committed as a base, which readers use as is
+        without resolving versions.
         """
         if not _TOKEN.match(token):
             raise ValueError("tokens may hold letters, digits and _ . = - only")
@@ -116,18 +122,20 @@ class KeyedStore:
         if deleted and deleted != DELETED:
             out = out.drop(deleted)
         out.withColumn(COMMIT, F.lit(seq)).write.parquet(f"{self.path}/data/{data}")
-        self._commit("delta", data, token, seq)
+        self._commit("base" if unique and not log else "delta", data, token, seq)
         return True
 
     def stage(self, rows: DataFrame, partition: str, bounds: tuple, deleted: str | None = None) -> str:
-        """Write ``rows`` split by ``partition`` without making them visible.
-
-        Each value of ``partition`` can later be published as its own commit
-        (``publish``), so one parallel job prepares many batches and each
-        batch still becomes visible on its own, in the order chosen.  Staged
-        rows carry no commit number, so the store must have a version column.
-        ``bounds`` is the (lowest, highest) partition value staged, recorded
-        in the stage's marker.  Returns the stage id.
+        """Write ``rows`` without making them visible, to be published one
+        value of the ``partition`` column at a time (``publish``).
+
+        One parallel job thus prepares many batches while each batch still
+        becomes visible on its own, in the order chosen.  The rows are range
+        sorted on (partition value, key) inside each task, so every row group
+        covers a narrow run of values and a reader of a few values skips the
+        rest of the stage by Parquet row-group statistics.  Staged rows carry no commit number, so
+        the store must have a version column.  ``bounds`` is the (lowest,
+        highest) value staged, recorded in the stage's marker.
         """
         if self.version is None:
             raise ValueError("staging needs a store with a version column")
@@ -136,8 +144,9 @@ class KeyedStore:
         out = rows.withColumn(DELETED, flag)
         if deleted and deleted != DELETED:
             out = out.drop(deleted)
-        out = out.withColumn(COMMIT, F.lit(-1))
-        out.write.partitionBy(partition).parquet(f"{self.path}/data/{sid}")
+        order = [F.col(partition), *[F.col(k) for k in self.keys]]
+        out = out.withColumn(COMMIT, F.lit(-1)).sortWithinPartitions(*order)
+        out.write.parquet(f"{self.path}/data/{sid}")
         lo, hi = bounds
         fs, p = self._fs_path(f"_staged/{sid}__{lo}__{hi}")
         fs.create(p, False).close()
@@ -179,8 +188,24 @@ class KeyedStore:
     def _merged(self, log: list[Commit]) -> DataFrame:
         start = max((i for i, c in enumerate(log) if c.kind == "base"), default=0)
         live = log[start:]
-        paths = [f"{self.path}/data/{c.data.replace('~', '/')}" for c in live]
-        df = self.spark.read.parquet(*paths)
+        parts: list[DataFrame] = []
+        staged: dict[tuple[str, str], list[str]] = {}
+        for c in live:
+            if "~" in c.data:
+                sid, sel = c.data.split("~", 1)
+                column, value = sel.split("=", 1)
+                staged.setdefault((sid, column), []).append(value)
+            else:
+                parts.append(self.spark.read.parquet(f"{self.path}/data/{c.data}"))
+        for (sid, column), values in staged.items():
+            df = self.spark.read.parquet(f"{self.path}/data/{sid}")
+            dtype = df.schema[column].dataType
+            # Typed literals keep the filter pushable into the Parquet scan.
+            picked = df.filter(F.col(column).isin(*[F.lit(v).cast(dtype) for v in values])).drop(column)
+            parts.append(picked)
+        df = parts[0]
+        for other in parts[1:]:
+            df = df.unionByName(other)
         if len(live) == 1 and live[0].kind == "base":
             return df
         order = [F.col(COMMIT).desc()]

@@ -181,3 +181,19 @@ def test_running_sum_matches_single_window(spark):
     fast = bag(windows.running_sum(df, "c", "ts", "u", "r"))
     plain = bag(windows.window_sum(df, ["c"], ["ts"], "u", "r"))
     assert fast == plain
+
+
+def test_skew_safe_outer_joins_match_spark(spark):
+    left = spark.createDataFrame([(1, "a")] * 50 + [(2, "b"), (None, "n"), (7, "x")], "k int, v string")
+    right = spark.createDataFrame([(1, 1.0), (3, 3.0), (None, 9.0)], "k int, w double")
+    want_right = bag(left.join(right, "k", "right").select("k", "v", "w"))
+    assert bag(joins.preserve_right(left, right, "k")) == want_right
+    want_full = bag(left.join(right, "k", "full").select("k", "v", "w"))
+    assert bag(joins.full_outer_with_small(left, right, "k")) == want_full
+    assert bag(joins.full_outer_with_small(left, right, "k", max_rows=1)) == want_full
+
+
+def test_self_join_pairs(spark):
+    df = spark.createDataFrame([(1, "a@x"), (2, "a@x"), (3, "b@x")], "id int, email string")
+    pairs = joins.join_self(df, "email").filter(F.col("a.id") < F.col("b.id")).select("a.email", "a.id", "b.id")
+    assert bag(pairs) == Counter({("a@x", 1, 2): 1})
