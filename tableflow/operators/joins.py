@@ -198,3 +198,76 @@ def full_outer_with_small(
         key, *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols], *scols
     )
     return matched.unionByName(unmatched)
+
+
+def hot_keys(df: DataFrame, key: str, share: float, rows_per_salt: int | None = None) -> DataFrame:
+    """Non-null values of ``key`` holding at least ``share`` of ``df``'s rows.
+
+    At most ``1 / share`` values can qualify, which bounds the result and
+    makes it safe to broadcast.  The counts are a partial aggregation over
+    the key column only.  With ``rows_per_salt`` a column ``__salts`` gives
+    each hot key ``ceil(count / rows_per_salt)`` salt values.
+    """
+    if not 0.0 < share <= 1.0:
+        raise ValueError("share must lie in (0, 1]")
+    counts = df.groupBy(key).count()
+    total = counts.agg(F.sum("count")).scalar()
+    hot = counts.filter(F.col(key).isNotNull() & (F.col("count") >= F.lit(share) * total))
+    if rows_per_salt is None:
+        return hot.select(key)
+    salts = F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(rows_per_salt))).cast("int")
+    return hot.select(key, salts.alias("__salts"))
+
+
+NULL_KEY_SALTS = 1024
+"""Spread of left-join rows with a null key (they never match, so any
+spread is correct)."""
+
+
+def skew_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_share: float = 0.001,
+    rows_per_salt: int = 2_000_000,
+    hot_source: DataFrame | None = None,
+) -> DataFrame:
+    """Equi-join a large table to a dimension on ``key`` (inner or left),
+    safe against hot keys on the large side.
+
+    Keys holding at least ``hot_share`` of the rows are salted: each fact row
+    of a hot key gets a salt from a hash of its values (deterministic, so a
+    retried task reproduces it) in ``[0, n)``, where ``n`` gives each salt
+    about ``rows_per_salt`` rows, and that key's dimension rows are repeated
+    once per salt.  The join then runs on (key, salt) in one pass over the
+    fact, and a hot key is spread over ``n`` tasks while only its own few
+    dimension rows are copied.  Rows of a left join with a null key cannot
+    match and are spread the same way instead of piling into one task.
+
+    The hot keys are found by counting ``hot_source[key]`` (default
+    ``fact``); pass the raw table when ``fact`` is expensive to recompute.
+    Which keys count as hot never changes the result, only the work split.
+    Output columns: the key, the other fact columns, the other dimension
+    columns.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_join supports inner and left joins")
+    fcols = [c for c in fact.columns if c != key]
+    dcols = [c for c in dim.columns if c != key]
+    source = fact if hot_source is None else hot_source
+    hot = F.broadcast(hot_keys(source.select(key), key, hot_share, rows_per_salt))
+    salt, n = "__salt", F.col("__salts")
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    f = fact.join(hot, key, "left").withColumn(
+        salt,
+        F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(NULL_KEY_SALTS)))
+        .when(n.isNull(), F.lit(0))
+        .otherwise(F.pmod(row_hash, n))
+        .cast("int"),
+    )
+    d = dim.filter(F.col(key).isNotNull()).join(hot, key, "left").withColumn(
+        salt, F.explode(F.when(n.isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), n - 1)))
+    )
+    joined = f.drop("__salts").join(d.drop("__salts"), [key, salt], how)
+    return joined.select(key, *fcols, *dcols)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tableflow import catalog, workspace
 from tableflow.operators import aggregates, joins, layout, rows, windows
-from tableflow.plans.sales import enrich_sales
+from tableflow.plans.sales import HOT_SHARE, enrich_sales
 from tableflow.sinks.delivery import JsonFolderWriter, RowWriter, deliver_rows
 from tableflow.sinks.files import write_text_pairs
 
@@ -65,7 +65,8 @@ def customer_running_units(spark: SparkSession, warehouse: str) -> DataFrame:
 def sales_with_optional_buyer(spark: SparkSession, warehouse: str) -> DataFrame:
     t = _t(spark, warehouse).select("customer_id", "transaction_id")
     b = catalog.table(spark, warehouse, "buyers").select("customer_id", "name", "city")
-    return t.join(b, "customer_id", "left").select("transaction_id", "customer_id", "name", "city")
+    joined = joins.skew_join(t, b, "customer_id", "left", HOT_SHARE)
+    return joined.select("transaction_id", "customer_id", "name", "city")
 
 
 def buyers_with_optional_sales(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -5,10 +5,11 @@ corrections included), the product export ``product_master`` (a product id
 may be listed more than once) and the customer master ``buyers``.
 
 Scale notes.  The feed is joined to two tables that also grow, so neither is
-broadcast by force: adaptive execution broadcasts a side only when its
-measured size is under the threshold, and otherwise sort-merge joins split
-the partition of a hot product or customer into several tasks.  Aggregates
-pre-aggregate in map tasks before any shuffle.
+broadcast whole.  Feed-to-dimension joins go through ``skew_join``: the few
+product or customer ids holding at least ``HOT_SHARE`` of the feed (the best
+seller, the reseller) are joined against a broadcast of just their dimension
+rows, and only the remaining rows are shuffled.  Aggregates pre-aggregate in
+map tasks before any shuffle.
 """
 
 from __future__ import annotations
@@ -22,12 +23,17 @@ from pyspark.sql import functions as F
 from tableflow import catalog, workspace
 from tableflow.functions.scalar import clean_text, multiply, multiply_as_numbers
 from tableflow.operators.aggregates import count_by_key, heavy_hitters
+from tableflow.operators.joins import skew_join
 from tableflow.operators.rows import latest_per_key, take_rows
 from tableflow.sinks.files import read_json_folder, write_json
 from tableflow.sinks.keyed_store import DELETED, KeyedStore
 
 SALE_KEY = "transaction_id"
 
+HOT_SHARE = 0.001
+"""Share of the feed above which a product or customer id is joined by
+broadcasting its dimension rows instead of by a shuffle."""
+
 STORE_COLUMNS = [
     "transaction_id",
     "product_id",
@@ -63,9 +69,9 @@ def enrich_sales(transactions: DataFrame, products: DataFrame, buyers: DataFrame
     p = products.select("product_id", F.col("name").alias("productname"), "price")
     b = buyers.select("customer_id", F.col("name").alias("customername"))
     return (
-        s.join(p, "product_id")
-        .join(b, "customer_id")
-        .select(
+        skew_join(
+            skew_join(s, p, "product_id", "inner", HOT_SHARE), b, "customer_id", "inner", HOT_SHARE, hot_source=s
+        ).select(
             "transaction_id",
             "product_id",
             "productname",
@@ -141,20 +147,29 @@ def latest_products(products: DataFrame) -> DataFrame:
     return latest_per_key(products, ["product_id"], "updated_at")
 
 
-def store_rows(sales: DataFrame, products: DataFrame, buyers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def store_rows(
+    sales: DataFrame,
+    products: DataFrame,
+    buyers: DataFrame,
+    keep: Sequence[str] = (),
+    hot_source: DataFrame | None = None,
+) -> DataFrame:
     """Store rows for sales: each sale is priced by ``products`` (one current
     row per product id) and named by its
     buyer.  A sale whose product or buyer is missing becomes a deletion
     marker (``DELETED``): it still replaces older versions of its id, so a
     newer unmatched version removes an older matched one, exactly as if the
     whole history had been enriched at once.  ``keep`` names extra sale
-    columns carried along.
+    columns carried along; ``hot_source`` (default ``sales``) is where hot
+    product and customer ids are counted.
     """
+    src = sales if hot_source is None else hot_source
     prod = products.select(
         "product_id", F.col("name").alias("product_name"), "price", F.lit(True).alias("__p")
     )
     buy = buyers.select("customer_id", F.col("name").alias("customer_name"), F.lit(True).alias("__b"))
-    j = sales.join(prod, "product_id", "left").join(buy, "customer_id", "left")
+    j = skew_join(sales, prod, "product_id", "left", HOT_SHARE, hot_source=src)
+    j = skew_join(j, buy, "customer_id", "left", HOT_SHARE, hot_source=src)
     return j.select(
         *[
             multiply("units", "price").alias(c) if c == "sales_amount" else F.col(c)
@@ -176,7 +191,7 @@ def upsert_sales(store: KeyedStore, transactions: DataFrame, products: DataFrame
 
     ``products`` is the product export; its current row per id is used.
     """
-    rows = store_rows(latest_transactions(transactions), latest_products(products), buyers)
+    rows = store_rows(latest_transactions(transactions), latest_products(products), buyers, hot_source=transactions)
     return store.upsert(rows, token, deleted=DELETED, unique=True)
 
 
@@ -273,7 +288,8 @@ def unmatched_sales(transactions: DataFrame, products: DataFrame, buyers: DataFr
     pid = products.select("product_id").distinct().select("product_id", F.lit(True).alias("__p"))
     cid = buyers.select("customer_id", F.lit(True).alias("__b"))
     s = transactions.select("transaction_id", "product_id", "customer_id", "loaded_at")
-    j = s.join(pid, "product_id", "left").join(cid, "customer_id", "left")
+    j = skew_join(s, pid, "product_id", "left", HOT_SHARE)
+    j = skew_join(j, cid, "customer_id", "left", HOT_SHARE, hot_source=s)
     reason = (
         F.when(F.col("product_id").isNull(), "null_product")
         .when(F.col("__p").isNull(), "unknown_product")
@@ -304,7 +320,8 @@ def revenue_by_city_category(transactions: DataFrame, products: DataFrame, buyer
     s = transactions.select("product_id", "customer_id", "units")
     p = products.select("product_id", "category", "price")
     b = buyers.select("customer_id", "city")
-    j = s.join(p, "product_id").join(b, "customer_id")
+    j = skew_join(s, p, "product_id", "inner", HOT_SHARE)
+    j = skew_join(j, b, "customer_id", "inner", HOT_SHARE, hot_source=s)
     return j.groupBy("city", "category").agg(
         F.count(F.lit(1)).alias("sales"),
         F.sum("units").cast("bigint").alias("units"),
@@ -332,10 +349,13 @@ def daily_sales_by_channel(current: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("sales"), F.sum("units").cast("bigint").alias("units"))
 
 
-def customer_sales_summary(current: DataFrame, products_now: DataFrame) -> DataFrame:
-    """Per non-null customer: sales, units, amount, first and last sale time."""
+def customer_sales_summary(current: DataFrame, products_now: DataFrame, hot_source: DataFrame | None = None) -> DataFrame:
+    """Per non-null customer: sales, units, amount, first and last sale time.
+
+    ``hot_source`` (default ``current``) is where hot product ids are counted.
+    """
     p = products_now.select("product_id", "price")
-    j = current.filter(F.col("customer_id").isNotNull()).join(p, "product_id", "left")
+    j = skew_join(current.filter(F.col("customer_id").isNotNull()), p, "product_id", "left", HOT_SHARE, hot_source=hot_source)
     return j.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("sales"),
         F.sum("units").cast("bigint").alias("units"),
@@ -417,7 +437,7 @@ def daily_sales_by_channel_job(spark: SparkSession, warehouse: str) -> DataFrame
 
 def customer_sales_summary_job(spark: SparkSession, warehouse: str) -> DataFrame:
     t, p, _ = _tables(spark, warehouse)
-    return customer_sales_summary(latest_transactions(t), latest_products(p))
+    return customer_sales_summary(latest_transactions(t), latest_products(p), hot_source=t)
 
 
 def buyer_orders_nested_json(spark: SparkSession, warehouse: str, out: str | None = None) -> DataFrame:

@@ -197,3 +197,16 @@ def test_self_join_pairs(spark):
     df = spark.createDataFrame([(1, "a@x"), (2, "a@x"), (3, "b@x")], "id int, email string")
     pairs = joins.join_self(df, "email").filter(F.col("a.id") < F.col("b.id")).select("a.email", "a.id", "b.id")
     assert bag(pairs) == Counter({("a@x", 1, 2): 1})
+
+
+def test_skew_join_matches_plain_join(spark):
+    fact = spark.createDataFrame(
+        [(1, i) for i in range(200)] + [(2, 1), (3, 2), (None, 3), (None, 4), (9, 5)], "k int, t int"
+    )
+    dim = spark.createDataFrame([(1, "a"), (1, "a2"), (2, "b"), (3, "c"), (None, "n")], "k int, name string")
+    for how in ("inner", "left"):
+        want = bag(fact.join(dim, "k", how).select("k", "t", "name"))
+        assert bag(joins.skew_join(fact, dim, "k", how, hot_share=0.1)) == want
+        assert bag(joins.skew_join(fact, dim, "k", how, hot_share=0.1, rows_per_salt=7)) == want
+        assert bag(joins.skew_join(fact, dim, "k", how, hot_share=0.1, hot_source=dim)) == want
+    assert bag(joins.hot_keys(fact, "k", 0.5)) == Counter({(1,): 1})
