@@ -179,12 +179,48 @@ def concat_by_key(
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     """Non-null keys holding at least ``share`` of all rows, with count and share.
 
-    The total is a scalar subquery over the same input (nulls count in it),
-    and the per-key counts are an ordinary partial aggregation.  At most
-    ``1 / share`` keys can qualify, so the result is bounded.
+    One partial aggregation gives the count of every key, the null key
+    included; the total is a scalar subquery summing those counts, so the
+    input is aggregated once (Spark reuses the shuffle of the counts) and
+    never scanned for a separate total.  At most ``1 / share`` keys qualify.
     """
-    total = df.select(F.count(F.lit(1)).alias("t")).scalar()
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).count()
-    return counts.filter(F.col("count") >= F.lit(share) * total).select(
+    counts = df.groupBy(key).count()
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.filter(F.col(key).isNotNull() & (F.col("count") >= F.lit(share) * total)).select(
         key, "count", (F.col("count").cast("double") / total).alias("share")
     )
+
+
+def aggregate_with(df: DataFrame, zero: tuple, seq_op, comb_op, schema: str) -> DataFrame:
+    """Fold rows with caller functions: ``seq_op(state, batch)`` folds a
+    pandas batch into a state inside each partition, starting from ``zero``,
+    and ``comb_op(state, state)`` merges the per-partition states.
+
+    The states are tuples matching ``schema``.  Each partition yields one
+    state, so the final merge - a single group - sees one small row per
+    partition, never the rows themselves.  ``zero`` is applied once per
+    partition and once in the merge, so it must be an identity of both
+    functions (0 for sums, '' for concatenation) for the result not to
+    depend on the partitioning.  Use built-in aggregates when they can
+    express the fold: they run in generated code, not in Python.
+    """
+    import pandas as pd
+    from pyspark.sql.types import StructType, _parse_datatype_string
+
+    st = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+    names = [f.name for f in st.fields] if isinstance(st, StructType) else ["value"]
+
+    def partial(batches):
+        state = zero
+        for batch in batches:
+            state = seq_op(state, batch)
+        yield pd.DataFrame([state], columns=names)
+
+    def merge(states: pd.DataFrame) -> pd.DataFrame:
+        state = zero
+        for row in states[names].itertuples(index=False, name=None):
+            state = comb_op(state, row)
+        return pd.DataFrame([state], columns=names)
+
+    partials = df.mapInPandas(partial, schema).withColumn("__group", F.lit(0))
+    return partials.groupBy("__group").applyInPandas(merge, schema)

@@ -185,3 +185,27 @@ FROM transactions
 """
 
 ALL_TRANSACTIONS_SQL = "SELECT * FROM transactions"
+
+
+def _count_sum(state, batch):
+    units = batch["units"].dropna()
+    return (state[0] + int(units.count()), state[1] + int(units.sum()))
+
+
+def _merge_count_sum(a, b):
+    return (a[0] + b[0], a[1] + b[1])
+
+
+def units_partial_aggregate_with_functions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``units_partial_aggregate`` through caller fold functions (pandas in
+    each partition, one state per partition merged at the end)."""
+    from pyspark.sql import functions as F
+
+    states = aggregates.aggregate_with(
+        _t(spark, warehouse).select("units"), (0, 0), _count_sum, _merge_count_sum, "n bigint, total bigint"
+    )
+    return states.select(
+        "n",
+        F.when(F.col("n") > 0, F.col("total")).alias("total"),
+        F.when(F.col("n") > 0, F.col("total").cast("double") / F.col("n")).alias("mean"),
+    )

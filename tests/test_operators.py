@@ -210,3 +210,17 @@ def test_skew_join_matches_plain_join(spark):
         assert bag(joins.skew_join(fact, dim, "k", how, hot_share=0.1, rows_per_salt=7)) == want
         assert bag(joins.skew_join(fact, dim, "k", how, hot_share=0.1, hot_source=dim)) == want
     assert bag(joins.hot_keys(fact, "k", 0.5)) == Counter({(1,): 1})
+
+
+def test_aggregate_with_functions_matches_builtin(spark):
+    import pandas as pd
+
+    df = spark.createDataFrame([(i if i % 5 else None,) for i in range(100)], "u int")
+
+    def seq(state, batch: pd.DataFrame):
+        u = batch["u"].dropna()
+        return (state[0] + int(u.count()), state[1] + int(u.sum()))
+
+    for parts in (1, 4, 9):
+        got = aggregates.aggregate_with(df.repartition(parts), (0, 0), seq, lambda a, b: (a[0] + b[0], a[1] + b[1]), "n bigint, total bigint")
+        assert tuple(got.first()) == tuple(aggregates.count_sum_mean(df, "u").select("n", "total").first())

@@ -31,6 +31,7 @@ CASES = [
     (feed_ops.sales_count_by_product, feed_ops.SALES_COUNT_BY_PRODUCT_SQL),
     (feed_ops.describe_transactions, feed_ops.DESCRIBE_UNITS_SQL),
     (feed_ops.units_partial_aggregate, feed_ops.UNITS_COUNT_SUM_MEAN_SQL),
+    (feed_ops.units_partial_aggregate_with_functions, feed_ops.UNITS_COUNT_SUM_MEAN_SQL),
     (feed_ops.transactions_by_units_desc, feed_ops.TRANSACTIONS_BY_UNITS_DESC_SQL),
     (feed_ops.buyers_by_city_asc, feed_ops.BUYERS_BY_CITY_ASC_SQL),
     (feed_ops.top_units_sales, feed_ops.TOP_UNITS_SALES_SQL),
