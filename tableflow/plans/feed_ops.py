@@ -98,16 +98,15 @@ def sales_row_delivery(spark: SparkSession, warehouse: str, writer: RowWriter |
     """Deliver every enriched sale to ``writer`` on the executors.
 
     The default writer commits one JSON Lines file per partition to a folder
-    on a file system every worker mounts; the rows it received are returned.
+    on shared storage; the rows it received are returned.
     """
     enriched = _enriched(spark, warehouse)
     if writer is not None:
         deliver_rows(enriched, writer)
         return enriched
     folder = out or workspace.run_folder(spark, "delivered")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    deliver_rows(enriched, JsonFolderWriter(local))
-    return spark.read.schema(enriched.schema).json(folder)  # doubles and text only
+    deliver_rows(enriched, JsonFolderWriter(folder))
+    return spark.read.schema(enriched.schema).json(folder)
 
 
 def transactions_rebalance(spark: SparkSession, warehouse: str, n: int = 16, out: str | None = None) -> DataFrame:

@@ -93,15 +93,21 @@ def manager_csv_export(
     properties: Mapping[str, str] | None = None,
     push_down_predicate: bool = True,
     schema: str | None = None,
+    ranges: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Read a staff table from the database, keep rows whose position is
     exactly ``Project Manager`` and overwrite a headerless CSV folder.
 
     With ``push_down_predicate`` the equality runs in the database (the
-    database's collation then decides string equality).  Returns the CSV
-    folder read back under ``schema`` (the table's own schema by default).
+    database's collation then decides string equality).  ``ranges`` (keys
+    ``partition_column``, ``lower_bound``, ``upper_bound``,
+    ``num_partitions``) reads the table in parallel id ranges.  Returns the
+    CSV folder read back under ``schema`` (the table's own schema by
+    default).
     """
-    staff = read_jdbc(spark, url, table, properties=properties, push_down_predicate=push_down_predicate)
+    staff = read_jdbc(
+        spark, url, table, properties=properties, push_down_predicate=push_down_predicate, **dict(ranges or {})
+    )
     managers = filter_rows(staff, F.col(position_column) == F.lit(MANAGER_POSITION))
     write_csv(managers, out, mode="overwrite", header=False)
     return read_csv_folder(spark, out, schema or managers.schema)
@@ -199,12 +205,14 @@ def roster_job(
     departments_table: str = "departments",
     staff_table: str = "staff",
     properties: Mapping[str, str] | None = None,
+    staff_ranges: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Read both tables from the database, write one JSON document per
     department (the list field named ``employee name`` in the grouped form)
-    and return the rows."""
+    and return the rows.  ``staff_ranges`` reads the staff table in
+    parallel id ranges (see ``manager_csv_export``)."""
     d = read_jdbc(spark, url, departments_table, properties=properties)
-    s = read_jdbc(spark, url, staff_table, properties=properties)
+    s = read_jdbc(spark, url, staff_table, properties=properties, **dict(staff_ranges or {}))
     if windowed:
         rows = department_roster_windowed(d, s)
         write_json(rows, out, mode="overwrite")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -30,11 +29,26 @@ def deliver_rows(df: DataFrame, writer: RowWriter) -> None:
     df.foreachPartition(run)
 
 
+def _filesystem(folder: str):
+    """A pyarrow file system and in-system path for ``folder`` (a plain path,
+    ``file:``, ``hdfs://`` or ``s3a://`` / ``s3://`` URI)."""
+    from urllib.parse import urlparse
+
+    from pyarrow import fs as pafs
+
+    scheme = urlparse(folder).scheme
+    if scheme in ("", "file"):
+        return pafs.LocalFileSystem(), urlparse(folder).path if scheme else folder
+    if scheme == "s3a":
+        folder = "s3://" + folder[len("s3a://"):]
+    return pafs.FileSystem.from_uri(folder)
+
+
 class JsonFolderWriter:
-    """Writes each partition's rows as one JSON Lines file in a folder on a
-    file system mounted on every worker.
+    """Writes each partition's rows as one JSON Lines file in a folder on
+    shared storage (a local mount, HDFS or an object store).
 
-    A task attempt writes a private temporary file and renames it to
+    A task attempt writes a private temporary file and moves it to
     ``part-<partition>.json`` only when all its rows are written; the first
     attempt to finish wins and later attempts discard their copy, so every
     row is in the folder exactly once after a successful job.
@@ -44,14 +58,17 @@ class JsonFolderWriter:
         self.folder = folder
 
     def __call__(self, partition_id: int, attempt: int, rows: Iterable[Row]) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        final = os.path.join(self.folder, f"part-{partition_id:05d}.json")
-        tmp = os.path.join(self.folder, f".tmp-{partition_id:05d}-{attempt}-{uuid.uuid4().hex}")
-        with open(tmp, "w", encoding="utf-8") as out:
+        from pyarrow import fs as pafs
+
+        fs, base = _filesystem(self.folder)
+        fs.create_dir(base, recursive=True)
+        final = f"{base.rstrip('/')}/part-{partition_id:05d}.json"
+        tmp = f"{base.rstrip('/')}/.tmp-{partition_id:05d}-{attempt}-{uuid.uuid4().hex}"
+        with fs.open_output_stream(tmp) as out:
             for row in rows:
-                out.write(json.dumps(row.asDict(recursive=True), ensure_ascii=False, default=str))
-                out.write("\n")
-        if os.path.exists(final):
-            os.remove(tmp)
+                line = json.dumps(row.asDict(recursive=True), ensure_ascii=False, default=str) + "\n"
+                out.write(line.encode("utf-8"))
+        if fs.get_file_info(final).type != pafs.FileType.NotFound:
+            fs.delete_file(tmp)
         else:
-            os.replace(tmp, final)
+            fs.move(tmp, final)
