@@ -137,3 +137,26 @@ def test_snapshot_is_frozen(spark, scratch):
     snap = layout.snapshot_table(spark.read.parquet(path))
     spark.range(50).write.mode("overwrite").parquet(path)
     assert snap.count() == 10 and snap.count() == 10
+
+
+def test_newer_unmatched_version_removes_older_sale(spark, scratch):
+    import datetime as dt
+
+    from tableflow.plans import sales
+
+    t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    schema = "transaction_id bigint, product_id bigint, customer_id bigint, units int, channel string, sold_at timestamp, loaded_at timestamp, batch_no int"
+    # Made-up sales: sale 1 is corrected to an unknown product, sale 2 only has an old version.
+    feed = spark.createDataFrame(
+        [(1, 10, 100, 2, "web", t0, t0, 0), (1, 99, 100, 3, "web", t0, t1, 1), (2, 10, 100, 1, "web", t0, t0, 0)], schema
+    )
+    products = spark.createDataFrame([(10, "P", 2.5, None, None, t0)], "product_id bigint, name string, price double, category string, tags array<string>, updated_at timestamp")
+    buyers = spark.createDataFrame([(100, "B", None, None)], "customer_id bigint, name string, address string, city string")
+    whole = sales.sales_store(spark, os.path.join(scratch, "whole"))
+    sales.upsert_sales(whole, feed, products, buyers, "all")
+    stepwise = sales.sales_store(spark, os.path.join(scratch, "steps"))
+    for b in (1, 0):  # later batch first: an older version must not win
+        sales.upsert_sales(stepwise, feed.filter(F.col("batch_no") == b), products, buyers, f"b{b}")
+    want = Counter({(2, 10, 100, "P", "B", 1, 2.5, t0): 1})
+    assert bag(whole.read()[sales.STORE_COLUMNS]) == want
+    assert bag(stepwise.read()[sales.STORE_COLUMNS]) == want
