@@ -28,6 +28,22 @@ def widened_product(a: Column | str, factor: int) -> Column:
     return _c(a).cast("bigint") * F.lit(factor).cast("bigint")
 
 
+MONEY_SUM_TYPE = "decimal(38,10)"
+"""Exact accumulator for sums of money held as doubles."""
+
+
+def money_sum(x: Column | str) -> Column:
+    """Sum of double amounts that does not depend on row order.
+
+    Floating-point addition is not associative, so a plain ``sum`` of doubles
+    can change in its last digits with the partitioning.  Each amount is
+    converted to a 10-decimal exact value, summed exactly, and the total is
+    converted back to a double once.  Null amounts are skipped; all-null
+    gives null.
+    """
+    return F.sum(_c(x).cast(MONEY_SUM_TYPE)).cast("double")
+
+
 def upper_case(x: Column | str) -> Column:
     """Upper case by full Unicode case mapping (``ß`` becomes ``SS``)."""
     return F.upper(_c(x))

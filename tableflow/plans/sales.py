@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow import catalog, workspace
-from tableflow.functions.scalar import clean_text, multiply, multiply_as_numbers
+from tableflow.functions.scalar import clean_text, money_sum, multiply, multiply_as_numbers
 from tableflow.operators.aggregates import count_by_key, heavy_hitters
 from tableflow.operators.joins import skew_join
 from tableflow.operators.rows import latest_per_key, take_rows
@@ -325,7 +325,7 @@ def revenue_by_city_category(transactions: DataFrame, products: DataFrame, buyer
     return j.groupBy("city", "category").agg(
         F.count(F.lit(1)).alias("sales"),
         F.sum("units").cast("bigint").alias("units"),
-        F.sum(multiply("units", "price")).alias("amount"),
+        money_sum(multiply("units", "price")).alias("amount"),
     )
 
 
@@ -333,7 +333,7 @@ def top_products_by_revenue(enriched: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the largest summed amount (ties by id, null
     amounts last), ranked 1..k."""
     per = enriched.groupBy("product_id").agg(
-        F.sum("salesamount").alias("amount"), F.count(F.lit(1)).alias("sales")
+        money_sum("salesamount").alias("amount"), F.count(F.lit(1)).alias("sales")
     )
     top = take_rows(per, k, F.col("amount").desc_nulls_last(), F.col("product_id").asc())
     from pyspark.sql import Window
@@ -359,7 +359,7 @@ def customer_sales_summary(current: DataFrame, products_now: DataFrame, hot_sour
     return j.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("sales"),
         F.sum("units").cast("bigint").alias("units"),
-        F.sum(multiply("units", "price")).alias("amount"),
+        money_sum(multiply("units", "price")).alias("amount"),
         F.min("sold_at").alias("first_sold"),
         F.max("sold_at").alias("last_sold"),
     )
@@ -531,7 +531,7 @@ SELECT * FROM (
 
 REVENUE_BY_CITY_CATEGORY_SQL = """
 SELECT b.city, p.category, CAST(count(*) AS BIGINT) AS sales, CAST(sum(t.units) AS BIGINT) AS units,
-       sum(t.units * p.price) AS amount
+       CAST(sum(CAST(t.units * p.price AS DECIMAL(38, 10))) AS DOUBLE) AS amount
 FROM transactions t
 JOIN product_master p ON t.product_id = p.product_id
 JOIN buyers b ON t.customer_id = b.customer_id
@@ -540,7 +540,8 @@ GROUP BY b.city, p.category
 
 TOP_PRODUCTS_BY_REVENUE_SQL = f"""
 WITH per AS (
-  SELECT product_id, sum(salesamount) AS amount, CAST(count(*) AS BIGINT) AS sales
+  SELECT product_id, CAST(sum(CAST(salesamount AS DECIMAL(38, 10))) AS DOUBLE) AS amount,
+         CAST(count(*) AS BIGINT) AS sales
   FROM ({ENRICHED_SALES_SQL}) GROUP BY product_id
 )
 SELECT CAST(row_number() OVER (ORDER BY amount DESC NULLS LAST, product_id) AS INTEGER) AS rank,
@@ -557,7 +558,8 @@ FROM ({LATEST_TRANSACTION_VERSION_SQL}) GROUP BY 1, 2
 CUSTOMER_SALES_SUMMARY_SQL = f"""
 WITH t AS ({LATEST_TRANSACTION_VERSION_SQL}), p AS ({PRODUCT_LATEST_PRICE_SQL})
 SELECT t.customer_id, CAST(count(*) AS BIGINT) AS sales, CAST(sum(t.units) AS BIGINT) AS units,
-       sum(t.units * p.price) AS amount, min(t.sold_at) AS first_sold, max(t.sold_at) AS last_sold
+       CAST(sum(CAST(t.units * p.price AS DECIMAL(38, 10))) AS DOUBLE) AS amount,
+       min(t.sold_at) AS first_sold, max(t.sold_at) AS last_sold
 FROM t LEFT JOIN p ON t.product_id = p.product_id
 WHERE t.customer_id IS NOT NULL GROUP BY t.customer_id
 """

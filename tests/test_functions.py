@@ -55,3 +55,12 @@ def test_flat_map_and_filter_callables(spark):
     assert mapping.flat_map_rows(df, two_each, "id int, n string, v string").count() == 4
     kept = mapping.filter_rows(df, lambda b: b["n"].str.startswith("A"))
     assert [r.id for r in kept.collect()] == [1]
+
+
+def test_money_sum_ignores_row_order(spark):
+    amounts = [0.1 * (i % 7) + 1e6 * (i % 3) + 0.01 for i in range(2000)]
+    df = spark.createDataFrame([(a,) for a in amounts], "a double")
+    totals = {df.repartition(n).agg(scalar.money_sum("a")).first()[0] for n in (1, 3, 17, 64)}
+    assert len(totals) == 1
+    assert abs(totals.pop() - sum(amounts)) < 1e-6
+    assert spark.createDataFrame([(None,)], "a double").agg(scalar.money_sum("a")).first()[0] is None
