@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tableflow import catalog, workspace
 from tableflow.plans import hr
 from tableflow.sources.files import EMPLOYEE_SCHEMA
-from tableflow.sources.lines import classify_json_lines, parse_json_lines
+from pyspark.sql.types import _parse_datatype_string
+
+from tableflow.sinks.fan_out import fan_out
+from tableflow.sources.lines import classify_json_lines, parse_json_lines, split_json_lines
 
 
 def parsed_feed(lines: DataFrame) -> DataFrame:
@@ -26,16 +29,24 @@ def split_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def employee_feed_quarantine(spark: SparkSession, warehouse: str, out: str | None = None) -> DataFrame:
-    """Write the accepted records and the quarantine of malformed or mistyped
-    lines; returns the quarantine.  The classification is computed once."""
+    """Write the accepted employee records and the quarantine of malformed
+    or mistyped lines; returns the quarantine.
+
+    Each line is parsed once; the classified rows are kept (memory, spilling
+    to disk) while both tables are written, then released.
+    """
     lines = catalog.table(spark, warehouse, "employee_json_lines")
-    classified = classify_json_lines(lines, EMPLOYEE_SCHEMA)
     root = out or workspace.run_folder(spark, "employee_feed")
-    classified.write.parquet(f"{root}/classified")
-    stored = spark.read.parquet(f"{root}/classified")
-    parsed_feed(stored.filter(F.col("reason").isNull())).write.parquet(f"{root}/accepted")
-    stored.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason").write.parquet(
-        f"{root}/quarantine"
+    names = [f.name for f in _parse_datatype_string(EMPLOYEE_SCHEMA).fields]
+    split = split_json_lines(lines, EMPLOYEE_SCHEMA, keep=["line_id", "file_name", "line_no"])
+    fan_out(
+        split,
+        [
+            lambda df: df.filter(F.col("reason").isNull()).select(*names).write.parquet(f"{root}/accepted"),
+            lambda df: df.filter(F.col("reason").isNotNull())
+            .select("line_id", "file_name", "line_no", "reason")
+            .write.parquet(f"{root}/quarantine"),
+        ],
     )
     return spark.read.parquet(f"{root}/quarantine")
 

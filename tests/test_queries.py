@@ -158,5 +158,11 @@ def test_employee_quarantine_partition(spark, sf001, duck):
     ).fetchone()[0]
     from tableflow import catalog
 
-    accepted, quarantine = feeds.split_feed(catalog.table(spark, sf001, "employee_json_lines"))
+    table = catalog.table(spark, sf001, "employee_json_lines")
+    accepted, quarantine = feeds.split_feed(table)
     assert accepted.count() + quarantine.count() == lines
+    from tableflow.sources.files import EMPLOYEE_SCHEMA
+    from tableflow.sources.lines import split_json_lines
+
+    one_pass = split_json_lines(table, EMPLOYEE_SCHEMA).filter("reason IS NULL").drop("reason")
+    assert Counter(map(tuple, one_pass.collect())) == Counter(map(tuple, accepted.collect()))

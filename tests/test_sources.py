@@ -110,3 +110,13 @@ def test_remote_options():
     assert remote.remote_options("hdfs://nn/x") == {} and remote.remote_options("/tmp/x") == {}
     with pytest.raises(ValueError):
         remote.remote_options("ftp://host/x")
+
+
+def test_split_matches_classify_and_parse(spark):
+    table = spark.createDataFrame([(i, ln) for i, ln in enumerate(JSON_LINES + ["[1,2]"])], "line_id int, line string")
+    split = lines.split_json_lines(table, files.EMPLOYEE_SCHEMA, keep=["line_id"])
+    classified = {r.line_id: r.reason for r in lines.classify_json_lines(table, files.EMPLOYEE_SCHEMA).collect()}
+    assert {r.line_id: r.reason for r in split.collect()} == classified
+    accepted_ids = [i for i, reason in classified.items() if reason is None]
+    parsed = lines.parse_json_lines(table.filter(table.line_id.isin(accepted_ids)), files.EMPLOYEE_SCHEMA, keep=["line_id"])
+    assert bag(split.filter("reason IS NULL").drop("reason")) == bag(parsed)
