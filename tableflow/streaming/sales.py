@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableflow.functions.scalar import clean_text
 from tableflow.plans.sales import STORE_COLUMNS, latest_products, sales_store, store_rows
+from tableflow.operators.layout import snapshot_table
 from tableflow.sinks.keyed_store import DELETED
 from tableflow.sinks.keyed_store import KeyedStore
 
@@ -44,8 +45,8 @@ def stream_sales_into_store(
     rows and the buyers are frozen once, not recomputed per micro-batch.
     """
     store = sales_store(spark, store_path)
-    prods = latest_products(products).checkpoint(eager=True)
-    buys = buyers.select("customer_id", "name").checkpoint(eager=True)
+    prods = snapshot_table(latest_products(products))
+    buys = snapshot_table(buyers.select("customer_id", "name"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         store.upsert(store_rows(batch, prods, buys), f"epoch-{batch_id}", deleted=DELETED)
