@@ -44,6 +44,21 @@ def money_sum(x: Column | str) -> Column:
     return F.sum(_c(x).cast(MONEY_SUM_TYPE)).cast("double")
 
 
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    micros = F.floor(F.unix_micros(_c(ts)) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR)
+    return F.timestamp_micros(micros.cast("bigint"))
+
+
 def upper_case(x: Column | str) -> Column:
     """Upper case by full Unicode case mapping (``ß`` becomes ``SS``)."""
     return F.upper(_c(x))

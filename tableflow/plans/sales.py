@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow import catalog, workspace
-from tableflow.functions.scalar import clean_text, money_sum, multiply, multiply_as_numbers
+from tableflow.functions.scalar import clean_text, money_sum, multiply, multiply_as_numbers, utc_date
 from tableflow.operators.aggregates import count_by_key, heavy_hitters
 from tableflow.operators.joins import skew_join
 from tableflow.operators.rows import latest_per_key, take_rows
@@ -345,7 +345,7 @@ def top_products_by_revenue(enriched: DataFrame, k: int = 10) -> DataFrame:
 def daily_sales_by_channel(current: DataFrame) -> DataFrame:
     """Sales and units per UTC sale day and cleaned channel."""
     return current.groupBy(
-        F.to_date(F.col("sold_at")).alias("sale_date"), clean_text("channel").alias("channel")
+        utc_date("sold_at").alias("sale_date"), clean_text("channel").alias("channel")
     ).agg(F.count(F.lit(1)).alias("sales"), F.sum("units").cast("bigint").alias("units"))
 
 

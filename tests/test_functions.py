@@ -64,3 +64,18 @@ def test_money_sum_ignores_row_order(spark):
     assert len(totals) == 1
     assert abs(totals.pop() - sum(amounts)) < 1e-6
     assert spark.createDataFrame([(None,)], "a double").agg(scalar.money_sum("a")).first()[0] is None
+
+
+def test_utc_day_and_hour_ignore_session_zone(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = df.select(scalar.utc_date("t").cast("string"), F.unix_micros(scalar.utc_hour("t"))).first()
+            assert r[0] == "2026-03-01"
+            assert r[1] == int(dt.datetime(2026, 3, 1, 23, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
