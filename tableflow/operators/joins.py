@@ -75,6 +75,8 @@ def pair_join(
     equality is still an equi-join condition, so Spark plans it as a hash or
     sort-merge join.
     """
+    if how == "inner":
+        return _pair_inner(left, right, key)
     lk, rk = "__tableflow_lk", "__tableflow_rk"
     l2 = left.withColumnRenamed(key, lk)
     r2 = _clash_suffix(l2, right.withColumnRenamed(key, rk), [], "_right")
@@ -83,6 +85,21 @@ def pair_join(
     return joined.select(F.coalesce(F.col(lk), F.col(rk)).alias(key), *values)
 
 
+def _pair_inner(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner pair join: non-null keys through the salted ``skew_join``, null
+    keys matched with each other separately (usually few or none)."""
+    r = _clash_suffix(left, right, [key], "_right")
+    lcols = [c for c in left.columns if c != key]
+    rcols = [c for c in r.columns if c != key]
+    keyed = skew_join(left.filter(F.col(key).isNotNull()), r, key, "inner")
+    ln = left.filter(F.col(key).isNull()).alias("__ln")
+    rn = r.filter(F.col(key).isNull()).alias("__rn")
+    nulls = ln.join(rn, F.col(f"__ln.{key}").eqNullSafe(F.col(f"__rn.{key}"))).select(
+        F.col(f"__ln.{key}").alias(key), *[F.col(f"__ln.`{c}`") for c in lcols], *[F.col(f"__rn.`{c}`") for c in rcols]
+    )
+    return keyed.unionByName(nulls)
+
+
 def join_left_outer(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Every left row; right values are null where no right row matches."""
     return pair_join(left, right, key, "left")
@@ -139,21 +156,22 @@ def cogroup(
     )
 
 
-def preserve_right(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def preserve_right(left: DataFrame, right: DataFrame, key: str, hot_share: float = 0.001) -> DataFrame:
     """Right outer join on ``key`` that stays splittable when a key is hot on
     the left.
 
     Adaptive execution can split a skewed partition only on a side whose
     unmatched rows need not be emitted, so a right outer join cannot split a
-    hot key of its left side.  This computes the same rows as an inner join
-    (splittable on either side) plus the right rows whose key never occurs on
-    the left, found by an anti join against the left's distinct keys (a
-    partial aggregate, one row per key and task).  Columns: the key, the
-    left's other columns, then the right's.  Null keys never match.
+    hot key of its left side.  This computes the same rows as a salted inner
+    join (``skew_join``, keys above ``hot_share`` of the left spread over
+    several tasks) plus the right rows whose key never occurs on the left,
+    found by an anti join against the left's distinct keys (a partial
+    aggregate, one row per key and task).  Columns: the key, the left's other
+    columns, then the right's.  Null keys never match.
     """
     lcols = [c for c in left.columns if c != key]
     rcols = [c for c in right.columns if c != key]
-    matched = left.join(right, key).select(key, *lcols, *rcols)
+    matched = skew_join(left, right, key, "inner", hot_share)
     keys = left.select(key).filter(F.col(key).isNotNull()).distinct()
     unmatched = right.join(keys, key, "left_anti").select(
         key, *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols], *rcols

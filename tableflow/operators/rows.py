@@ -48,14 +48,22 @@ def sort_rows(df: DataFrame, *order: OrderSpec) -> DataFrame:
     return df.orderBy(*order)
 
 
-def sort_desc(df: DataFrame, column: str) -> DataFrame:
-    """Largest first, nulls last."""
-    return df.orderBy(F.col(column).desc_nulls_last())
+def sort_desc(df: DataFrame, column: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Largest first, nulls last.
+
+    A global sort range-partitions on its sort key, and one value can never
+    be split across ranges: a value shared by a large share of the rows
+    would leave one task with all of them.  ``tiebreak`` columns (ascending)
+    make the key near unique so the ranges come out even; rows tied on
+    ``column`` have no required order, so this changes no valid result.
+    """
+    return df.orderBy(F.col(column).desc_nulls_last(), *[F.col(c).asc() for c in tiebreak])
 
 
-def sort_asc(df: DataFrame, column: str) -> DataFrame:
-    """Smallest first by code point, nulls first."""
-    return df.orderBy(F.col(column).asc_nulls_first())
+def sort_asc(df: DataFrame, column: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Smallest first by code point, nulls first; ``tiebreak`` as in
+    ``sort_desc``."""
+    return df.orderBy(F.col(column).asc_nulls_first(), *[F.col(c).asc() for c in tiebreak])
 
 
 def take_rows(df: DataFrame, n: int, *order: OrderSpec) -> DataFrame:

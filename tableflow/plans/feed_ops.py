@@ -34,11 +34,11 @@ def units_partial_aggregate(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def transactions_by_units_desc(spark: SparkSession, warehouse: str) -> DataFrame:
-    return rows.sort_desc(_t(spark, warehouse), "units")
+    return rows.sort_desc(_t(spark, warehouse), "units", tiebreak=["transaction_id", "loaded_at"])
 
 
 def buyers_by_city_asc(spark: SparkSession, warehouse: str) -> DataFrame:
-    return rows.sort_asc(catalog.table(spark, warehouse, "buyers"), "city")
+    return rows.sort_asc(catalog.table(spark, warehouse, "buyers"), "city", tiebreak=["customer_id"])
 
 
 def top_units_sales(spark: SparkSession, warehouse: str, k: int = 20) -> DataFrame:

@@ -96,18 +96,16 @@ def enrich_sales_text(transactions: DataFrame, products: DataFrame, buyers: Data
     product_name, customer_name (text) and sales_amount (double).
     """
     s = transactions.select("transaction_id", "product_id", "customer_id", "units")
-    p = products.select(F.col("product_id").alias("prod_id"), F.col("name").alias("product_name"), "price")
-    b = buyers.select(F.col("customer_id").alias("cust_id"), F.col("name").alias("customer_name"))
-    return (
-        s.join(p, s["product_id"] == p["prod_id"])
-        .join(b, s["customer_id"] == b["cust_id"])
-        .select(
-            "transaction_id",
-            "product_id",
-            "product_name",
-            "customer_name",
-            multiply_as_numbers("units", "price").alias("sales_amount"),
-        )
+    p = products.select("product_id", F.col("name").alias("product_name"), "price")
+    b = buyers.select("customer_id", F.col("name").alias("customer_name"))
+    j = skew_join(s, p, "product_id", "inner", HOT_SHARE)
+    j = skew_join(j, b, "customer_id", "inner", HOT_SHARE, hot_source=s)
+    return j.select(
+        "transaction_id",
+        "product_id",
+        "product_name",
+        "customer_name",
+        multiply_as_numbers("units", "price").alias("sales_amount"),
     )
 
 
