@@ -9,7 +9,10 @@ version arrives.
 Layout under ``path``::
 
     data/<seq>-<id>/     Parquet rows of one commit (a delta, or a full base)
-    _commits/<seq>__<kind>__<data dir>__<token>   empty marker files
+    data/stage-<id>/     rows prepared for several commits, one per value
+                         of a column such as a load batch number
+    _commits/<seq>__<kind>__<data>__<token>   empty marker files
+    _staged/<stage id>__<lowest>__<highest>   marks a completely written stage
 
 A commit becomes visible when its marker exists; the marker is created only
 after its data is fully written, so a failed write leaves an orphan data
@@ -130,12 +133,12 @@ class KeyedStore:
         value of the ``partition`` column at a time (``publish``).
 
         One parallel job thus prepares many batches while each batch still
-        becomes visible on its own, in the order chosen.  The rows are range
-        sorted on (partition value, key) inside each task, so every row group
-        covers a narrow run of values and a reader of a few values skips the
-        rest of the stage by Parquet row-group statistics.  Staged rows carry no commit number, so
-        the store must have a version column.  ``bounds`` is the (lowest,
-        highest) value staged, recorded in the stage's marker.
+        becomes visible on its own, in the order chosen.  The rows are sorted
+        on (partition value, key) inside each task, so every row group covers
+        a narrow run of values and a reader of a few values skips the rest of
+        the stage by Parquet row-group statistics.  Staged rows carry no
+        commit number, so the store must have a version column.  ``bounds`` is
+        the (lowest, highest) value staged, recorded in the stage's marker.
         """
         if self.version is None:
             raise ValueError("staging needs a store with a version column")
@@ -167,6 +170,8 @@ class KeyedStore:
     def publish(self, stage_id: str, partition: str, value, token: str) -> bool:
         """Make one staged partition visible as a commit under ``token``;
         returns False if the token is already committed."""
+        if not _TOKEN.match(token):
+            raise ValueError("tokens may hold letters, digits and _ . = - only")
         log = self.commits()
         if any(c.token == token for c in log):
             return False
