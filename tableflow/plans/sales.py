@@ -7,9 +7,10 @@ may be listed more than once) and the customer master ``buyers``.
 Scale notes.  The feed is joined to two tables that also grow, so neither is
 broadcast whole.  Feed-to-dimension joins go through ``skew_join``: the few
 product or customer ids holding at least ``HOT_SHARE`` of the feed (the best
-seller, the reseller) are joined against a broadcast of just their dimension
-rows, and only the remaining rows are shuffled.  Aggregates pre-aggregate in
-map tasks before any shuffle.
+seller, the reseller) are salted, so their rows spread over many join tasks
+while only their own dimension rows are repeated.  Hot ids are counted on
+the raw feed's key column.  Aggregates pre-aggregate in map tasks before any
+shuffle, and money is summed exactly so totals do not depend on row order.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from tableflow.sinks.keyed_store import DELETED, KeyedStore
 SALE_KEY = "transaction_id"
 
 HOT_SHARE = 0.001
-"""Share of the feed above which a product or customer id is joined by
-broadcasting its dimension rows instead of by a shuffle."""
+"""Share of the feed above which a product or customer id is salted in
+joins (so at most 1,000 ids are)."""
 
 STORE_COLUMNS = [
     "transaction_id",
@@ -68,16 +69,14 @@ def enrich_sales(transactions: DataFrame, products: DataFrame, buyers: DataFrame
     s = transactions.select("transaction_id", "product_id", "customer_id", "units")
     p = products.select("product_id", F.col("name").alias("productname"), "price")
     b = buyers.select("customer_id", F.col("name").alias("customername"))
-    return (
-        skew_join(
-            skew_join(s, p, "product_id", "inner", HOT_SHARE), b, "customer_id", "inner", HOT_SHARE, hot_source=s
-        ).select(
-            "transaction_id",
-            "product_id",
-            "productname",
-            "customername",
-            multiply("units", "price").alias("salesamount"),
-        )
+    j = skew_join(s, p, "product_id", "inner", HOT_SHARE)
+    j = skew_join(j, b, "customer_id", "inner", HOT_SHARE, hot_source=s)
+    return j.select(
+        "transaction_id",
+        "product_id",
+        "productname",
+        "customername",
+        multiply("units", "price").alias("salesamount"),
     )
 
 
@@ -153,8 +152,9 @@ def store_rows(
     hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Store rows for sales: each sale is priced by ``products`` (one current
-    row per product id) and named by its
-    buyer.  A sale whose product or buyer is missing becomes a deletion
+    row per product id) and named by its buyer.
+
+    A sale whose product or buyer is missing becomes a deletion
     marker (``DELETED``): it still replaces older versions of its id, so a
     newer unmatched version removes an older matched one, exactly as if the
     whole history had been enriched at once.  ``keep`` names extra sale
@@ -238,13 +238,14 @@ class IncrementalSalesLoad:
         return [b for b in self.batches() if last is None or b > last]
 
     def _stage_for(self, pending: list[int]) -> str:
+        """A completed stage covering ``pending``, prepared now if none is."""
         lo, hi = pending[0], pending[-1]
         for sid, s_lo, s_hi in self.store.stages():
             if int(s_lo) <= lo and int(s_hi) >= hi:
                 return sid
         feed = self.feed.filter(F.col("batch_no") >= F.lit(lo))
         rows = store_rows(feed, latest_products(self.products), self.buyers, keep=["batch_no"])
-        return self.store.stage(rows, "batch_no", (lo, pending[-1] if hi is None else hi), deleted=DELETED)
+        return self.store.stage(rows, "batch_no", (lo, hi), deleted=DELETED)
 
     def run(self, max_steps: int | None = None, compact_every: int | None = None) -> int:
         """Apply pending batches in order; returns how many were applied.
@@ -254,11 +255,11 @@ class IncrementalSalesLoad:
         separate writes accumulate; it is off by default.
         """
         pending = self.pending()
-        if max_steps is not None:
-            pending = pending[:max_steps]
         if not pending:
             return 0
         sid = self._stage_for(pending)
+        if max_steps is not None:
+            pending = pending[:max_steps]
         applied = 0
         for b in pending:
             if self.store.publish(sid, "batch_no", b, f"batch-{b}"):

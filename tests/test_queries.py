@@ -141,8 +141,10 @@ def test_incremental_load_resumes(spark, sf001, scratch):
     assert applied == 5
     resumed = sales.IncrementalSalesLoad(spark, t, p, b, path)
     assert resumed.committed() == first.batches()[:5]
+    assert len(resumed.store.stages()) == 1
     resumed.run()
     assert resumed.pending() == [] and resumed.run() == 0
+    assert len(resumed.store.stages()) == 1
     whole = sales.sales_store_upsert(spark, sf001)
     assert Counter(map(tuple, sales.sales_store(spark, path).read()[sales.STORE_COLUMNS].collect())) == Counter(
         map(tuple, whole.collect())
