@@ -76,12 +76,15 @@ def employee_json_import(
     url: str,
     table: str = "employees",
     properties: Mapping[str, str] | None = None,
+    ranges: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Load landed employee JSON, keep employees over 30 and replace the
-    database table; returns the table as read back from the database."""
+    database table; returns the table as read back from the database
+    (in parallel id ranges when ``ranges`` is given, as in
+    ``manager_csv_export``)."""
     rows = older_than(read_employee_json(spark, landing))
     write_jdbc(rows, url, table, mode="overwrite", properties=properties)
-    return read_jdbc(spark, url, table, properties=properties, push_down_predicate=False)
+    return read_jdbc(spark, url, table, properties=properties, **dict(ranges or {}))
 
 
 def manager_csv_export(
