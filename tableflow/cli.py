@@ -34,6 +34,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "distinct_buyers_per_product": sales.approx_distinct_buyers_per_product,
     "top_products": sales.approx_top_products,
     "dedup_sales": sales.transactions_dedup_exact,
+    "sale_corrections": sales.sale_corrections_job,
+    "late_arrivals": sales.late_arrivals_job,
     "customer_running_units": feed_ops.customer_running_units,
     "channel_units_pivot": products.product_channel_units_pivot,
     "product_sales_cogroup": products.product_sales_cogroup,

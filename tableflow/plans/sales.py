@@ -419,9 +419,56 @@ def top_products(transactions: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def sale_corrections(transactions: DataFrame) -> DataFrame:
+    """Sales delivered in more than one version (corrections): per
+    transaction id, the number of distinct load times, the first and last
+    load time, and the units of the first and of the last version.
+
+    Exact re-deliveries share a load time and count once.  One aggregation
+    per id (ids are never hot), after removing exact copies.
+    """
+    versions = transactions.select(SALE_KEY, "loaded_at", "units").distinct()
+    return (
+        versions.groupBy(SALE_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.min("loaded_at").alias("first_loaded"),
+            F.max("loaded_at").alias("last_loaded"),
+            F.min_by("units", "loaded_at").alias("first_units"),
+            F.max_by("units", "loaded_at").alias("last_units"),
+        )
+        .filter(F.col("versions") >= 2)
+    )
+
+
+LATE_AFTER_MICROS = 86_400_000_000
+"""A sale counts as late when it loads more than one day after it happened."""
+
+
+def late_arrivals(transactions: DataFrame) -> DataFrame:
+    """Per load batch: rows, rows loaded more than a day after the sale, and
+    the largest delay in hours - the figures behind a stream's allowed
+    lateness."""
+    delay = F.unix_micros("loaded_at") - F.unix_micros("sold_at")
+    return transactions.groupBy("batch_no").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.count_if(delay > F.lit(LATE_AFTER_MICROS)).alias("late_sales"),
+        (F.max(delay) / F.lit(3_600_000_000.0)).alias("max_delay_hours"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Runners
 # --------------------------------------------------------------------------
+def sale_corrections_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    return sale_corrections(catalog.table(spark, warehouse, "transactions"))
+
+
+def late_arrivals_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    return late_arrivals(catalog.table(spark, warehouse, "transactions"))
+
+
+
 def revenue_by_city_category_job(spark: SparkSession, warehouse: str) -> DataFrame:
     return revenue_by_city_category(*_tables(spark, warehouse))
 
@@ -581,3 +628,23 @@ WHERE product_id IS NOT NULL GROUP BY product_id ORDER BY count(*) DESC, product
 """
 
 DISTINCT_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM transactions"
+
+SALE_CORRECTIONS_SQL = """
+WITH v AS (SELECT DISTINCT transaction_id, loaded_at, units FROM transactions),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at) AS up,
+            row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC) AS down
+  FROM v
+)
+SELECT transaction_id, CAST(count(*) AS BIGINT) AS versions, min(loaded_at) AS first_loaded,
+       max(loaded_at) AS last_loaded, max(units) FILTER (WHERE up = 1) AS first_units,
+       max(units) FILTER (WHERE down = 1) AS last_units
+FROM r GROUP BY transaction_id HAVING count(*) >= 2
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT batch_no, CAST(count(*) AS BIGINT) AS sales,
+       CAST(count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(sold_at) > 86400000000) AS BIGINT) AS late_sales,
+       max(epoch_us(loaded_at) - epoch_us(sold_at)) / 3600000000.0 AS max_delay_hours
+FROM transactions GROUP BY batch_no
+"""

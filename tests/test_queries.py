@@ -27,6 +27,8 @@ CASES = [
     (sales.approx_top_products, sales.TOP_PRODUCTS_SQL),
     (sales.transactions_dedup_exact, sales.DISTINCT_TRANSACTIONS_SQL),
     (sales.sales_quarantine_unmatched, sales.UNMATCHED_SALES_SQL),
+    (sales.sale_corrections_job, sales.SALE_CORRECTIONS_SQL),
+    (sales.late_arrivals_job, sales.LATE_ARRIVALS_SQL),
     (feed_ops.count_transactions, feed_ops.COUNT_TRANSACTIONS_SQL),
     (feed_ops.sales_count_by_product, feed_ops.SALES_COUNT_BY_PRODUCT_SQL),
     (feed_ops.describe_transactions, feed_ops.DESCRIBE_UNITS_SQL),
