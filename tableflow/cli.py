@@ -47,6 +47,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="tableflow", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?", choices=sorted(JOBS))
     parser.add_argument("--warehouse", help="folder with one Parquet directory per table")

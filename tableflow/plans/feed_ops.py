@@ -18,35 +18,43 @@ def _t(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def count_transactions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Number of rows in the sales feed, repeats included (0 when empty)."""
     return aggregates.count_rows(_t(spark, warehouse), "n")
 
 
 def sales_count_by_product(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Sale rows per product id; null ids form one group."""
     return aggregates.count_by_key(_t(spark, warehouse), "product_id")
 
 
 def describe_transactions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max of units, one row per statistic."""
     return aggregates.describe_column(_t(spark, warehouse), "units")
 
 
 def units_partial_aggregate(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Count and sum of non-null units merged across tasks, and their mean."""
     return aggregates.count_sum_mean(_t(spark, warehouse), "units")
 
 
 def transactions_by_units_desc(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The whole feed ordered by units, largest first, missing units last."""
     return rows.sort_desc(_t(spark, warehouse), "units", tiebreak=["transaction_id", "loaded_at"])
 
 
 def buyers_by_city_asc(spark: SparkSession, warehouse: str) -> DataFrame:
+    """All buyers ordered by city (code point order), missing cities first."""
     return rows.sort_asc(catalog.table(spark, warehouse, "buyers"), "city", tiebreak=["customer_id"])
 
 
 def top_units_sales(spark: SparkSession, warehouse: str, k: int = 20) -> DataFrame:
+    """The ``k`` sale rows with the most units (ties by id, then load time)."""
     order = [F.col("units").desc_nulls_last(), F.col("transaction_id").asc(), F.col("loaded_at").asc()]
     return rows.take_rows(_t(spark, warehouse), k, *order)
 
 
 def sales_sample_half(spark: SparkSession, warehouse: str, fraction: float = 0.5, seed: int | None = None, repeatable: bool = False) -> DataFrame:
+    """A Bernoulli sample of the feed (or a repeatable, hash-based one)."""
     return rows.sample_rows(_t(spark, warehouse), fraction, seed, repeatable)
 
 
@@ -63,6 +71,7 @@ def customer_running_units(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def sales_with_optional_buyer(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every sale with its buyer's name and city when the buyer is known."""
     t = _t(spark, warehouse).select("customer_id", "transaction_id")
     b = catalog.table(spark, warehouse, "buyers").select("customer_id", "name", "city")
     joined = joins.skew_join(t, b, "customer_id", "left", HOT_SHARE)
@@ -110,12 +119,14 @@ def sales_row_delivery(spark: SparkSession, warehouse: str, writer: RowWriter |
 
 
 def transactions_rebalance(spark: SparkSession, warehouse: str, n: int = 16, out: str | None = None) -> DataFrame:
+    """Rewrite the feed as ``n`` files of near-equal row counts; returns it read back."""
     path = out or workspace.run_folder(spark, "transactions_rebalanced")
     layout.rebalance_table(_t(spark, warehouse), path, n)
     return spark.read.parquet(path)
 
 
 def transactions_compact(spark: SparkSession, warehouse: str, n: int = 4, out: str | None = None) -> DataFrame:
+    """Rewrite the feed as at most ``n`` files without a shuffle; returns it read back."""
     path = out or workspace.run_folder(spark, "transactions_compacted")
     layout.compact_table(_t(spark, warehouse), path, n)
     return spark.read.parquet(path)

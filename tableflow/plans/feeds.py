@@ -58,16 +58,20 @@ def _pair(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
 
 
 def staff_feed_union(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Staff (emp_id, first_name) rows followed by the parsed feed's, duplicates kept."""
     return hr.staff_feed_union(*_pair(spark, warehouse))
 
 
 def feed_staff_common(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Distinct (emp_id, first_name) pairs found in both the staff table and the feed."""
     return hr.feed_staff_common(*_pair(spark, warehouse))
 
 
 def staff_not_in_feed_distinct(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Distinct staff (emp_id, first_name) pairs the feed does not contain."""
     return hr.staff_not_in_feed(*_pair(spark, warehouse))
 
 
 def feed_not_in_staff_all(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Feed rows whose (id, first_name) is not in the staff table, repeats kept."""
     return hr.feed_not_in_staff(*_pair(spark, warehouse))

@@ -252,6 +252,7 @@ def staff_from_database(
 
 
 def with_source_tag(staff: DataFrame, label: str = "hr_db") -> DataFrame:
+    """Staff rows with a constant ``source`` column for lineage."""
     return columns.add_constant(staff, "source", label)
 
 
@@ -260,6 +261,7 @@ PERSONAL_COLUMNS = ("email", "salary", "phone")
 
 
 def drop_personal(staff: DataFrame, names: Sequence[str] = PERSONAL_COLUMNS) -> DataFrame:
+    """Staff rows without the named personal columns (absent names are skipped)."""
     return columns.drop_columns(staff, names)
 
 
@@ -293,10 +295,12 @@ def duplicate_emails(staff: DataFrame) -> DataFrame:
 
 
 def name_case(staff: DataFrame) -> DataFrame:
+    """emp_id with the first name upper-cased and the last name lower-cased."""
     return staff.select("emp_id", upper_case("first_name").alias("first_upper"), lower_case("last_name").alias("last_lower"))
 
 
 def full_name(staff: DataFrame) -> DataFrame:
+    """emp_id with first and last name joined without a separator (null if either is)."""
     return staff.select("emp_id", concat_strings("first_name", "last_name").alias("full_name"))
 
 
@@ -310,6 +314,7 @@ def default_salary_mapping() -> dict[str, Column]:
 
 
 def salary_map(staff: DataFrame, fn: Mapping[str, Column] | Callable | None = None, schema: str | None = None) -> DataFrame:
+    """One row per staff row through ``fn`` (default: doubled salary, upper-cased position)."""
     return mapping.map_rows(staff, fn or default_salary_mapping(), schema)
 
 
@@ -322,6 +327,7 @@ def default_name_variants() -> list[dict[str, Column]]:
 
 
 def name_variants(staff: DataFrame, fn=None, schema: str | None = None) -> DataFrame:
+    """Two rows per employee by default: the first name as written and lower-cased."""
     return mapping.flat_map_rows(staff, fn or default_name_variants(), schema)
 
 
@@ -331,10 +337,12 @@ def company_email(domain: str = "@corp.example") -> Column:
 
 
 def custom_filter(staff: DataFrame, predicate=None) -> DataFrame:
+    """Staff rows passing ``predicate`` (default: a company email address)."""
     return mapping.filter_rows(staff, predicate if predicate is not None else company_email())
 
 
 def first_staff(staff: DataFrame) -> DataFrame:
+    """The staff row with the smallest emp_id; no row for an empty table."""
     return first_row(staff, F.col("emp_id").asc())
 
 
@@ -362,6 +370,7 @@ MAIN_POSITIONS = ("Project Manager", "Engineer", "Analyst")
 
 
 def position_headcount(staff: DataFrame) -> DataFrame:
+    """Headcount per department in one column per main position, plus ``other``."""
     return aggregates.pivot_count(
         staff, "dept_id", "position", MAIN_POSITIONS, ["project_manager", "engineer", "analyst"], other="other"
     )
@@ -376,6 +385,7 @@ def surnames_by_department(staff: DataFrame) -> DataFrame:
 # HR table against the parsed JSON feed
 # --------------------------------------------------------------------------
 def staff_pairs(staff: DataFrame) -> DataFrame:
+    """(emp_id, first_name) of the staff table."""
     return staff.select("emp_id", "first_name")
 
 
@@ -385,18 +395,22 @@ def feed_pairs(feed: DataFrame) -> DataFrame:
 
 
 def staff_feed_union(staff: DataFrame, feed: DataFrame) -> DataFrame:
+    """Staff pairs followed by feed pairs, duplicates kept."""
     return sets.union_all(staff_pairs(staff), feed_pairs(feed))
 
 
 def feed_staff_common(staff: DataFrame, feed: DataFrame) -> DataFrame:
+    """Distinct pairs present on both sides (null equals null)."""
     return sets.intersect_distinct(staff_pairs(staff), feed_pairs(feed))
 
 
 def staff_not_in_feed(staff: DataFrame, feed: DataFrame) -> DataFrame:
+    """Distinct staff pairs absent from the feed."""
     return sets.except_distinct(staff_pairs(staff), feed_pairs(feed))
 
 
 def feed_not_in_staff(staff: DataFrame, feed: DataFrame) -> DataFrame:
+    """Feed pairs absent from the staff table, repeats kept."""
     return sets.subtract_rows(feed_pairs(feed), staff_pairs(staff)).toDF("emp_id", "first_name")
 
 
@@ -412,54 +426,67 @@ def _departments(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def staff_with_source_tag(spark: SparkSession, warehouse: str, label: str = "hr_db") -> DataFrame:
+    """Every staff row tagged with a source label (default ``hr_db``)."""
     return with_source_tag(_staff(spark, warehouse), label)
 
 
 def staff_drop_personal(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Staff without email and salary (and phone, if present)."""
     return drop_personal(_staff(spark, warehouse))
 
 
 def staff_department_full_outer_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Staff and departments matched on dept_id, unmatched rows of both kept."""
     return staff_department_full_outer(_staff(spark, warehouse), _departments(spark, warehouse))
 
 
 def duplicate_email_staff(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Employees whose email another employee also uses, with the holder count."""
     return duplicate_emails(_staff(spark, warehouse))
 
 
 def staff_name_case(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Upper-cased first names and lower-cased last names of all staff."""
     return name_case(_staff(spark, warehouse))
 
 
 def staff_full_name(spark: SparkSession, warehouse: str) -> DataFrame:
+    """First and last name of every employee joined without a separator."""
     return full_name(_staff(spark, warehouse))
 
 
 def staff_salary_map(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Doubled salary (bigint) and upper-cased position per employee."""
     return salary_map(_staff(spark, warehouse))
 
 
 def staff_name_variants(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each employee's first name as written and lower-cased, one row each."""
     return name_variants(_staff(spark, warehouse))
 
 
 def staff_custom_filter(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Staff with a company email address (case-insensitive domain match)."""
     return custom_filter(_staff(spark, warehouse))
 
 
 def first_staff_row(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The employee with the smallest emp_id."""
     return first_staff(_staff(spark, warehouse))
 
 
 def department_salary_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Headcount and salary average, minimum and maximum per department."""
     return salary_summary(_departments(spark, warehouse), _staff(spark, warehouse))
 
 
 def department_position_headcount(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Headcount per department and main position."""
     return position_headcount(_staff(spark, warehouse))
 
 
 def department_surnames_concat(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per department, its staff's last names joined in emp_id order."""
     return surnames_by_department(_staff(spark, warehouse))
 
 

@@ -28,10 +28,12 @@ def product_master_parquet_write(spark: SparkSession, warehouse: str, out: str |
 
 
 def tags_exploded(products: DataFrame) -> DataFrame:
+    """One row per tag element of each product row, keeping the tag list."""
     return explode_array(products.select("product_id", "tags"), "tags", "tag")
 
 
 def product_tags_exploded(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One row per tag element of each product row, keeping the tag list."""
     return tags_exploded(_products(spark, warehouse))
 
 
@@ -48,6 +50,7 @@ def channel_units_pivot(transactions: DataFrame) -> DataFrame:
 
 
 def product_channel_units_pivot(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Units per product in one column per sales channel."""
     return channel_units_pivot(catalog.table(spark, warehouse, "transactions"))
 
 
@@ -60,6 +63,7 @@ def sale_pairs(transactions: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_sale_pairs(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every (sale, product row) combination per product id."""
     return sale_pairs(catalog.table(spark, warehouse, "transactions"), _products(spark, warehouse))
 
 
@@ -77,6 +81,7 @@ def sales_cogroup(transactions: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_sales_cogroup(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per product id, its sale ids and its listed prices."""
     return sales_cogroup(catalog.table(spark, warehouse, "transactions"), _products(spark, warehouse))
 
 
@@ -90,6 +95,7 @@ def category_grid(departments: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def department_category_grid(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every department paired with every product category."""
     return category_grid(catalog.table(spark, warehouse, "departments"), _products(spark, warehouse))
 
 

@@ -461,27 +461,33 @@ def late_arrivals(transactions: DataFrame) -> DataFrame:
 # Runners
 # --------------------------------------------------------------------------
 def sale_corrections_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Corrected sales of the feed with their first and last versions."""
     return sale_corrections(catalog.table(spark, warehouse, "transactions"))
 
 
 def late_arrivals_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Late-arrival figures of the feed per load batch."""
     return late_arrivals(catalog.table(spark, warehouse, "transactions"))
 
 
 
 def revenue_by_city_category_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Sales, units and amount per buyer city and product category."""
     return revenue_by_city_category(*_tables(spark, warehouse))
 
 
 def top_products_by_revenue_job(spark: SparkSession, warehouse: str, k: int = 10) -> DataFrame:
+    """The ``k`` products with the largest sales amount, ranked."""
     return top_products_by_revenue(enrich_sales(*_tables(spark, warehouse)), k)
 
 
 def daily_sales_by_channel_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Sales and units per UTC day and cleaned channel, current versions only."""
     return daily_sales_by_channel(latest_transactions(catalog.table(spark, warehouse, "transactions")))
 
 
 def customer_sales_summary_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per customer: sales, units, amount, first and last sale time."""
     t, p, _ = _tables(spark, warehouse)
     return customer_sales_summary(latest_transactions(t), latest_products(p), hot_source=t)
 
@@ -497,30 +503,37 @@ def buyer_orders_nested_json(spark: SparkSession, warehouse: str, out: str | Non
 
 
 def heavy_hitter_products(spark: SparkSession, warehouse: str, share: float = 0.01) -> DataFrame:
+    """Products holding at least ``share`` of all sale rows."""
     return heavy_hitters(catalog.table(spark, warehouse, "transactions"), "product_id", share)
 
 
 def approx_units_quantiles(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Approximate median and 95th percentile of units per cleaned channel."""
     return units_quantiles(catalog.table(spark, warehouse, "transactions"))
 
 
 def approx_distinct_buyers_per_product(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Distinct buyers per product (exact, within any stated error)."""
     return distinct_buyers_per_product(catalog.table(spark, warehouse, "transactions"))
 
 
 def approx_top_products(spark: SparkSession, warehouse: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent products with their counts."""
     return top_products(catalog.table(spark, warehouse, "transactions"), k)
 
 
 def latest_transaction_version(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The current version of every sale."""
     return latest_transactions(catalog.table(spark, warehouse, "transactions"))
 
 
 def product_latest_price(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The current row of every product."""
     return latest_products(catalog.table(spark, warehouse, "product_master"))
 
 
 def transactions_dedup_exact(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each distinct sale row once (exact re-deliveries removed)."""
     return catalog.table(spark, warehouse, "transactions").distinct()
 
 

@@ -43,6 +43,7 @@ _TOKEN = re.compile(r"^[A-Za-z0-9_.=-]+$")
 
 @dataclass(frozen=True)
 class Commit:
+    """One entry of the commit log."""
     seq: int
     kind: str
     data: str

@@ -40,6 +40,7 @@ def stream_employee_import(
 
 
 def employee_feed_stream_import(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Run the employee file stream until the landed files are consumed; returns the imported table."""
     q = stream_employee_import(spark, landing, f"{root}/employees", f"{root}/checkpoint", max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     if q.exception() is not None:

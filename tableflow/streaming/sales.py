@@ -98,11 +98,13 @@ def stream_dedup(
 
 
 def sales_stream_dedup(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Run the duplicate-removal stream until the landed files are consumed; returns the passed rows."""
     _run(stream_dedup(spark, source, f"{root}/rows", f"{root}/checkpoint", max_files_per_trigger=max_files_per_trigger))
     return spark.read.parquet(f"{root}/rows")
 
 
 def hourly_units_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The keyed store of hourly figures, keyed by (hour_start, channel)."""
     return KeyedStore(spark, path, ["hour_start", "channel"], version="__batch")
 
 
@@ -146,6 +148,7 @@ def stream_hourly_units(
 def sales_stream_hourly_units(
     spark: SparkSession, source: str, root: str, lateness: str = "20 days", max_files_per_trigger: int = 1
 ) -> DataFrame:
+    """Run the hourly units stream until the landed files are consumed; returns the figures."""
     _run(stream_hourly_units(spark, source, f"{root}/store", f"{root}/checkpoint", lateness, max_files_per_trigger))
     return hourly_units_store(spark, f"{root}/store").read().select("hour_start", "channel", "sales", "units")
 
