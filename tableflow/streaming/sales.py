@@ -49,7 +49,19 @@ def stream_sales_into_store(
     buys = snapshot_table(buyers.select("customer_id", "name"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(store_rows(batch, prods, buys), f"epoch-{batch_id}", deleted=DELETED)
+        token = f"epoch-{batch_id}"
+        if token in store.tokens():
+            return
+        rows = batch.persist()
+        try:
+            # Only the dimension rows this micro-batch can match take part in
+            # its joins, so the (large) dimensions are scanned but not
+            # shuffled for every micro-batch.
+            p = prods.join(rows.select("product_id").distinct(), "product_id", "left_semi")
+            b = buys.join(rows.select("customer_id").distinct(), "customer_id", "left_semi")
+            store.upsert(store_rows(rows, p, b), token, deleted=DELETED)
+        finally:
+            rows.unpersist()
 
     writer = _feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint
