@@ -35,3 +35,22 @@ def test_latest_version_limits_before_shuffle(spark, sf001):
 def test_top_k_is_take_ordered(spark, sf001):
     p = plan(feed_ops.top_units_sales(spark, sf001))
     assert "TakeOrderedAndProject" in p
+
+
+def _all_jobs():
+    from tests.test_queries import CASES
+
+    return [job for job, _ in CASES]
+
+
+def test_no_cartesian_products_or_python_in_jobs(spark, sf001):
+    from tableflow.plans import products
+
+    for job in _all_jobs():
+        df = job(spark, sf001)
+        df.write.format("noop").mode("overwrite").save()
+        p = plan(df)
+        if job is not products.department_category_grid:
+            assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, job.__name__
+        if job is not feed_ops.units_partial_aggregate_with_functions:
+            assert "EvalPython" not in p and "MapInPandas" not in p and "FlatMapGroupsInPandas" not in p, job.__name__
