@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableflow.functions import hashing
+
 
 def _clash_suffix(left: DataFrame, right: DataFrame, keep: Sequence[str], suffix: str) -> DataFrame:
     """Rename right columns whose names clash with left ones (except ``keep``)."""
@@ -262,7 +264,7 @@ def skew_join(
     source = fact if hot_source is None else hot_source
     hot = F.broadcast(hot_keys(source.select(key), key, hot_share, rows_per_salt))
     salt, n = "__salt", F.col("__salts")
-    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    row_hash = hashing.row_hash(fact)
     f = fact.join(hot, key, "left").withColumn(
         salt,
         F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(NULL_KEY_SALTS)))

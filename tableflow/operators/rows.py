@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableflow.functions import hashing
+
 OrderSpec = str | Column
 
 
@@ -37,7 +39,7 @@ def sample_rows(
         raise ValueError("fraction must lie in [0, 1]")
     if not repeatable:
         return df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    h = F.xxhash64(F.lit(0 if seed is None else seed), *[F.col(c) for c in df.columns])
+    h = hashing.row_hash(df, 0 if seed is None else seed)
     # Map the signed 64-bit hash onto [0, 1).
     u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
     return df.filter(u < F.lit(fraction))

@@ -79,3 +79,16 @@ def test_utc_day_and_hour_ignore_session_zone(spark):
             assert r[1] == int(dt.datetime(2026, 3, 1, 23, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_row_hash_skips_maps_and_is_stable(spark):
+    from tableflow.functions.hashing import row_hash
+    from tableflow.operators import joins, rows
+
+    df = spark.createDataFrame([(1, {"a": 1}, [1]), (1, {"b": 2}, [2])], "k int, m map<string,int>, xs array<int>")
+    a = sorted(r[0] for r in df.select(row_hash(df)).collect())
+    b = sorted(r[0] for r in df.repartition(3).select(row_hash(df)).collect())
+    assert a == b and a[0] != a[1]
+    assert rows.sample_rows(df, 0.5, seed=1, repeatable=True).count() <= 2
+    dim = spark.createDataFrame([(1, "x")], "k int, name string")
+    assert joins.skew_join(df, dim, "k", "inner", hot_share=0.5).count() == 2
