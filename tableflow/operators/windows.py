@@ -32,18 +32,18 @@ def window_sum(
 def partition_total(df: DataFrame, partition: Sequence[str], value: str, name: str) -> DataFrame:
     """Attach each partition's total of ``value`` to its rows, without a sort.
 
-    Same result as a window sum ordered by its own partition key, planned as a
-    partial aggregation joined back on the (null-safe) key: map tasks pre-sum
-    their rows, so a hot key ships one partial per task instead of all its
-    rows to one sorter.
+    Same result as a window sum ordered by its own partition key (null keys
+    form one group).  The totals are a partial aggregation; they are joined
+    back through the salted ``skew_join`` on a struct of the keys (a struct
+    is never null, so null keys still meet their own total), which spreads a
+    hot key's rows over several tasks instead of one.
     """
-    keyed = {c: f"__pk_{i}" for i, c in enumerate(partition)}
-    totals = df.groupBy(*[F.col(c).alias(k) for c, k in keyed.items()]).agg(F.sum(value).alias(name))
-    cond = None
-    for c, k in keyed.items():
-        t = F.col(c).eqNullSafe(F.col(k))
-        cond = t if cond is None else cond & t
-    return df.join(totals, cond, "left").select(*df.columns, name)
+    from tableflow.operators.joins import skew_join
+
+    k = "__partition_key"
+    keyed = df.withColumn(k, F.struct(*[F.col(c) for c in partition]))
+    totals = keyed.groupBy(k).agg(F.sum(value).alias(name))
+    return skew_join(keyed, totals, k, "left").select(*df.columns, name)
 
 
 def window_collect(df: DataFrame, partition: Sequence[str], value: str, name: str) -> DataFrame:
