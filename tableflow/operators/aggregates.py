@@ -1,10 +1,11 @@
 """Aggregations.
 
-Everything here is a built-in aggregate, so Spark runs a partial aggregate in
-each map task and shuffles only one buffer per key and task: a hot key costs
-one row per task in the shuffle, not its full row count.  List-building
-aggregates are the exception - their result row holds the whole group by
-definition - and say so in their docstrings.
+Everything here except ``aggregate_with`` (caller functions) is built from
+built-in aggregates, so Spark runs a partial aggregate in each map task and
+shuffles only one buffer per key and task: a hot key costs one row per task
+in the shuffle, not its full row count.  List-building aggregates hold the
+whole group in their result row by definition, and say so in their
+docstrings.
 """
 
 from __future__ import annotations
