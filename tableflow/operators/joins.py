@@ -73,9 +73,10 @@ def pair_join(
 
     ``left`` and ``right`` are (key, values...) tables.  The output has one
     key column followed by the left and the right value columns; for outer
-    joins the key is taken from whichever side has it.  The null-safe
-    equality is still an equi-join condition, so Spark plans it as a hash or
-    sort-merge join.
+    joins the key is taken from whichever side has it.  The inner form runs
+    non-null keys through the salted ``skew_join``; outer forms use the
+    null-safe equality, which Spark still plans as a hash or sort-merge
+    join.
     """
     if how == "inner":
         return _pair_inner(left, right, key)
