@@ -34,6 +34,7 @@ def stream_sales_into_store(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Enrich each micro-batch of landed sales and upsert it by transaction id.
 
@@ -41,6 +42,8 @@ def stream_sales_into_store(
     arrives late never replaces a newer one, so the store ends equal to a
     single whole-feed upsert whatever the batch sizes (versions are resolved
     when the store is read, so a micro-batch is written without a shuffle).
+    Every ``compact_every`` micro-batches the store is compacted, so reads do
+    not slow down as a long-running stream adds deltas.
     The current product
     rows and the buyers are frozen once, not recomputed per micro-batch.
     """
@@ -62,6 +65,8 @@ def stream_sales_into_store(
             store.upsert(store_rows(rows, p, b), token, deleted=DELETED)
         finally:
             rows.unpersist()
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            store.compact(f"compact-{token}")
 
     writer = _feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint
@@ -127,6 +132,7 @@ def stream_hourly_units(
     checkpoint: str,
     lateness: str = "20 days",
     max_files_per_trigger: int = 1,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Sales and units per UTC sale hour and cleaned channel.
 
@@ -134,7 +140,8 @@ def stream_hourly_units(
     arriving up to that late still updates its hour; later ones are dropped
     and their hours' state is released.  Each micro-batch's updated hours are
     upserted into a keyed store, so the store always holds every hour's
-    latest figures.
+    latest figures; the store is compacted every ``compact_every``
+    micro-batches.
     """
     agg = (
         _feed_stream(spark, source, max_files_per_trigger)
@@ -146,7 +153,10 @@ def stream_hourly_units(
     store = hourly_units_store(spark, store_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch.withColumn("__batch", F.lit(batch_id)), token=f"epoch-{batch_id}")
+        token = f"epoch-{batch_id}"
+        if store.upsert(batch.withColumn("__batch", F.lit(batch_id)), token=token):
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                store.compact(f"compact-{token}")
 
     return (
         agg.writeStream.outputMode("update")
