@@ -150,6 +150,7 @@ def store_rows(
     buyers: DataFrame,
     keep: Sequence[str] = (),
     hot_source: DataFrame | None = None,
+    salted: bool = True,
 ) -> DataFrame:
     """Store rows for sales: each sale is priced by ``products`` (one current
     row per product id) and named by its buyer.
@@ -159,15 +160,20 @@ def store_rows(
     newer unmatched version removes an older matched one, exactly as if the
     whole history had been enriched at once.  ``keep`` names extra sale
     columns carried along; ``hot_source`` (default ``sales``) is where hot
-    product and customer ids are counted.
+    product and customer ids are counted.  ``salted=False`` uses plain left
+    joins, for inputs of bounded size such as one stream micro-batch joined
+    to dimensions already reduced to its ids.
     """
     src = sales if hot_source is None else hot_source
     prod = products.select(
         "product_id", F.col("name").alias("product_name"), "price", F.lit(True).alias("__p")
     )
     buy = buyers.select("customer_id", F.col("name").alias("customer_name"), F.lit(True).alias("__b"))
-    j = skew_join(sales, prod, "product_id", "left", HOT_SHARE, hot_source=src)
-    j = skew_join(j, buy, "customer_id", "left", HOT_SHARE, hot_source=src)
+    if salted:
+        j = skew_join(sales, prod, "product_id", "left", HOT_SHARE, hot_source=src)
+        j = skew_join(j, buy, "customer_id", "left", HOT_SHARE, hot_source=src)
+    else:
+        j = sales.join(prod, "product_id", "left").join(buy, "customer_id", "left")
     return j.select(
         *[
             multiply("units", "price").alias(c) if c == "sales_amount" else F.col(c)

@@ -59,10 +59,12 @@ def stream_sales_into_store(
         try:
             # Only the dimension rows this micro-batch can match take part in
             # its joins, so the (large) dimensions are scanned but not
-            # shuffled for every micro-batch.
+            # shuffled for every micro-batch; the reduced sides are small
+            # enough for adaptive execution to broadcast, and a micro-batch is
+            # bounded by its trigger, so plain joins replace salted ones.
             p = prods.join(rows.select("product_id").distinct(), "product_id", "left_semi")
             b = buys.join(rows.select("customer_id").distinct(), "customer_id", "left_semi")
-            store.upsert(store_rows(rows, p, b), token, deleted=DELETED)
+            store.upsert(store_rows(rows, p, b, salted=False), token, deleted=DELETED)
         finally:
             rows.unpersist()
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
