@@ -226,6 +226,17 @@ def hot_keys(df: DataFrame, key: str, share: float, rows_per_salt: int | None =
     return hot.select(key, salts.alias("__salts"))
 
 
+SALT_MIN_BYTES = 4 << 30
+"""Estimated size of the large side below which ``skew_join`` joins plainly:
+a hot key of an input this small still fits one task, and counting hot keys
+would cost more than it saves."""
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and projections)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 NULL_KEY_SALTS = 1024
 """Spread of left-join rows with a null key (they never match, so any
 spread is correct)."""
@@ -255,13 +266,16 @@ def skew_join(
     The hot keys are found by counting ``hot_source[key]`` (default
     ``fact``); pass the raw table when ``fact`` is expensive to recompute.
     Which keys count as hot never changes the result, only the work split.
-    Output columns: the key, the other fact columns, the other dimension
-    columns.
+    When Catalyst estimates ``fact`` below ``SALT_MIN_BYTES`` the join is a
+    plain one.  Output columns: the key, the other fact columns, the other
+    dimension columns.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
     fcols = [c for c in fact.columns if c != key]
     dcols = [c for c in dim.columns if c != key]
+    if estimated_bytes(fact) < SALT_MIN_BYTES:
+        return fact.join(dim, key, how).select(key, *fcols, *dcols)
     source = fact if hot_source is None else hot_source
     hot = F.broadcast(hot_keys(source.select(key), key, hot_share, rows_per_salt))
     salt, n = "__salt", F.col("__salts")

@@ -1,5 +1,6 @@
 """Column functions and caller-supplied mappings."""
 
+import pytest
 from collections import Counter
 
 import pandas as pd
@@ -8,6 +9,14 @@ from pyspark.sql import functions as F
 from tableflow.functions import mapping, scalar
 
 
+
+@pytest.fixture(autouse=True)
+def salted_joins(monkeypatch):
+    """Exercise the salted join plans even on these small inputs."""
+    from tableflow.operators import joins as joins_module
+
+    monkeypatch.setattr(joins_module, "SALT_MIN_BYTES", 0)
+
 def test_multiply_as_numbers_never_fails(spark):
     df = spark.createDataFrame([("3", "10.99"), ("x", "1.0"), (None, "2"), ("2", "1e2")], "u string, p string")
     got = [r[0] for r in df.select(scalar.multiply_as_numbers("u", "p")).collect()]

@@ -1,5 +1,6 @@
 """Relational operators over small rows built here, odd rows included."""
 
+import pytest
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -7,6 +8,14 @@ from pyspark.sql import functions as F
 from tableflow.operators import aggregates, columns, joins, rows, sets, windows
 
 
+
+@pytest.fixture(autouse=True)
+def salted_joins(monkeypatch):
+    """Exercise the salted join plans even on these small inputs."""
+    from tableflow.operators import joins as joins_module
+
+    monkeypatch.setattr(joins_module, "SALT_MIN_BYTES", 0)
+
 def bag(df):
     return Counter(tuple(r) for r in df.collect())
 

@@ -1,5 +1,6 @@
 """Property tests: set operations and salted joins against Python models."""
 
+import pytest
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -11,6 +12,14 @@ values = st.lists(st.one_of(st.none(), st.integers(0, 4)), max_size=25)
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
+
+@pytest.fixture(autouse=True)
+def salted_joins(monkeypatch):
+    """Exercise the salted join plans even on these small inputs."""
+    from tableflow.operators import joins as joins_module
+
+    monkeypatch.setattr(joins_module, "SALT_MIN_BYTES", 0)
+
 def frame(spark, xs, name="v"):
     return spark.createDataFrame([(x,) for x in xs], f"{name} int")
 

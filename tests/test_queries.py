@@ -170,3 +170,28 @@ def test_employee_quarantine_partition(spark, sf001, duck):
 
     one_pass = split_json_lines(table, EMPLOYEE_SCHEMA).filter("reason IS NULL").drop("reason")
     assert Counter(map(tuple, one_pass.collect())) == Counter(map(tuple, accepted.collect()))
+
+
+SALTED = [
+    (sales.sales_enrichment_typed, sales.ENRICHED_SALES_SQL),
+    (sales.sales_enrichment_text, sales.ENRICHED_SALES_TEXT_SQL),
+    (sales.sales_store_upsert, sales.SALES_STORE_SQL),
+    (sales.revenue_by_city_category_job, sales.REVENUE_BY_CITY_CATEGORY_SQL),
+    (sales.customer_sales_summary_job, sales.CUSTOMER_SALES_SUMMARY_SQL),
+    (sales.sales_quarantine_unmatched, sales.UNMATCHED_SALES_SQL),
+    (feed_ops.customer_units_total_window, feed_ops.CUSTOMER_UNITS_TOTAL_SQL),
+    (feed_ops.sales_with_optional_buyer, feed_ops.SALES_WITH_OPTIONAL_BUYER_SQL),
+    (feed_ops.buyers_with_optional_sales, feed_ops.BUYERS_WITH_OPTIONAL_SALES_SQL),
+    (products.product_sale_pairs, products.PRODUCT_SALE_PAIRS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SALTED, ids=[c[0].__name__ for c in SALTED])
+def test_salted_plans_match_reference_sql(spark, sf001, duck, job, sql, monkeypatch):
+    """The same jobs with the salted join plans they use on large inputs."""
+    from tableflow.operators import joins
+
+    monkeypatch.setattr(joins, "SALT_MIN_BYTES", 0)
+    got = Counter(tuple(norm(x) for x in r) for r in job(spark, sf001).collect())
+    want = Counter(tuple(norm(x) for x in r) for r in duck.execute(sql).fetchall())
+    assert got == want
