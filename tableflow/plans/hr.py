@@ -281,9 +281,10 @@ def duplicate_emails(staff: DataFrame) -> DataFrame:
     """Each employee whose exact (case-sensitive) email another employee also
     uses: email, emp_id and ``holders``, the number of staff with that email.
 
-    The holders per email are a partial aggregate joined back, so the output
-    is linear in the staff table however many people share one address
-    (listing every pair would be quadratic in that number).
+    The holders per email are a partial aggregate joined back through the
+    salted ``skew_join`` (an address shared by many staff is spread over
+    several tasks), so the output is linear in the staff table however many
+    people share one address; listing every pair would be quadratic.
     """
     counts = (
         staff.filter(F.col("email").isNotNull())
@@ -291,7 +292,7 @@ def duplicate_emails(staff: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("holders"))
         .filter(F.col("holders") >= 2)
     )
-    return staff.select("email", "emp_id").join(counts, "email").select("email", "emp_id", "holders")
+    return joins.skew_join(staff.select("email", "emp_id"), counts, "email", "inner").select("email", "emp_id", "holders")
 
 
 def name_case(staff: DataFrame) -> DataFrame:
