@@ -233,3 +233,10 @@ def test_aggregate_with_functions_matches_builtin(spark):
     for parts in (1, 4, 9):
         got = aggregates.aggregate_with(df.repartition(parts), (0, 0), seq, lambda a, b: (a[0] + b[0], a[1] + b[1]), "n bigint, total bigint")
         assert tuple(got.first()) == tuple(aggregates.count_sum_mean(df, "u").select("n", "total").first())
+
+
+def test_window_collect_attaches_partition_list(spark):
+    df = spark.createDataFrame([(1, "a"), (1, None), (1, "b"), (2, None)], "k int, v string")
+    got = {(r.k, r.v): sorted(r.vs) for r in windows.window_collect(df, ["k"], "v", "vs").collect()}
+    assert got == {(1, "a"): ["a", "b"], (1, None): ["a", "b"], (1, "b"): ["a", "b"], (2, None): []}
+    assert columns.select_columns(df, "v", "k").columns == ["v", "k"]
