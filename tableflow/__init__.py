@@ -15,6 +15,7 @@ Packages:
 * ``tableflow.plans``     - the HR and retail-sales jobs built from the above.
 * ``tableflow.streaming`` - the same jobs as restartable Structured Streaming
   queries.
+* ``tableflow.cli``       - ``python -m tableflow JOB --warehouse ... --out ...``.
 """
 
 __version__ = "0.1.0"
