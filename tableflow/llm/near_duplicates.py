@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,23 +16,29 @@ from tableflow.llm.components import connected_components
 from tableflow.llm.shingles import shingle_set
 from tableflow.llm.storage import materialize
 
-#: Texts of similarity 0.75 share none of the 32 bands once in 190,000 times.
-BANDS, BAND_ROWS = 32, 4
-SAMPLES = BANDS * BAND_ROWS
-SKETCH_BITS = 1024
+#: A band joins the least hashes of eight parts of the set. Texts of similarity
+#: 0.75 share none of the 96 bands once in 25,000 times; texts that only have a
+#: passage in common hardly ever share one.
+BANDS, PARTS = 96, 8
+SAMPLES = BANDS * PARTS
+SKETCH_BITS = 4096
 _DRAW = np.random.default_rng(75)
-_XOR = _DRAW.integers(0, 2**32, (SAMPLES, 1), dtype=np.uint32)
-_FACTOR = _DRAW.integers(0, 2**31, (SAMPLES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_XOR = _DRAW.integers(0, 2**32, (BANDS, 1), dtype=np.uint32)
+_FACTOR = _DRAW.integers(0, 2**31, (BANDS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SEATS = np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The least value of each of the 128 hash functions over the set."""
-    least = np.full(SAMPLES, 2**32 - 1, np.uint32)
+    """The least value of each band's hash function over each part of the set,
+    as (bands, parts); the largest number for an empty part."""
+    least = np.full((BANDS, PARTS), 2**32 - 1, np.uint32)
     folded = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
-    for at in range(0, len(folded), 4096):
-        values = (folded[at : at + 4096] ^ _XOR) * _FACTOR
-        np.minimum(least, values.min(axis=1), out=least)
+    part_of = shingles % np.uint64(PARTS)
+    for part in range(PARTS):
+        some = folded[part_of == part]
+        for at in range(0, len(some), 1024):
+            values = (some[at : at + 1024] ^ _XOR) * _FACTOR
+            np.minimum(least[:, part], values.min(axis=1), out=least[:, part])
     return least
 
 
@@ -63,9 +70,9 @@ def _features(docs: DataFrame) -> DataFrame:
                 for text in part.column("text").to_pylist():
                     found = shingle_set(text)
                     samples = min_hashes(found)
-                    rows = samples.astype(np.uint64).reshape(BANDS, BAND_ROWS)
+                    rows = samples.astype(np.uint64)
                     keys = np.arange(BANDS, dtype=np.uint64)
-                    for i in range(BAND_ROWS):
+                    for i in range(PARTS):
                         keys = (keys ^ rows[:, i]) * np.uint64(0x9E3779B97F4A7C15)
                         keys ^= keys >> np.uint64(32)
                     sizes.append(len(found))
@@ -73,7 +80,7 @@ def _features(docs: DataFrame) -> DataFrame:
                     total = found.sum(dtype=np.uint64), (mixed ^ (mixed >> np.uint64(31))).sum(dtype=np.uint64)
                     digests.append(np.array(total, np.uint64).tobytes())
                     bands.append(keys.view(np.int64))
-                    sketches.append(odd_sketch(samples))
+                    sketches.append(odd_sketch(samples.ravel()))
                 flat = pa.array(np.concatenate(bands) if bands else [], pa.int64())
                 offsets = pa.array(np.arange(len(bands) + 1, dtype=np.int32) * BANDS)
                 yield pa.RecordBatch.from_arrays(
@@ -110,14 +117,14 @@ def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Drop pairs whose sketches rule out the similarity: their estimate lies
-    over eight standard errors below it."""
-    error = 8 * (percent / 100 * (1 - percent / 100) / SAMPLES) ** 0.5
+    over six standard errors below it."""
+    error = 6 * (percent / 100 * (1 - percent / 100) / SAMPLES) ** 0.5
     most = max(x for x in range(SKETCH_BITS // 2) if sketch_similarity(np.array(x)) >= percent / 100 - error)
 
     @F.pandas_udf("boolean")
     def near(one, other):
         bits = [np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (one, other)]
-        return one.map(type).eq(bytes) & (np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64) <= most)
+        return pd.Series(np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64) <= most)
 
     both = pairs.join(sketches.toDF("b", "sketch_b"), "b").join(sketches.toDF("a", "sketch_a"), "a")
     return both.where(near("sketch_a", "sketch_b")).select("a", "b")
@@ -136,7 +143,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
        group, every class is compared with the first few, the leaders, not
        with all others.  Classes that turn out connected need no comparison with each
        other any more; where a group still holds several components, the next
-       round takes twice as many new leaders from it, until every pair of
+       round takes eight times as many new leaders from it, until every pair of
        different components in every group has been compared.
     3. A candidate pair passes if the odd sketches don't rule it out and the
        whole sets confirm it.
@@ -155,9 +162,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     )
     classes = materialize(classes.select(*same, "first.*"), "shingle-classes")
     sketches = classes.select("id", "sketch")
-    links = _link(classes, sketches, rows, percent)
-    groups = connected_components(links, "a", "b")
-    named = classes.select(*same, "id").join(groups.toDF("id", "component"), "id", "left")
+    groups = _groups(classes, sketches, rows, percent)
+    named = classes.select(*same, "id").join(groups, "id", "left")
     named = named.select(*same, F.coalesce("component", "id").alias("component_id"))
     # ``digest`` settles ``n_shingles``; as a second key it makes the join
     # shuffle both sides anew, so that Spark can split a text with many copies.
@@ -165,32 +171,31 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     return out.select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _link(classes: DataFrame, sketches: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all classes which similar pairs connect."""
+def _groups(classes: DataFrame, sketches: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """(``id``, ``component``) of all classes that similar pairs connect."""
     bands = classes.select("id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").withColumn("h", F.hash("band"))
-    members = bands.withColumn("h", F.hash("band")).join(shared, ["band", "h"]).select("band", "id")
-    members = materialize(members.withColumn("group", F.col("id")), "band-members")
+    # As a second key, a hash of the first makes a join shuffle both sides
+    # anew, so that Spark can split a band with very many classes.
+    again = F.hash("band").alias("h")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band", again)
+    members = bands.select("id", "band", again).join(shared, ["band", "h"])
+    members = materialize(members.select("band", "id", F.col("id").alias("group")), "band-members")
     links: list[DataFrame] = []
     leaders = 1
-    while members.head(1):
+    while True:
         place = F.row_number().over(Window.partitionBy("band").orderBy("id"))
-        first = members.withColumn("place", place).where(F.col("place") <= leaders)
-        first = materialize(first.select("band", "id", "group"), "band-leaders").withColumn("h", F.hash("band"))
-        pairs = members.withColumn("h", F.hash("band")).join(first.toDF("band", "a", "group_a", "h"), ["band", "h"])
-        pairs = pairs.where("id != a and group != group_a")
+        first = members.withColumn("place", place).where(F.col("place") <= leaders).select("band", "id", "group")
+        first = materialize(first, "band-leaders")
+        pairs = members.join(first.toDF("band", "a", "group_a"), "band").where("id != a and group != group_a")
         pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
         pairs = materialize(_plausible(pairs, sketches, percent), "candidate-pairs")
         links.append(materialize(_similar(pairs, rows, percent), "links"))
         groups = connected_components(reduce(DataFrame.union, links), "a", "b").toDF("id", "component")
         rest = members.join(first.select("band", "id"), ["band", "id"], "left_anti").drop("group")
         rest = rest.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("group"))
-        rest = materialize(rest, "band-members")
-        open_bands = rest.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
-        open_bands = open_bands.select("band", F.hash("band").alias("h"))
-        members = materialize(
-            rest.withColumn("h", F.hash("band")).join(open_bands, ["band", "h"]).select("band", "id", "group"),
-            "band-members",
-        )
-        leaders *= 2
-    return reduce(DataFrame.union, links) if links else classes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+        still = rest.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
+        rest = rest.withColumn("h", F.hash("band")).join(still.select("band", again), ["band", "h"])
+        members = materialize(rest.select("band", "id", "group"), "band-members")
+        if not members.head(1):
+            return groups
+        leaders *= 8
