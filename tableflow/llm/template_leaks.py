@@ -39,17 +39,26 @@ def _is_slot(word: Column) -> Column:
     return F.substring(word, 1, 1).isin(_NUMBER, _NAME, _UNIT)
 
 
-def _windows(rows: DataFrame, text: str) -> DataFrame:
-    """Adds ``words`` and ``windows``, a hash for each run of five template
-    words, in which only the type of a slot counts."""
-    rows = rows.withColumn("words", template_words(F.col(text))).drop(text)
+def _windows(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """(``key``, ``at``, ``window``, ``slots``) for each run of five template
+    words: its hash, in which only the type of a slot counts, and the values
+    that fill its slots."""
+    rows = rows.where(F.col(key).isNotNull()).select(key, template_words(F.col(text)).alias("words"))
     kinds = F.transform("words", lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w)))
-    rows = rows.withColumn("kinds", kinds)
+    rows = rows.select(key, "words", kinds.alias("kinds"), F.exists("words", _is_slot).alias("any"))
     last = F.size("kinds") - WINDOW
+    none = F.array().cast("array<string>")
     runs = F.transform(
-        F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(*[F.get("kinds", i + n) for n in range(WINDOW)])
+        F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
+        lambda i: F.struct(
+            F.xxhash64(*[F.get("kinds", i + n) for n in range(WINDOW)]).alias("window"),
+            F.when(F.col("any"), F.filter(F.slice("words", i + 1, WINDOW), _is_slot)).otherwise(none).alias("slots"),
+        ),
     )
-    return rows.withColumn("windows", F.when(last >= 0, runs)).drop("kinds")
+    # An outer explode: from a plain one Spark derives a filter on the array,
+    # and would make the array anew, word by word, to evaluate it.
+    rows = rows.select(key, F.when(last >= 0, runs).alias("runs")).select(key, F.posexplode_outer("runs").alias("at", "run"))
+    return rows.select(key, "at", "run.window", "run.slots").where("window is not null")
 
 
 def find_leaks(
@@ -69,29 +78,19 @@ def find_leaks(
     Repeated rows with the same key are one document or item; rows without
     a key are left out.
     """
-    found = _windows(items.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).where("item is not null"), "text")
-    found = found.select("item", "words", F.posexplode_outer("windows").alias("item_at", "window"))
-    found = found.select("item", "item_at", "window", F.slice("words", F.col("item_at") + 1, WINDOW).alias("item_words"))
-    found = found.where("window is not null")
+    found = _windows(items.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")), "item", "text")
+    found = found.toDF("item", "item_at", "window", "item_slots")
     sizes = found.groupBy("item").agg(F.countDistinct("item_at").alias("n_windows"))
-    rows = _windows(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null"), "text")
-    # An outer explode: from a plain one Spark derives a filter on the array,
-    # and would make the array anew, word by word, to evaluate it.
-    rows = rows.select("doc", "words", F.posexplode_outer("windows").alias("at", "window"))
-    own_words = F.slice("words", F.col("at") + 1, WINDOW).alias("doc_words")
-    if found.count() <= MOST_BROADCAST:
-        # The words are cut out after the join, so for matches only.
-        matches = rows.join(F.broadcast(found), "window").select("doc", "item", "item_at", "item_words", own_words)
-    else:
-        matches = rows.select("doc", "window", own_words).join(found, "window").drop("window")
-    slots = F.filter(F.arrays_zip("item_words", "doc_words"), lambda x: _is_slot(x["item_words"]))
+    rows = _windows(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "doc", "text")
+    matches = rows.join(F.broadcast(found) if found.count() <= MOST_BROADCAST else found, "window")
+    slots = F.arrays_zip("item_slots", "slots")
     # One row for each window and way to fill its slots, however often it comes.
     filled = matches.groupBy("doc", "item", "item_at", slots.alias("slots")).agg(F.lit(1).alias("one"))
-    counted = filled.groupBy("doc", "item").agg(F.countDistinct("item_at").alias("n_found")).join(F.broadcast(sizes), "item")
+    counted = filled.groupBy("doc", "item").agg(F.countDistinct("item_at").alias("n_found")).join(sizes, "item")
     counted = counted.where(F.col("n_found") >= share * F.col("n_windows"))
     values = filled.where(F.size("slots") > 0).select("doc", "item", F.explode("slots").alias("slot"))
     values = values.groupBy("doc", "item", "slot").agg(F.count("*").alias("n"))
-    values = values.groupBy("doc", "item", "slot.item_words").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
+    values = values.groupBy("doc", "item", "slot.item_slots").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
     values = values.groupBy("doc", "item").agg((F.sum("most") / F.sum("n")).alias("slot_agreement"))
     leaks = counted.join(values, ["doc", "item"], "left")
     leaks = leaks.where(F.coalesce("slot_agreement", F.lit(1.0)) >= agreement)
