@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableflow.llm.storage import materialize
+
 #: Units that count as one when they follow a number.
 UNITS = (
     "mm cm m km in ft yd mi mile miles mg g kg t oz lb lbs ml l s sec second seconds min minute minutes h hour hours "
@@ -86,6 +88,7 @@ def find_leaks(
     slots = F.arrays_zip("item_slots", "slots")
     # One row for each window and way to fill its slots, however often it comes.
     filled = matches.groupBy("doc", "item", "item_at", slots.alias("slots")).agg(F.lit(1).alias("one"))
+    filled = materialize(filled, "leak-windows")
     counted = filled.groupBy("doc", "item").agg(F.countDistinct("item_at").alias("n_found")).join(sizes, "item")
     counted = counted.where(F.col("n_found") >= share * F.col("n_windows"))
     values = filled.where(F.size("slots") > 0).select("doc", "item", F.explode("slots").alias("slot"))
