@@ -204,7 +204,7 @@ def sales_store_upsert(spark: SparkSession, warehouse: str, store_path: str | No
     one current, enriched row per transaction id."""
     t, p, b = _tables(spark, warehouse)
     store = sales_store(spark, store_path or workspace.run_folder(spark, "sales_store"))
-    upsert_sales(store, t, p, b, token="full-feed")
+    upsert_sales(store, t, p, b, token=f"feed-{uuid.uuid4().hex}")
     return store.read()[STORE_COLUMNS]
 
 
@@ -219,8 +219,8 @@ class IncrementalSalesLoad:
     The store rows of all pending batches are prepared by one parallel job
     (staged, invisible, split by batch) and each step then publishes one
     batch with a single commit marker.  Preparing is idempotent work: a stop
-    before or during it leaves nothing visible, and a restart reuses a
-    completed stage that covers the pending batches.
+    before or during it leaves nothing visible, and a restart prepares the
+    pending batches again, with all rows that have reached them since.
     """
 
     def __init__(self, spark: SparkSession, feed: DataFrame, products: DataFrame, buyers: DataFrame, store_path: str) -> None:
@@ -243,15 +243,11 @@ class IncrementalSalesLoad:
         last = done[-1] if done else None
         return [b for b in self.batches() if last is None or b > last]
 
-    def _stage_for(self, pending: list[int]) -> str:
-        """A completed stage covering ``pending``, prepared now if none is."""
-        lo, hi = pending[0], pending[-1]
-        for sid, s_lo, s_hi in self.store.stages():
-            if int(s_lo) <= lo and int(s_hi) >= hi:
-                return sid
-        feed = self.feed.filter(F.col("batch_no") >= F.lit(lo))
+    def _stage(self, pending: list[int]) -> str:
+        """Prepare the rows of all pending batches as they are in the feed now."""
+        feed = self.feed.filter(F.col("batch_no") >= F.lit(pending[0]))
         rows = store_rows(feed, latest_products(self.products), self.buyers, keep=["batch_no"])
-        return self.store.stage(rows, "batch_no", (lo, hi), deleted=DELETED)
+        return self.store.stage(rows, "batch_no", deleted=DELETED)
 
     def run(self, max_steps: int | None = None, compact_every: int | None = None) -> int:
         """Apply pending batches in order; returns how many were applied.
@@ -263,7 +259,7 @@ class IncrementalSalesLoad:
         pending = self.pending()
         if not pending:
             return 0
-        sid = self._stage_for(pending)
+        sid = self._stage(pending)
         if max_steps is not None:
             pending = pending[:max_steps]
         applied = 0

@@ -51,10 +51,16 @@ class JsonFolderWriter:
     A task attempt writes a private temporary file and moves it to
     ``part-<partition>.json`` only when all its rows are written; the first
     attempt to finish wins and later attempts discard their copy, so every
-    row is in the folder exactly once after a successful job.
+    row is in the folder exactly once after a successful job.  The folder must
+    be new or empty: files of an earlier delivery would pass for finished ones.
     """
 
     def __init__(self, folder: str) -> None:
+        from pyarrow import fs as pafs
+
+        fs, base = _filesystem(folder)
+        if fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+            raise FileExistsError(f"{folder} already holds files")
         self.folder = folder
 
     def __call__(self, partition_id: int, attempt: int, rows: Iterable[Row]) -> None:

@@ -12,7 +12,6 @@ Layout under ``path``::
     data/stage-<id>/     rows prepared for several commits, one per value
                          of a column such as a load batch number
     _commits/<seq>__<kind>__<data>__<token>   empty marker files
-    _staged/<stage id>__<lowest>__<highest>   marks a completely written stage
 
 A commit becomes visible when its marker exists; the marker is created only
 after its data is fully written, so a failed write leaves an orphan data
@@ -129,7 +128,7 @@ class KeyedStore:
         self._commit("base" if unique and not log else "delta", data, token, seq)
         return True
 
-    def stage(self, rows: DataFrame, partition: str, bounds: tuple, deleted: str | None = None) -> str:
+    def stage(self, rows: DataFrame, partition: str, deleted: str | None = None) -> str:
         """Write ``rows`` without making them visible, to be published one
         value of the ``partition`` column at a time (``publish``).
 
@@ -138,8 +137,7 @@ class KeyedStore:
         on (partition value, key) inside each task, so every row group covers
         a narrow run of values and a reader of a few values skips the rest of
         the stage by Parquet row-group statistics.  Staged rows carry no
-        commit number, so the store must have a version column.  ``bounds`` is
-        the (lowest, highest) value staged, recorded in the stage's marker.
+        commit number, so the store must have a version column.
         """
         if self.version is None:
             raise ValueError("staging needs a store with a version column")
@@ -151,23 +149,8 @@ class KeyedStore:
         order = [F.col(partition), *[F.col(k) for k in self.keys]]
         out = out.withColumn(COMMIT, F.lit(-1)).sortWithinPartitions(*order)
         out.write.parquet(f"{self.path}/data/{sid}")
-        lo, hi = bounds
-        fs, p = self._fs_path(f"_staged/{sid}__{lo}__{hi}")
-        fs.create(p, False).close()
         return sid
 
-    def stages(self) -> list[tuple[str, str, str]]:
-        """Completed stages as (stage id, lowest value, highest value)."""
-        fs, p = self._fs_path("_staged")
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            parts = status.getPath().getName().split("__")
-            if len(parts) == 3:
-                out.append((parts[0], parts[1], parts[2]))
-        return out
-
     def publish(self, stage_id: str, partition: str, value, token: str) -> bool:
         """Make one staged partition visible as a commit under ``token``;
         returns False if the token is already committed."""
@@ -225,7 +208,12 @@ class KeyedStore:
         """The rows written by one commit, as they were written."""
         for c in self.commits():
             if c.token == token:
-                return self.spark.read.parquet(f"{self.path}/data/{c.data}").drop(DELETED, COMMIT)
+                data, _, value = c.data.partition("~")
+                rows = self.spark.read.parquet(f"{self.path}/data/{data}")
+                if value:  # one value of a staged table
+                    column, _, wanted = value.partition("=")
+                    rows = rows.filter(F.col(column) == F.lit(wanted).cast(rows.schema[column].dataType)).drop(column)
+                return rows.drop(DELETED, COMMIT)
         raise KeyError(token)
 
     def read(self, include_deleted: bool = False) -> DataFrame:

@@ -132,23 +132,26 @@ def stream_hourly_units(
     source: str,
     store_path: str,
     checkpoint: str,
-    lateness: str = "20 days",
+    lateness: str | None = None,
     max_files_per_trigger: int = 1,
     compact_every: int = 100,
 ) -> StreamingQuery:
     """Sales and units per UTC sale hour and cleaned channel.
 
-    Windows stay open for ``lateness`` behind the newest sale time, so a sale
-    arriving up to that late still updates its hour; later ones are dropped
-    and their hours' state is released.  Each micro-batch's updated hours are
+    A sale counts however late it arrives, unless ``lateness`` is given: then
+    one that was loaded more than so long after it happened is left out.  That
+    depends on the sale alone, not on how the files fall into micro-batches.
+    The stream keeps a sum per hour and channel, which grows with the
+    calendar and not with the sales.  Each micro-batch's updated hours are
     upserted into a keyed store, so the store always holds every hour's
     latest figures; the store is compacted every ``compact_every``
     micro-batches.
     """
+    feed = _feed_stream(spark, source, max_files_per_trigger)
+    if lateness:
+        feed = feed.filter(F.col("loaded_at") <= F.col("sold_at") + F.expr(f"interval {lateness}"))
     agg = (
-        _feed_stream(spark, source, max_files_per_trigger)
-        .withWatermark("sold_at", lateness)
-        .groupBy(F.window("sold_at", "1 hour").alias("w"), clean_text("channel").alias("channel"))
+        feed.groupBy(F.window("sold_at", "1 hour").alias("w"), clean_text("channel").alias("channel"))
         .agg(F.count(F.lit(1)).alias("sales"), F.sum("units").cast("bigint").alias("units"))
         .select(F.col("w.start").alias("hour_start"), "channel", "sales", "units")
     )
@@ -170,7 +173,7 @@ def stream_hourly_units(
 
 
 def sales_stream_hourly_units(
-    spark: SparkSession, source: str, root: str, lateness: str = "20 days", max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, root: str, lateness: str | None = None, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """Run the hourly units stream until the landed files are consumed; returns the figures."""
     _run(stream_hourly_units(spark, source, f"{root}/store", f"{root}/checkpoint", lateness, max_files_per_trigger))
@@ -182,5 +185,4 @@ SELECT date_trunc('hour', timezone('UTC', sold_at)) AS hour_start, lower(trim(ch
        CAST(count(*) AS BIGINT) AS sales, CAST(sum(units) AS BIGINT) AS units
 FROM transactions GROUP BY 1, 2
 """
-"""Reference SQL (DuckDB) of the hourly units once every sale has arrived
-within the allowed lateness."""
+"""Reference SQL (DuckDB) of the hourly units, late sales included."""

@@ -143,16 +143,53 @@ def test_incremental_load_resumes(spark, sf001, scratch):
     assert applied == 5
     resumed = sales.IncrementalSalesLoad(spark, t, p, b, path)
     assert resumed.committed() == first.batches()[:5]
-    assert len(resumed.store.stages()) == 1
     resumed.run()
     assert resumed.pending() == [] and resumed.run() == 0
-    assert len(resumed.store.stages()) == 1
     whole = sales.sales_store_upsert(spark, sf001)
     assert Counter(map(tuple, sales.sales_store(spark, path).read()[sales.STORE_COLUMNS].collect())) == Counter(
         map(tuple, whole.collect())
     )
 
 
+def test_rows_that_reach_a_pending_batch_before_a_restart_are_loaded(spark, sf001, scratch):
+    from tableflow import catalog
+
+    t, p, b = (catalog.table(spark, sf001, n) for n in ("transactions", "product_master", "buyers"))
+    path = os.path.join(scratch, "store")
+    few = t.filter("batch_no < 4")
+    sales.IncrementalSalesLoad(spark, few.filter("transaction_id % 2 = 0"), p, b, path).run(max_steps=2)
+    resumed = sales.IncrementalSalesLoad(spark, few, p, b, path)
+    last = resumed.batches()[-1]
+    resumed.run()
+    want = {r[0] for r in few.filter(f"batch_no = {last}").join(b, "customer_id").join(p, "product_id").select("transaction_id").collect()}
+    assert want and want <= {r.transaction_id for r in sales.sales_store(spark, path).read().collect()}
+    assert resumed.store.delta(f"batch-{last}").count() > 0
+
+
+def test_a_second_corrected_feed_changes_the_store(spark, sf001, scratch, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tableflow import catalog
+
+    path = os.path.join(scratch, "store")
+    before = sales.sales_store_upsert(spark, sf001, path).agg(F.sum("units")).first()[0]
+    for name in ("product_master", "buyers"):
+        catalog.table(spark, sf001, name).write.parquet(str(tmp_path / "next" / f"{name}.parquet"))
+    t = catalog.table(spark, sf001, "transactions").withColumn("units", F.col("units") * 2)
+    t = t.withColumn("loaded_at", F.col("loaded_at") + F.expr("interval 90 days"))
+    t.write.parquet(str(tmp_path / "next" / "transactions.parquet"))
+    after = sales.sales_store_upsert(spark, str(tmp_path / "next"), path).agg(F.sum("units")).first()[0]
+    assert after == 2 * before
+
+
+def test_a_delivery_refuses_a_used_folder(tmp_path):
+    from tableflow.sinks.delivery import JsonFolderWriter
+
+    (tmp_path / "part-00000.json").write_text("{}")
+    with pytest.raises(FileExistsError):
+        JsonFolderWriter(str(tmp_path))
+
+
 def test_employee_quarantine_partition(spark, sf001, duck):
     q = feeds.employee_feed_quarantine(spark, sf001)
     reasons = Counter(r.reason for r in q.collect())

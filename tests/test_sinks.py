@@ -81,13 +81,13 @@ def test_keyed_store_versions_and_deletions(spark, scratch):
 def test_keyed_store_staged_publish(spark, scratch):
     store = KeyedStore(spark, os.path.join(scratch, "staged"), ["k"], version="v")
     rows = spark.createDataFrame([(1, 1, "a", 0), (1, 2, "b", 1), (2, 1, "c", 1)], "k int, v int, x string, batch int")
-    sid = store.stage(rows, "batch", (0, 1))
-    assert store.stages()[0][0] == sid
+    sid = store.stage(rows, "batch")
     assert store.publish(sid, "batch", 0, "batch-0")
     assert bag(store.read()) == Counter({(1, 1, "a"): 1})
     assert store.publish(sid, "batch", 1, "batch-1")
     assert not store.publish(sid, "batch", 1, "batch-1")
     assert bag(store.read()) == Counter({(1, 2, "b"): 1, (2, 1, "c"): 1})
+    assert bag(store.delta("batch-0")) == Counter({(1, 1, "a"): 1})
 
 
 def test_keyed_store_without_version_last_write_wins(spark, scratch):

@@ -123,17 +123,12 @@ def test_stream_compaction_keeps_results(spark, sf, duck, tmp_path):
     assert bag(got.collect()) == bag(duck.execute(sales.SALES_STORE_SQL).fetchall())
 
 
-def test_late_cutoff_never_adds_rows(spark, sf, duck, tmp_path):
-    """A short allowed lateness may drop late sales but never counts one
-    twice or invents an hour; which rows are dropped depends on where the
-    micro-batches fall (Spark drops rows older than the previous batch's
-    watermark)."""
+@pytest.mark.parametrize("chunks", [2, 5])
+def test_late_cutoff_depends_on_the_sale_alone(spark, sf, duck, tmp_path, chunks):
     landing = str(tmp_path / "landing")
-    t = catalog.table(spark, sf, "transactions")
-    lo, hi = t.agg(F.min("batch_no"), F.max("batch_no")).first()
-    land_feed(spark, sf, landing, lo, hi + 1, chunks=6)
-    cut = sales_streams.sales_stream_hourly_units(spark, landing, str(tmp_path / "cut"), lateness="1 hour")
-    full = {(norm(r[0]), r[1]): (r[2], r[3]) for r in duck.execute(sales_streams.HOURLY_UNITS_SQL).fetchall()}
-    got = {(norm(r.hour_start), r.channel): (r.sales, r.units) for r in cut.collect()}
-    assert set(got) <= set(full)
-    assert all(n <= full[k][0] for k, (n, _) in got.items())
+    lo, hi = catalog.table(spark, sf, "transactions").agg(F.min("batch_no"), F.max("batch_no")).first()
+    land_feed(spark, sf, landing, lo, hi + 1, chunks=chunks)
+    cut = sales_streams.sales_stream_hourly_units(spark, landing, str(tmp_path / "cut"), lateness="1 day")
+    in_time = "FROM transactions WHERE loaded_at <= sold_at + INTERVAL 1 DAY"
+    want = duck.execute(sales_streams.HOURLY_UNITS_SQL.replace("FROM transactions", in_time)).fetchall()
+    assert bag(cut.collect()) == bag(want) != bag(duck.execute(sales_streams.HOURLY_UNITS_SQL).fetchall())
