@@ -4,13 +4,12 @@ vote, and their agreement tells how far to trust each."""
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableflow.llm.storage import materialize
-
 #: Characters that end a word: space and the ASCII controls 9 to 13.
 SPACES = " \t\n\x0b\f\r"
 _SPACE = r"[\x20\x09-\x0D]"
@@ -126,51 +125,61 @@ class VoteModel:
         against = {c: {r: 0.002 if c == GOOD else 0.9 if c == r else 0.1 for r in rules} for c in share}
         return cls(share, against)
 
-    def chances(self) -> dict[str, Column]:
-        """The probability of each class, given a document's votes.  An
-        abstention tells nothing."""
-        weight = {}
+    def likelihoods(self, votes: Sequence[int], rules: list[str]) -> dict[str, float]:
+        """How likely each class is to be met with these votes.  An abstention
+        tells nothing."""
+        out = dict(self.share)
+        for name, chance in self.against.items():
+            for rule, vote in zip(rules, votes):
+                if vote:
+                    out[name] *= chance[rule] if vote < 0 else 1 - chance[rule]
+        return out
+
+    def p_good(self) -> Column:
+        """The probability that a document is good, given its votes, which are
+        columns with the rules' names."""
+        odds = F.lit(0.0)
         for name, chance in self.against.items():
-            score = F.lit(math.log(self.share[name]))
-            for rule, p in chance.items():
-                score = score + F.when(F.col(rule) == -1, math.log(p)).when(F.col(rule) == 1, math.log(1 - p)).otherwise(0.0)
-            weight[name] = F.exp(score)
-        total = sum(weight.values(), F.lit(0.0))
-        return {name: w / total for name, w in weight.items()}
+            if name != GOOD:
+                score = F.lit(math.log(self.share[name] / self.share[GOOD]))
+                for rule, p in chance.items():
+                    q = self.against[GOOD][rule]
+                    against, in_favour = math.log(p / q), math.log((1 - p) / (1 - q))
+                    score = score + F.when(F.col(rule) == -1, against).when(F.col(rule) == 1, in_favour).otherwise(0.0)
+                odds = odds + F.exp(score)
+        return 1 / (1 + odds)
 
 
-def fit_votes(votes: DataFrame, rules: list[str], rounds: int = 20) -> VoteModel:
+def fit_votes(votes: DataFrame, rules: list[str], rounds: int = 50) -> VoteModel:
     """Estimate the classes' shares and the rules' accuracies from the votes
     alone, by expectation maximisation, with no labels.
 
-    All documents count.  They are summed up first by their combination of
-    votes, of which there are ``3 ** len(rules)`` at most; a round is one
-    aggregation over that table and returns a few sums.  Without documents,
-    the model stays at its start.
+    All documents count.  Spark sums them up by their combination of votes;
+    there are ``3 ** len(rules)`` combinations at most, 2,187 for seven rules,
+    however many documents there are.  The rounds go over that small table.
+    Without documents, the model stays at its start.
     """
-    table = materialize(votes.groupBy(*rules).agg(F.count("*").alias("n")).coalesce(1), "vote-counts")
+    table = [(row[:-1], row[-1]) for row in votes.groupBy(*rules).agg(F.count("*")).collect()]
+    total = sum(n for _, n in table)
     model = VoteModel.start(rules)
-    for _ in range(rounds):
-        sums = []
-        for name in model.share:
-            each = F.col("n") * F.col(f"p_{name}")
-            sums.append(F.sum(each).alias(name))
-            for rule in rules:
-                sums += [F.sum(F.when(F.col(rule) == v, each).otherwise(0.0)).alias(f"{name}{rule}{v}") for v in (-1, 1)]
-        classes = [p.alias(f"p_{name}") for name, p in model.chances().items()]
-        got = table.select("*", *classes).agg(*sums).first()
-        total = sum(got[name] or 0 for name in model.share)
-        if not total:
-            break
-        # One made-up document in each class, voted on both ways, keeps all chances above zero.
-        share = {name: (got[name] + 1) / (total + len(model.share)) for name in model.share}
-        against = {
-            c: {r: (got[f"{c}{r}-1"] + 0.5) / (got[f"{c}{r}-1"] + got[f"{c}{r}1"] + 1) for r in rules} for c in share
-        }
+    for _ in range(rounds if total else 0):
+        # Half a made-up vote each way keeps all chances above zero.
+        size = dict.fromkeys(model.share, 1.0)
+        cast = {name: {r: {-1: 0.5, 1: 0.5} for r in rules} for name in size}
+        for each, n in table:
+            likely = model.likelihoods(each, rules)
+            scale = n / sum(likely.values())
+            for name, p in likely.items():
+                size[name] += p * scale
+                for rule, vote in zip(rules, each):
+                    if vote:
+                        cast[name][rule][vote] += p * scale
+        share = {name: n / sum(size.values()) for name, n in size.items()}
+        against = {name: {r: v[-1] / (v[-1] + v[1]) for r, v in by.items()} for name, by in cast.items()}
         against[GOOD] = {r: min(MOST_FALSE, p) for r, p in against[GOOD].items()}
         moved = abs(share[GOOD] - model.share[GOOD])
         model = VoteModel(share, against)
-        if moved < 1e-5:
+        if moved < 1e-6:
             break
     return model
 
@@ -187,6 +196,6 @@ def judge_measures(
     rules = default_rules() if rules is None else rules
     names = {name: f"_vote_{name}" for name in rules}
     votes = measures.select("*", *[vote.alias(names[name]) for name, vote in rules.items()])
-    judged = votes.withColumn("p_good", fit_votes(votes, list(names.values())).chances()[GOOD])
+    judged = votes.withColumn("p_good", fit_votes(votes, list(names.values())).p_good())
     return judged.withColumn("good", F.col("p_good") >= threshold).drop(*names.values())
 
