@@ -16,7 +16,7 @@ from tableflow.llm.components import connected_components
 from tableflow.llm.shingles import shingle_set
 from tableflow.llm.storage import materialize
 
-#: A band joins the least hashes of eight parts of the set. Texts of similarity
+#: A band joins eight MinHash samples of the set. Texts of similarity
 #: 0.75 share none of the 96 bands once in 25,000 times; texts that only have a
 #: passage in common hardly ever share one.
 BANDS, PARTS = 96, 8
@@ -29,16 +29,21 @@ _SEATS = np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C
 
 
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The least value of each band's hash function over each part of the set,
-    as (bands, parts); the largest number for an empty part."""
+    """Eight samples of the set for each band, as (bands, parts).
+
+    Each band lays the shingles out on a circle by a hash of its own.  Its
+    samples are the first ones after eight even marks, as distances from the
+    mark, so two sets agree on a sample as often as they are similar.  As
+    every band splits the set in another way, no change to a short text can
+    spoil all bands at once.
+    """
     least = np.full((BANDS, PARTS), 2**32 - 1, np.uint32)
     folded = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
-    part_of = shingles % np.uint64(PARTS)
-    for part in range(PARTS):
-        some = folded[part_of == part]
-        for at in range(0, len(some), 1024):
-            values = (some[at : at + 1024] ^ _XOR) * _FACTOR
-            np.minimum(least[:, part], values.min(axis=1), out=least[:, part])
+    for at in range(0, len(folded), 1024):
+        values = (folded[at : at + 1024] ^ _XOR) * _FACTOR
+        for part in range(PARTS):
+            mark = np.uint32(part * 2**32 // PARTS)
+            np.minimum(least[:, part], (values - mark).min(axis=1), out=least[:, part])
     return least
 
 

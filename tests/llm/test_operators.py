@@ -97,6 +97,37 @@ def test_near_duplicates_link_through_each_other(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_agree_with_a_comparison_of_all_pairs(spark):
+    """Short texts at and around the limit, and a group of copies with few to many changes."""
+    draw = np.random.default_rng(11)
+    texts = []
+    for i in range(150):
+        words = [f"t{i}w{k}" for k in range(39)]
+        texts.append(" ".join(words))
+        words[int(draw.integers(4, 35))] = "changed"  # 30 of 40 shingles stay
+        texts.append(" ".join(words))
+    for i in range(300):
+        words = [f"base{k}" for k in range(120)]
+        for k in draw.choice(120, int(draw.integers(0, 12)), replace=False):
+            words[k] = f"copy{i}x{k}"
+        texts.append(" ".join(words))
+    sets = []
+    for text in texts:
+        words = text.split()
+        sets.append({tuple(words[k : k + 5]) for k in range(len(words) - 4)})
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if component[a] != component[b] and 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(rows).collect()}
+    assert len(set(component[300:])) > 10
+    assert [got[i] for i in range(len(texts))] == component
+
+
 def test_quality_votes_reject_shouting_and_keep_prose(spark):
     prose = [(i, " ".join(f"plain{i}x{k} words" for k in range(30))) for i in range(40)]
     bad = [(100 + i, "BUY!! " * 40) for i in range(4)]
