@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableflow.llm.chunked_bpe import slices
@@ -22,6 +21,8 @@ from tableflow.llm.storage import materialize
 BANDS, PARTS = 96, 8
 SAMPLES = BANDS * PARTS
 SKETCH_BITS = 4096
+#: Mean number of classes that ask, and of those that answer, in one comparison.
+BLOCK = 512
 _DRAW = np.random.default_rng(75)
 _XOR = _DRAW.integers(0, 2**32, (BANDS, 1), dtype=np.uint32)
 _FACTOR = _DRAW.integers(0, 2**31, (BANDS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -120,11 +121,16 @@ def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose sketches rule out the similarity: their estimate lies
-    over six standard errors below it."""
+def _most_different_bits(percent: int) -> int:
+    """In how many bits two sketches may differ before they rule out the
+    similarity: then its estimate lies over six standard errors below."""
     error = 6 * (percent / 100 * (1 - percent / 100) / SAMPLES) ** 0.5
-    most = max(x for x in range(SKETCH_BITS // 2) if sketch_similarity(np.array(x)) >= percent / 100 - error)
+    return max(x for x in range(SKETCH_BITS // 2) if sketch_similarity(np.array(x)) >= percent / 100 - error)
+
+
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose sketches rule out the similarity."""
+    most = _most_different_bits(percent)
 
     @F.pandas_udf("boolean")
     def near(one, other):
@@ -135,6 +141,53 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
     return both.where(near("sketch_a", "sketch_b")).select("a", "b")
 
 
+def _across_components(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The plausible pairs (``a``, ``b``) of different components within each
+    band of ``members`` (``band``, ``id``, ``component``).
+
+    Classes of a band's largest component need no comparison with each other.
+    The others ask, everyone answers, and both are dealt into blocks by a hash.
+    """
+    parts = members.groupBy("band", "component").agg(F.count("*").alias("n"))
+    bands = parts.groupBy("band").agg(
+        F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("largest")
+    )
+    again = F.hash("band").alias("h")
+    bands = bands.where("n > most").select(
+        "band", again, "largest", F.ceil(F.col("n") / BLOCK).alias("answering"),
+        F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("asking"),
+    )
+    rows = members.select("*", again).join(bands, ["band", "h"]).join(sketches, "id")
+    answers = F.expr("transform(sequence(1, asking), q -> struct(xxhash64(band, q, pmod(xxhash64(id), answering)) AS cell, false AS asks))")
+    asks = F.expr("transform(sequence(1, answering), r -> struct(xxhash64(band, 1 + pmod(xxhash64(id, 1), asking), r - 1) AS cell, true AS asks))")
+    cells = F.when(F.col("component") == F.col("largest"), answers).otherwise(F.concat(answers, asks))
+    rows = rows.select(F.explode(cells).alias("at"), "id", "component", "sketch").select("at.*", "id", "component", "sketch")
+    most = _most_different_bits(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, asking = None, []
+        for batch in batches:
+            cell, ids, component = (batch.column(c).to_numpy() for c in ("cell", "id", "component"))
+            asks = batch.column("asks").to_numpy(zero_copy_only=False)
+            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
+            edges = np.flatnonzero((cell[1:] != cell[:-1]) | (asks[1:] != asks[:-1])) + 1
+            found = [np.empty((2, 0), np.int64)]
+            for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(ids)]):
+                if cell[start] != current:
+                    current, asking = cell[start], []
+                if asks[start]:
+                    asking += zip(ids[start:end], component[start:end], sketch[start:end])
+                    continue
+                for one, own, bits in asking:
+                    differ = np.bitwise_count(sketch[start:end] ^ bits).sum(axis=1, dtype=np.int64)
+                    near = ids[start:end][(differ <= most) & (component[start:end] != own)]
+                    found.append(np.stack([np.minimum(near, one), np.maximum(near, one)]))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], names=["a", "b"])
+
+    rows = rows.repartition("cell").sortWithinPartitions("cell", F.desc("asks"))
+    return rows.mapInArrow(run, "a bigint, b bigint").distinct()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """(``key``, ``n_shingles``, ``component_id``) for each document.
 
@@ -144,14 +197,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     1. Documents with equal sets are one class, which its smallest key stands
        for from here on.
-    2. Classes that share a MinHash band are candidates.  In each band value's
-       group, every class is compared with the first few, the leaders, not
-       with all others.  Classes that turn out connected need no comparison with each
-       other any more; where a group still holds several components, the next
-       round takes eight times as many new leaders from it, until every pair of
-       different components in every group has been compared.
-    3. A candidate pair passes if the odd sketches don't rule it out and the
-       whole sets confirm it.
+    2. Classes that share a MinHash band are candidates.  Each is first compared
+       with the smallest one in its band, which joins most copies.
+    3. Where a band still holds several components, every class outside the
+       largest is compared with all classes of other components, in blocks
+       of bounded size.  Only pairs that pass the sketches leave a block.
+    4. A pair passes if the odd sketches don't rule it out and the whole sets
+       confirm it.
 
     Null and empty texts are linked with nothing.  ``key`` should be unique:
     rows that share one are one document with several texts.  Null keys are
@@ -182,25 +234,13 @@ def _groups(classes: DataFrame, sketches: DataFrame, rows: DataFrame, percent: i
     # As a second key, a hash of the first makes a join shuffle both sides
     # anew, so that Spark can split a band with very many classes.
     again = F.hash("band").alias("h")
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band", again)
-    members = bands.select("id", "band", again).join(shared, ["band", "h"])
-    members = materialize(members.select("band", "id", F.col("id").alias("group")), "band-members")
-    links: list[DataFrame] = []
-    leaders = 1
-    while True:
-        place = F.row_number().over(Window.partitionBy("band").orderBy("id"))
-        first = members.withColumn("place", place).where(F.col("place") <= leaders).select("band", "id", "group")
-        first = materialize(first, "band-leaders")
-        pairs = members.join(first.toDF("band", "a", "group_a"), "band").where("id != a and group != group_a")
-        pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        pairs = materialize(_plausible(pairs, sketches, percent), "candidate-pairs")
-        links.append(materialize(_similar(pairs, rows, percent), "links"))
-        groups = connected_components(reduce(DataFrame.union, links), "a", "b").toDF("id", "component")
-        rest = members.join(first.select("band", "id"), ["band", "id"], "left_anti").drop("group")
-        rest = rest.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("group"))
-        still = rest.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
-        rest = rest.withColumn("h", F.hash("band")).join(still.select("band", again), ["band", "h"])
-        members = materialize(rest.select("band", "id", "group"), "band-members")
-        if not members.head(1):
-            return groups
-        leaders *= 8
+    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
+    members = bands.select("id", "band", again).join(shared.select("band", again, "first"), ["band", "h"])
+    members = materialize(members.select("band", "id", "first"), "band-members")
+    pairs = members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    links = materialize(_similar(_plausible(pairs, sketches, percent), rows, percent), "links")
+    groups = connected_components(links, "a", "b").toDF("id", "component")
+    located = members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    pairs = _across_components(materialize(located, "located-members"), sketches, percent)
+    more = materialize(_similar(pairs, rows, percent), "more-links")
+    return connected_components(groups.toDF("a", "b").union(more), "a", "b").toDF("id", "component")
