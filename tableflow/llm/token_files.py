@@ -91,7 +91,7 @@ def write_token_files(
         small = max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 2**16
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for some in slices(batch, "text", 8_000_000):
+            for some in slices(batch, "text", 2_000_000):
                 coded = [ids + end for ids in encoder.encode(some.column("text").to_pylist())]
                 bounds = np.cumsum([0, *(len(ids) // 4 for ids in coded)])
                 ids = np.frombuffer(b"".join(coded), "<u4").astype("<u2" if small else "<u4")
