@@ -89,37 +89,34 @@ def sales_stream_enrichment(
 def stream_dedup(
     spark: SparkSession,
     source: str,
-    out: str,
+    store_path: str,
     checkpoint: str,
-    redelivery_window: str = "1 day",
     max_files_per_trigger: int = 1,
+    compact_every: int = 100,
 ) -> StreamingQuery:
-    """Pass each distinct sale row once into a Parquet folder.
+    """Keep each distinct sale row once, in whatever order the files land.
 
-    Rows equal in (transaction_id, loaded_at) are identical, so those two
-    columns are the de-duplication key.  The watermark on ``loaded_at`` lets
-    Spark forget keys older than ``redelivery_window`` behind the newest load
-    time, bounding the state; a re-delivered copy arriving later than that is
-    dropped as late, which is also correct.
+    The store is keyed by the whole row, so a copy replaces its equal however
+    late it comes and the stream itself keeps no state.  Copies are merged
+    when the store is read and every ``compact_every`` micro-batches.
     """
-    stream = (
-        _feed_stream(spark, source, max_files_per_trigger)
-        .withWatermark("loaded_at", redelivery_window)
-        .dropDuplicates(["transaction_id", "loaded_at"])
-    )
-    return (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(out)
-    )
+    feed = _feed_stream(spark, source, max_files_per_trigger)
+    store = KeyedStore(spark, store_path, feed.columns, version=None)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        token = f"epoch-{batch_id}"
+        if store.upsert(batch, token) and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            store.compact(f"compact-{token}")
+
+    writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
 
 
 def sales_stream_dedup(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the duplicate-removal stream until the landed files are consumed; returns the passed rows."""
-    _run(stream_dedup(spark, source, f"{root}/rows", f"{root}/checkpoint", max_files_per_trigger=max_files_per_trigger))
-    return spark.read.parquet(f"{root}/rows")
+    """Run the duplicate-removal stream until the landed files are consumed; returns the distinct rows."""
+    _run(stream_dedup(spark, source, f"{root}/rows", f"{root}/checkpoint", max_files_per_trigger))
+    columns = spark.read.parquet(source).columns
+    return KeyedStore(spark, f"{root}/rows", columns, version=None).read()
 
 
 def hourly_units_store(spark: SparkSession, path: str) -> KeyedStore:

@@ -73,10 +73,10 @@ def test_dedup_and_hourly_streams_restart(spark, sf, duck, tmp_path):
     t = catalog.table(spark, sf, "transactions")
     lo, hi = t.agg(F.min("batch_no"), F.max("batch_no")).first()
     mid = (lo + hi) // 2
-    land_feed(spark, sf, landing, lo, mid)
+    land_feed(spark, sf, landing, mid, hi + 1)
     sales_streams.sales_stream_dedup(spark, landing, str(tmp_path / "dedup"))
     sales_streams.sales_stream_hourly_units(spark, landing, str(tmp_path / "hourly"))
-    land_feed(spark, sf, landing, mid, hi + 1)
+    land_feed(spark, sf, landing, lo, mid)  # the older half lands last
     dedup = sales_streams.sales_stream_dedup(spark, landing, str(tmp_path / "dedup"))
     hourly = sales_streams.sales_stream_hourly_units(spark, landing, str(tmp_path / "hourly"))
     assert bag(dedup.collect()) == bag(duck.execute(sales.DISTINCT_TRANSACTIONS_SQL).fetchall())
