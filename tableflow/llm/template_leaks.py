@@ -63,6 +63,31 @@ def _windows(rows: DataFrame, key: str, text: str) -> DataFrame:
     return rows.select(key, "at", "run.window", "run.slots").where("window is not null")
 
 
+def _near_occurrences(matches: DataFrame) -> DataFrame:
+    """The matches by stretches of the documents (``doc``, ``item``, ``part``,
+    ``item_at``, ``slots``), with one for each of an item's windows.
+
+    A match tells where the item would begin.  Those that tell the same
+    place are a stretch, which a copy without added or missing words fills alone.  So
+    are those that tell places less than half an item apart, for copies with such
+    words; there, of several matches of a window, the one counts whose
+    beginning most others share.
+    """
+    step = F.greatest(F.floor(F.col("n_windows") / 4), F.lit(1))
+    block = F.floor(F.col("begin") / step)
+    parts = F.array(
+        F.struct(F.lit(1).alias("kind"), F.col("begin").alias("at")),
+        F.struct(F.lit(2).alias("kind"), block.alias("at")),
+        F.struct(F.lit(2).alias("kind"), (block - 1).alias("at")),
+    )
+    rows = matches.withColumn("begin", (F.col("at") - F.col("item_at")).cast("bigint"))
+    rows = rows.select("doc", "item", "begin", "item_at", "slots", F.explode(parts).alias("part"))
+    lines = rows.groupBy("doc", "item", "part", "begin").agg(F.collect_set(F.struct("item_at", "slots")).alias("held"))
+    rows = lines.select("doc", "item", "part", F.struct(F.size("held"), -F.col("begin")).alias("rank"), F.explode("held").alias("one"))
+    rows = rows.groupBy("doc", "item", "part", "one.item_at").agg(F.max_by("one.slots", "rank").alias("slots"))
+    return rows.select("doc", "item", "part", "item_at", "slots")
+
+
 def find_leaks(
     docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
     item_key: str = "item_id", item_text: str = "text", share: float = 0.75, agreement: float = 0.75,
@@ -76,6 +101,11 @@ def find_leaks(
     ``slot_agreement`` is the part of slots for which that holds, at least
     ``agreement``, and null for an item without slots.
 
+    Both are judged for each stretch in which the item may stand, so what
+    else a document holds, such as the same item with other numbers, hides
+    nothing.  They are also judged for the document as a whole, which finds items in
+    scattered pieces.  The figures are those of the fullest occurrence that passes.
+
     Null and empty texts, and items of under five words, match nothing.
     Repeated rows with the same key are one document or item; rows without
     a key are left out.
@@ -85,16 +115,25 @@ def find_leaks(
     sizes = found.groupBy("item").agg(F.countDistinct("item_at").alias("n_windows"))
     rows = _windows(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "doc", "text")
     matches = rows.join(F.broadcast(found) if found.count() <= MOST_BROADCAST else found, "window")
-    slots = F.arrays_zip("item_slots", "slots")
-    # One row for each window and way to fill its slots, however often it comes.
-    filled = matches.groupBy("doc", "item", "item_at", slots.alias("slots")).agg(F.lit(1).alias("one"))
-    filled = materialize(filled, "leak-windows")
-    counted = filled.groupBy("doc", "item").agg(F.countDistinct("item_at").alias("n_found")).join(sizes, "item")
+    matches = matches.select("doc", "item", "at", "item_at", F.arrays_zip("item_slots", "slots").alias("slots"))
+    matches = materialize(matches, "leak-windows")
+    # No stretch holds more of an item than the whole document.
+    held = matches.groupBy("doc", "item").agg(F.countDistinct("item_at").alias("n_found")).join(sizes, "item")
+    held = held.where(F.col("n_found") >= share * F.col("n_windows")).select("doc", "item", "n_windows")
+    matches = materialize(matches.join(held, ["doc", "item"]), "leak-candidates")
+    whole = F.struct(F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("at")).alias("part")
+    filled = _near_occurrences(matches).union(matches.select("doc", "item", whole, "item_at", "slots").distinct())
+    place = ["doc", "item", "part"]
+    filled = materialize(filled, "leak-occurrences")
+    counted = filled.groupBy(*place).agg(F.countDistinct("item_at").alias("n_found")).join(sizes, "item")
     counted = counted.where(F.col("n_found") >= share * F.col("n_windows"))
-    values = filled.where(F.size("slots") > 0).select("doc", "item", F.explode("slots").alias("slot"))
-    values = values.groupBy("doc", "item", "slot").agg(F.count("*").alias("n"))
-    values = values.groupBy("doc", "item", "slot.item_slots").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
-    values = values.groupBy("doc", "item").agg((F.sum("most") / F.sum("n")).alias("slot_agreement"))
-    leaks = counted.join(values, ["doc", "item"], "left")
+    values = filled.where(F.size("slots") > 0).select(*place, F.explode("slots").alias("slot"))
+    values = values.groupBy(*place, "slot").agg(F.count("*").alias("n"))
+    values = values.groupBy(*place, "slot.item_slots").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
+    values = values.groupBy(*place).agg((F.sum("most") / F.sum("n")).alias("slot_agreement"))
+    leaks = counted.join(values, place, "left")
     leaks = leaks.where(F.coalesce("slot_agreement", F.lit(1.0)) >= agreement)
-    return leaks.select(F.col("doc").alias(key), F.col("item").alias(item_key), "n_found", "n_windows", "slot_agreement")
+    leaks = leaks.groupBy("doc", "item", "n_windows").agg(F.max(F.struct("n_found", "slot_agreement")).alias("best"))
+    return leaks.select(
+        F.col("doc").alias(key), F.col("item").alias(item_key), "best.n_found", "n_windows", "best.slot_agreement"
+    )

@@ -147,6 +147,21 @@ def test_leaks_are_found_with_other_numbers_but_not_with_mixed_ones(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 7), (1, 7)}
 
 
+def test_leaks_are_found_beside_other_fillings_of_their_slots(spark):
+    numbers = "Find the mean of the numbers 3, 5, 7, 9, 11, 13, 15 and 17 and round it."
+    problem = "A shop sells 12 pens in the morning and 30 pens at noon, so how many of the 12 and 30 pens are left?"
+    variants = [problem.replace("12", str(n)).replace("30", str(n + 50)) for n in range(60, 64)]
+    longer = numbers.replace("and round", "and then, if you like, round")
+    rows = [
+        (0, numbers), (1, " ".join([problem, *variants])), (2, " ".join([*variants, problem])), (3, "1, 2, 3, 4, 5, 6, 7, 8, 9, 10 " * 9),
+        (4, longer + " " + numbers.replace("1", "2")), (5, problem[:50] + " " + "something else " * 80 + problem[50:]),
+    ]
+    items = spark.createDataFrame([(7, numbers), (8, problem)], "item_id bigint, text string")
+    found = find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 7), (1, 8), (2, 8), (4, 7), (5, 8)]
+    assert all(r.slot_agreement == 1 for r in found if r.doc_id < 3)
+
+
 def test_shared_turns_become_the_prompt(spark):
     schema = "conv_id bigint, turn bigint, role string, text string"
     chosen = spark.createDataFrame([(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (2, 0, "user", None)], schema)
