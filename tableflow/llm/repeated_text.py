@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tableflow.llm.chunked_bpe import slices
 from tableflow.llm.storage import materialize
-from tableflow.llm.window_runs import window_runs
+from tableflow.llm.window_runs import CORE, window_runs
 
 _RUNS = ["core", "whole", "id", "start", "stop"]
 _RUNS_SQL = "core bigint, whole bigint, id bigint, start bigint, stop bigint, state int"
@@ -50,17 +50,36 @@ def _merged(rows: np.ndarray) -> np.ndarray:
     return out
 
 
-def _runs(docs: DataFrame, width: int) -> DataFrame:
-    """All runs of the texts.  Runs that come again among the documents at
-    hand are settled on the spot, so a passage of very many documents reaches
-    the shuffle once per batch and not once per document."""
+def _single_windows(part: pa.RecordBatch, width: int) -> np.ndarray:
+    """Each window of the texts as a run.  The texts are hashed as one, and
+    windows that reach over two of them are left out."""
+    texts = part.column("text").to_pylist()
+    ids, at, heart = (part.column(c).to_numpy() for c in ("id", "at", "heart"))
+    sizes = np.array([len(t) for t in texts], np.int64)
+    counts = np.maximum(sizes - width + 1, 0)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    within = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+    runs = window_runs(b"".join(texts), width, width)[(np.cumsum(sizes) - sizes)[owner] + within]
+    start = at[owner] + within
+    return np.stack([runs[:, 0], runs[:, 1] ^ heart[owner], ids[owner], start, start + 1], axis=1)
+
+
+def _runs(texts: DataFrame, width: int, core: int) -> DataFrame:
+    """All runs of the texts (``id``, ``at``, ``heart``, ``text``), which begin
+    at ``at`` in their documents, around hearts of ``core`` bytes.  Only texts
+    of the same ``heart`` can have equal runs.  Runs that come again
+    among the texts at hand are settled on the spot, so a passage of very many
+    documents reaches the shuffle once per batch and not once per document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 16_000_000):
-                found = [np.zeros((0, 5), np.int64)]
-                for key, text in zip(part.column("id").to_pylist(), part.column("text")):
-                    runs = window_runs(text.as_py(), width)
+                found = [_single_windows(part, width) if core == width else np.zeros((0, 5), np.int64)]
+                places = (part.column(c).to_pylist() for c in ("id", "at", "heart"))
+                for key, at, heart, text in zip(*places, part.column("text")) if core < width else ():
+                    runs = window_runs(text.as_py(), width, core)
+                    runs[:, 1] ^= heart
+                    runs[:, 2:] += at
                     found.append(np.insert(runs, 2, key, axis=1))
                 rows = _sorted(np.concatenate(found))
                 if len(rows):
@@ -69,7 +88,7 @@ def _runs(docs: DataFrame, width: int) -> DataFrame:
                     if seen.any():
                         yield _batch(_merged(rows[seen]), _SEEN)
 
-    return docs.mapInArrow(run, _RUNS_SQL)
+    return texts.select("id", "at", "heart", "text").mapInArrow(run, _RUNS_SQL)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,68 +134,17 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content = every[np.flatnonzero(new_content)[-1]]
 
 
-def _radix_groups(windows: np.ndarray) -> np.ndarray:
-    """A number for each row of bytes, equal for equal rows; -1 if a row
-    equals no other.
+def _compared(runs: DataFrame) -> DataFrame:
+    return runs.repartition("core").sortWithinPartitions(*_RUNS[:4]).mapInArrow(_compare, _RUNS_SQL)
 
-    Sorts by the most significant digit of eight bytes first.  Each pass
-    splits the groups of the pass before by the next digit, and leaves out
-    what has become unique, until the full width is reached.
-    """
-    count, width = windows.shape
-    digits = np.zeros((count, -(-width // 8) * 8), np.uint8)
-    digits[:, :width] = windows
-    digits = digits.view(np.uint64)
-    group, rows = np.zeros(count, np.int64), np.arange(count)
-    for digit in range(digits.shape[1]):
-        value = digits[rows, digit]
-        order = np.lexsort((value, group[rows]))
-        rows, value = rows[order], value[order]
-        new = np.append(True, (group[rows][1:] != group[rows][:-1]) | (value[1:] != value[:-1]))
-        number = np.cumsum(new) - 1
-        group[rows] = number
-        alone = np.bincount(number)[number] == 1 if len(rows) else number.astype(bool)
-        group[rows[alone]] = -1
-        rows = rows[~alone]
-        if not len(rows):
-            break
-    return group
-
-
-def _settle_open(width: int):
-    """Compare open runs window by window.  They come sorted by heart."""
-
-    def settle(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        """The windows of some hearts' runs that start earlier elsewhere."""
-        views, ids, starts = [], [], []
-        for row in rows:
-            text = np.frombuffer(row["bytes"], np.uint8)
-            views.append(np.lib.stride_tricks.sliding_window_view(text, width))
-            starts.append(np.arange(row["start"], row["stop"]))
-            ids.append(np.full(len(starts[-1]), row["id"]))
-        if not rows:
-            return
-        group = _radix_groups(np.concatenate(views))
-        place = np.stack([group, group, np.concatenate(ids), np.concatenate(starts), np.concatenate(starts) + 1], axis=1)
-        place = _sorted(place[group >= 0])
-        if len(place) and (seen := _seen_before(place)).any():
-            yield _batch(_merged(place[seen]), _SEEN)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict] = []
-        for batch in batches:
-            rows = batch.to_pylist()
-            if len(held) > 2_000 and rows and rows[0]["core"] != held[-1]["core"]:
-                yield from settle(held)
-                held = []
-            for row in rows:
-                if len(held) > 2_000 and row["core"] != held[-1]["core"]:
-                    yield from settle(held)
-                    held = []
-                held.append(row)
-        yield from settle(held)
-
-    return run
+def _open_windows(runs: DataFrame, docs: DataFrame, width: int, core: int) -> DataFrame:
+    """The windows of the open ``runs`` in shorter runs, around hearts of
+    ``core`` bytes."""
+    still = runs.where(F.col("state") == _OPEN).select("id", "start", "stop", F.col("core").alias("heart"))
+    cut = F.expr(f"substring(text, cast(start + 1 as int), cast(stop - start + {width - 1} as int))")
+    still = still.join(docs.select("id", "text"), "id").select("id", F.col("start").alias("at"), "heart", cut.alias("text"))
+    return _runs(still, width, core)
 
 
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
@@ -189,17 +157,18 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     pass orders them by one digit, the hash of a piece that the window's own content
     picks out, and handles neighbouring suffixes with the same piece as one
     run.  Runs with a digit of their own are dropped; equal runs are settled
-    together.  Only runs that are equal in part, at the edges of repeated passages,
-    are sorted suffix by suffix, digit by digit up to ``width`` bytes.
+    together.  Only runs that are equal in part, at the edges of repeated passages
+    or around a shorter piece that many texts share, go through the next pass.
+    It cuts them into shorter runs around longer pieces, which part again over
+    all tasks; in the last pass the piece is the whole window.  Each pass reads
+    sorted rows as a stream.
     """
-    runs = _runs(docs, width).repartition("core").sortWithinPartitions(*_RUNS[:4])
-    runs = materialize(runs.mapInArrow(_compare, _RUNS_SQL), "text-runs")
-    seen = runs.where(F.col("state") == _SEEN).select("id", "start", "stop")
-    still = runs.where(F.col("state") == _OPEN).select("core", "id", "start", "stop")
-    cut = F.expr(f"substring(text, cast(start + 1 as int), cast(stop - start + {width - 1} as int))")
-    still = still.join(docs, "id").select("core", "id", "start", "stop", cut.alias("bytes"))
-    still = still.repartition("core").sortWithinPartitions("core")
-    return seen.union(still.mapInArrow(_settle_open(width), _RUNS_SQL).select("id", "start", "stop"))
+    zero = F.lit(0).cast("bigint")
+    runs = _compared(_runs(docs.withColumns({"at": zero, "heart": zero}), width, CORE))
+    runs = materialize(runs, "text-runs")
+    finer = materialize(_compared(_open_windows(runs, docs, width, width - (width - CORE) // 4)), "finer-runs")
+    every = runs.union(finer).union(_compared(_open_windows(finer, docs, width, width)))
+    return every.where(F.col("state") == _SEEN).select("id", "start", "stop")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 100) -> DataFrame:

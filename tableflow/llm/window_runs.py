@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Length of the piece of text at the heart of a run.
+#: Usual length of the piece of text at the heart of a run.
 CORE = 24
 #: Positions that fit beside a hash in one integer; longer texts are cut in
 #: sections that share ``width - 1`` bytes.
@@ -50,16 +50,17 @@ def _least_within(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: n - width + 1], ahead[width - 1 : n])
 
 
-def window_runs(text: bytes, width: int) -> np.ndarray:
+def window_runs(text: bytes, width: int, core: int = CORE) -> np.ndarray:
     """Runs of windows of ``width`` bytes, as rows (``core``, ``whole``,
     ``start``, ``stop``): the run's windows start at ``start`` to ``stop - 1``.
 
-    In each window, the piece of ``CORE`` bytes with the least hash is its
+    In each window, the piece of ``core`` bytes with the least hash is its
     heart; neighbouring windows with the same heart are a run.  The choice
     depends on the window's own bytes only.  So equal windows have equal
     hearts at the same place, and can only lie in runs of equal ``core``, the
     heart's hash.  Runs with equal ``core`` and ``whole``, the hash of all
-    bytes that the windows cover, hold the same windows throughout.
+    bytes that the windows cover, hold the same windows throughout.  With a
+    ``core`` of ``width`` bytes each window is a run of its own.
     """
     parts = []
     data = np.frombuffer(text, np.uint8)
@@ -68,10 +69,10 @@ def window_runs(text: bytes, width: int) -> np.ndarray:
         if len(some) < width:
             break
         hashes = Hashes(some)
-        place = np.arange(len(some) - CORE + 1)
-        keys = hashes.of(place, place + CORE)
+        place = np.arange(len(some) - core + 1)
+        keys = hashes.of(place, place + core)
         low = np.uint64(_SECTION - 1)
-        heart = (_least_within((keys & ~low) | place.astype(np.uint64), width - CORE + 1) & low).astype(np.int64)
+        heart = (_least_within((keys & ~low) | place.astype(np.uint64), width - core + 1) & low).astype(np.int64)
         start = np.append(0, np.flatnonzero(np.diff(heart)) + 1)
         stop = np.append(start[1:], len(heart))
         whole = _mixed(hashes.of(start, stop + width - 1) + (heart[start] - start).astype(np.uint64))

@@ -10,7 +10,7 @@ from tableflow.llm.chunked_bpe import encode_documents
 from tableflow.llm.near_duplicates import near_duplicates
 from tableflow.llm.preferences import format_preferences
 from tableflow.llm.quality import judge_measures, text_measures
-from tableflow.llm.repeated_text import remove_repeats
+from tableflow.llm.repeated_text import _compared, _open_windows, _runs, remove_repeats
 from tableflow.llm.sharding import Permutation, assign_shards
 from tableflow.llm.template_leaks import find_leaks
 from tableflow.llm.token_files import EliasFano, read_token_files, write_token_files
@@ -90,6 +90,20 @@ def test_repeats_are_cut_to_the_byte(docs, width):
     assert {r.doc_id: bytes(r.kept_bytes) for r in remove_repeats(docs, width=width).collect()} == want
 
 
+def test_texts_that_share_a_short_line_do_not_meet_in_one_task(spark):
+    line = "All rights reserved by the makers of this page, 1999 to 2024"
+    draw = np.random.default_rng(4)
+    texts = ["".join(map(chr, draw.integers(97, 123, 150))) for _ in range(600)]
+    texts = [t[:75] + line + t[75:] for t in texts]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").selectExpr("id", "cast(text as binary) text", "0L at", "0L heart")
+    runs = _compared(_runs(rows, 100, 24)).cache()
+    assert runs.where("state = 2").groupBy("core").count().agg({"count": "max"}).first()[0] > 300
+    windows = _open_windows(runs, rows, 100, 100)
+    assert windows.count() == runs.where("state = 2").selectExpr("sum(stop - start)").first()[0]
+    assert windows.groupBy("core").count().agg({"count": "max"}).first()[0] == 1
+    assert remove_repeats(rows, "id").where("n_removed > 0").count() == 0
+
+
 def test_near_duplicates_link_through_each_other(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
     assert got[1] == (39, 0) and got[2] == (38, 0) and got[9] == (1, 8) and got[11] == (1, 10)
