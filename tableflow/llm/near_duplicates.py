@@ -16,16 +16,19 @@ from tableflow.llm.shingles import shingle_set
 from tableflow.llm.storage import materialize
 
 #: A band joins eight MinHash samples of the set. Texts of similarity
-#: 0.75 share none of the 96 bands once in 25,000 times; texts that only have a
-#: passage in common hardly ever share one.
+#: 0.75 share none of the 96 bands about once in 25,000 times; texts that only
+#: have a passage in common hardly ever share one.
 BANDS, PARTS = 96, 8
+#: Samples of a small set mostly are different shingles, so its bands agree less
+#: often. Sets of under ``SMALL`` shingles have more bands to make up for it.
+SMALL, SMALL_BANDS = 200, 140
 SAMPLES = BANDS * PARTS
 SKETCH_BITS = 4096
 #: Mean number of classes that ask, and of those that answer, in one comparison.
 BLOCK = 512
 _DRAW = np.random.default_rng(75)
-_XOR = _DRAW.integers(0, 2**32, (BANDS, 1), dtype=np.uint32)
-_FACTOR = _DRAW.integers(0, 2**31, (BANDS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_XOR = _DRAW.integers(0, 2**32, (SMALL_BANDS, 1), dtype=np.uint32)
+_FACTOR = _DRAW.integers(0, 2**31, (SMALL_BANDS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SEATS = np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,10 +41,11 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
     every band splits the set in another way, no change to a short text can
     spoil all bands at once.
     """
-    least = np.full((BANDS, PARTS), 2**32 - 1, np.uint32)
+    bands = SMALL_BANDS if len(shingles) < SMALL else BANDS
+    least = np.full((bands, PARTS), 2**32 - 1, np.uint32)
     folded = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
     for at in range(0, len(folded), 1024):
-        values = (folded[at : at + 1024] ^ _XOR) * _FACTOR
+        values = (folded[at : at + 1024] ^ _XOR[:bands]) * _FACTOR[:bands]
         for part in range(PARTS):
             mark = np.uint32(part * 2**32 // PARTS)
             np.minimum(least[:, part], (values - mark).min(axis=1), out=least[:, part])
@@ -77,7 +81,7 @@ def _features(docs: DataFrame) -> DataFrame:
                     found = shingle_set(text)
                     samples = min_hashes(found)
                     rows = samples.astype(np.uint64)
-                    keys = np.arange(BANDS, dtype=np.uint64)
+                    keys = np.arange(len(rows), dtype=np.uint64)
                     for i in range(PARTS):
                         keys = (keys ^ rows[:, i]) * np.uint64(0x9E3779B97F4A7C15)
                         keys ^= keys >> np.uint64(32)
@@ -86,9 +90,9 @@ def _features(docs: DataFrame) -> DataFrame:
                     total = found.sum(dtype=np.uint64), (mixed ^ (mixed >> np.uint64(31))).sum(dtype=np.uint64)
                     digests.append(np.array(total, np.uint64).tobytes())
                     bands.append(keys.view(np.int64))
-                    sketches.append(odd_sketch(samples.ravel()))
+                    sketches.append(odd_sketch(samples[:BANDS].ravel()))
                 flat = pa.array(np.concatenate(bands) if bands else [], pa.int64())
-                offsets = pa.array(np.arange(len(bands) + 1, dtype=np.int32) * BANDS)
+                offsets = pa.array(np.cumsum([0, *map(len, bands)]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tableflow.llm.chunked_bpe import encode_documents
-from tableflow.llm.near_duplicates import near_duplicates
+from tableflow.llm.near_duplicates import min_hashes, near_duplicates
 from tableflow.llm.preferences import format_preferences
 from tableflow.llm.quality import judge_measures, text_measures
 from tableflow.llm.repeated_text import _compared, _open_windows, _runs, remove_repeats
@@ -142,6 +142,14 @@ def test_near_duplicates_agree_with_a_comparison_of_all_pairs(spark):
     assert [got[i] for i in range(len(texts))] == component
 
 
+def test_short_texts_at_the_limit_share_a_band():
+    draw, missed = np.random.default_rng(8), 0
+    for _ in range(20_000):
+        shingles = draw.integers(0, 2**64, 16, dtype=np.uint64)  # 12 of 16 are in both sets
+        missed += not (min_hashes(shingles[:14]) == min_hashes(np.delete(shingles, [0, 1]))).all(axis=1).any()
+    assert missed <= 4
+
+
 def test_quality_votes_reject_shouting_and_keep_prose(spark):
     prose = [(i, " ".join(f"plain{i}x{k} words" for k in range(30))) for i in range(40)]
     bad = [(100 + i, "BUY!! " * 40) for i in range(4)]
