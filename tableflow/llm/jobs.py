@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tableflow import catalog
 from tableflow.llm.chunked_bpe import decimal_ids, encode_documents
 from tableflow.llm.near_duplicates import near_duplicates
+from tableflow.llm.prefix_tokens import count_prefixes
 from tableflow.llm.quality import judge_measures, text_measures
 from tableflow.llm.repeated_text import remove_repeats
 from tableflow.llm.sharding import assign_shards
@@ -90,6 +91,16 @@ def document_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_token_counts(spark: SparkSession, sf_dir: str, limit: int = 1024) -> DataFrame:
+    """The tokens of every document's text, and whether they are over
+    ``limit``."""
+    docs = catalog.table(spark, sf_dir, "documents").select("doc_id", "text")
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint")
+    counted = count_prefixes(docs, tokenizer_json("byte_bpe_50k.json"))
+    n_tokens = F.element_at("prefix_tokens", -1).cast("bigint")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that contain benchmark items, word for word or with other
     numbers, names and units."""
