@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from tableflow.llm.words import WordEncoder
+from tableflow.llm.words import shared_encoder
 
 #: Bytes over which the rolling hash looks, and the mean length of a chunk.
 ROLLING_BYTES = 16
@@ -47,7 +48,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, tokenizer_json: str, max_bytes: int = 32_000_000):
-        self.words = WordEncoder(tokenizer_json)
+        self.words = shared_encoder(tokenizer_json)
         self.max_bytes = max_bytes
         self._chunks: dict[bytes, bytes] = {}
         self._held = 0
@@ -82,6 +83,12 @@ class ChunkEncoder:
         return [b"".join([self._chunks[p] if inside else mended[p] for p, inside in parts]) for parts in cut]
 
 
+@functools.lru_cache(maxsize=1)
+def shared_chunk_encoder(tokenizer_json: str) -> ChunkEncoder:
+    """The encoder of this process, so that its tasks share their chunks."""
+    return ChunkEncoder(tokenizer_json)
+
+
 class Decoder:
     """Texts of token ids, special tokens included, as ``decode`` gives them."""
 
@@ -124,10 +131,10 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, text: str = "text", d
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(shared.value)
+        encoder = shared_chunk_encoder(shared.value)
         decoder = Decoder(encoder.words.tokenizer)
         for batch in batches:
-            for part in slices(batch, "_utf8"):
+            for part in slices(batch, "_utf8", 1_000_000):
                 ids = encoder.encode(part.column("_utf8").to_pylist())
                 columns = [part.column(f.name) for f in fields]
                 columns += [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableflow.llm.chunked_bpe import slices
-from tableflow.llm.words import WordEncoder
+from tableflow.llm.words import shared_encoder
 
 
 class EliasFano:
@@ -87,11 +87,11 @@ def write_token_files(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment = WordEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, segment = shared_encoder(shared.value), TaskContext.get().partitionId(), 0
         small = max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 2**16
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for some in slices(batch, "text", 2_000_000):
+            for some in slices(batch, "text", 500_000):
                 coded = [ids + end for ids in encoder.encode(some.column("text").to_pylist())]
                 bounds = np.cumsum([0, *(len(ids) // 4 for ids in coded)])
                 ids = np.frombuffer(b"".join(coded), "<u4").astype("<u2" if small else "<u4")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 
 import numpy as np
 import regex
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words made of these characters only are their own canonical composition,
 #: and Python and the tokenizers library agree on their lower case.
@@ -38,10 +39,7 @@ class WordEncoder:
         self._pieces: dict[str, bytes] = {}
         self._split = self._piece_pattern(json.loads(tokenizer_json))
         if self._split:
-            self._bare = Tokenizer.from_str(tokenizer_json)
-            self._bare.no_truncation()
-            self._bare.no_padding()
-            self._bare.normalizer = normalizers.Sequence([])
+            self._bare = Tokenizer(self.tokenizer.model)  # the same vocabulary in memory
             self._bare.pre_tokenizer = pre_tokenizers.Sequence(
                 [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
             )
@@ -114,3 +112,10 @@ class WordEncoder:
             self._learn(new)
         ids = self._words.__getitem__
         return [b"".join(map(ids, words)) for words in split]
+
+
+@functools.lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process: its tasks learn each word once, and a
+    reused Python worker holds one vocabulary only."""
+    return WordEncoder(tokenizer_json)
