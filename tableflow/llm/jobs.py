@@ -6,6 +6,7 @@ row per document or page.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from tableflow.llm.sharding import assign_shards
 from tableflow.llm.storage import materialize
 from tableflow.llm.template_leaks import find_leaks
 from tableflow.llm.token_files import read_token_files, write_token_files
+from tableflow.llm.vector_codes import compress_vectors
 from tableflow.workspace import run_folder
 
 
@@ -101,6 +103,22 @@ def document_token_counts(spark: SparkSession, sf_dir: str, limit: int = 1024) -
     return counted.select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
 
 
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with the squared distance to what they
+    stand for, its sum over the label, and a digest of the codebooks."""
+    vectors = catalog.table(spark, sf_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, books = compress_vectors(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    # A hash as a second key makes the join shuffle both sides anew, so that
+    # Spark can split a label that very many rows have.
+    again = F.hash("label").alias("h")
+    coded = materialize(coded.select("vec_id", "label", again, code.alias("code"), F.col("code_error").alias("error")), "vector-codes")
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error")).select(F.col("label").alias("l"), F.hash("label").alias("k"), "label_error")
+    joined = coded.join(totals, F.expr("label <=> l and h = k"))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that contain benchmark items, word for word or with other
     numbers, names and units."""
