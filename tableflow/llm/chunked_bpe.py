@@ -8,9 +8,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tableflow.llm.words import shared_encoder
 
@@ -110,7 +110,8 @@ class Decoder:
 def encode_documents(docs: DataFrame, tokenizer_json: str, text: str = "text", decode: bool = False) -> DataFrame:
     """``docs`` with the ids of each whole text in column ``token_ids`` and
     their number in ``n_tokens``; with ``decode``, also the text that the ids
-    stand for in ``decoded``.
+    stand for in ``decoded`` and the ids in decimal, with one space between
+    them, in ``decimal_ids``.
 
     ``token_ids`` holds little-endian unsigned 32-bit integers.  A null text
     counts as empty and has no ids.  Columns of these names are replaced; all
@@ -118,7 +119,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, text: str = "text", d
     in their partition: chunks are shared among the texts of one process,
     so no text is shuffled.
     """
-    added = ["token_ids", "n_tokens"] + ["decoded"] * decode
+    added = ["token_ids", "n_tokens"] + ["decoded", "decimal_ids"] * decode
     kept = docs.drop(*[c for c in added if c != text])
     source = next(f.name for f in docs.schema if f.name.lower() == text.lower())
     kept = kept.withColumn("_utf8", F.coalesce(F.col(f"`{source}`").cast("string"), F.lit("")).cast("binary"))
@@ -126,7 +127,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, text: str = "text", d
     schema = StructType(
         fields
         + [StructField("token_ids", BinaryType()), StructField("n_tokens", LongType())]
-        + [StructField("decoded", BinaryType())] * decode
+        + [StructField("decoded", BinaryType()), StructField("decimal_ids", StringType())] * decode
     )
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -139,8 +140,9 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, text: str = "text", d
                 columns = [part.column(f.name) for f in fields]
                 columns += [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())]
                 if decode:
-                    texts = [decoder.decode(np.frombuffer(i, "<u4").tolist()).encode() for i in ids]
-                    columns.append(pa.array(texts, pa.binary()))
+                    numbers = [np.frombuffer(i, "<u4").tolist() for i in ids]
+                    columns.append(pa.array([decoder.decode(n).encode() for n in numbers], pa.binary()))
+                    columns.append(pa.array([" ".join(map(str, n)) for n in numbers], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     out = kept.mapInArrow(run, schema)
@@ -156,13 +158,3 @@ def slices(batch: pa.RecordBatch, column: str, most: int = 4_000_000) -> Iterato
     for a, b in zip(edges, edges[1:]):
         if b > a:
             yield batch.slice(a, b - a)
-
-
-def decimal_ids(token_ids: Column) -> Column:
-    """The ids in decimal, with one space between them."""
-
-    @F.pandas_udf("string")
-    def decimal(ids):
-        return ids.map(lambda raw: " ".join(map(str, np.frombuffer(raw, "<u4").tolist())))
-
-    return decimal(token_ids)

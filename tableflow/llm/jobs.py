@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow import catalog
-from tableflow.llm.chunked_bpe import decimal_ids, encode_documents
+from tableflow.llm.chunked_bpe import encode_documents
 from tableflow.llm.near_duplicates import near_duplicates
 from tableflow.llm.prefix_tokens import count_prefixes
 from tableflow.llm.quality import judge_measures, text_measures
@@ -88,7 +88,7 @@ def document_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = catalog.table(spark, sf_dir, "documents").select("doc_id", "text")
     coded = encode_documents(docs, tokenizer_json(), decode=True).drop("text")
     return coded.select(
-        "doc_id", "n_tokens", F.sha2(decimal_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        "doc_id", "n_tokens", F.sha2("decimal_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
