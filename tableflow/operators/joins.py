@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableflow.functions import hashing
@@ -159,136 +159,111 @@ def cogroup(
     )
 
 
-def preserve_right(left: DataFrame, right: DataFrame, key: str, hot_share: float = 0.001) -> DataFrame:
+def _unmatched(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The rows of ``right`` whose key never occurs in ``left``, with nulls for
+    the other columns of ``left``.  The keys are reduced to one each in every
+    task before they are shuffled."""
+    lcols = [F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left.columns if c != key]
+    rcols = [c for c in right.columns if c != key]
+    keys = left.select(key).filter(F.col(key).isNotNull()).distinct()
+    return right.join(keys, key, "left_anti").select(key, *lcols, *rcols)
+
+
+def preserve_right(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Right outer join on ``key`` that stays splittable when a key is hot on
     the left.
 
-    Adaptive execution can split a skewed partition only on a side whose
-    unmatched rows need not be emitted, so a right outer join cannot split a
-    hot key of its left side.  This computes the same rows as a salted inner
-    join (``skew_join``, keys above ``hot_share`` of the left spread over
-    several tasks) plus the right rows whose key never occurs on the left,
-    found by an anti join against the left's distinct keys (a partial
-    aggregate, one row per key and task).  Columns: the key, the left's other
+    Spark can split a skewed partition only on a side whose unmatched rows need
+    not be emitted, so a right outer join cannot split a hot key of its left
+    side.  These are the same rows as a salted inner join plus the right rows
+    whose key never occurs on the left.  Columns: the key, the left's other
     columns, then the right's.  Null keys never match.
     """
-    lcols = [c for c in left.columns if c != key]
-    rcols = [c for c in right.columns if c != key]
-    matched = skew_join(left, right, key, "inner", hot_share)
-    keys = left.select(key).filter(F.col(key).isNotNull()).distinct()
-    unmatched = right.join(keys, key, "left_anti").select(
-        key, *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols], *rcols
-    )
-    return matched.unionByName(unmatched)
+    return skew_join(left, right, key, "inner").unionByName(_unmatched(left, right, key))
 
 
-def full_outer_with_small(
-    left: DataFrame, small: DataFrame, key: str, max_rows: int = 100_000
-) -> DataFrame:
-    """Full outer join on ``key`` where ``small`` is a bounded dimension.
-
-    A full outer join cannot be split by adaptive execution, so one hot key
-    of ``left`` would land in one task.  When ``small`` has at most
-    ``max_rows`` rows (checked by counting) it is broadcast: every left row
-    is matched without shuffling ``left``, and the small rows without a
-    match are added by an anti join against the left's distinct keys.  A
-    larger ``small`` falls back to Spark's full outer join.  Columns: the key
-    (either side's value), the left's other columns, then the small side's.
-    """
-    lcols = [c for c in left.columns if c != key]
-    scols = [c for c in small.columns if c != key]
-    if small.limit(max_rows + 1).count() > max_rows:
-        return left.join(small, key, "full").select(key, *lcols, *scols)
-    matched = left.join(F.broadcast(small), key, "left").select(key, *lcols, *scols)
-    keys = left.select(key).filter(F.col(key).isNotNull()).distinct()
-    unmatched = small.join(keys, key, "left_anti").select(
-        key, *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols], *scols
-    )
-    return matched.unionByName(unmatched)
+def full_outer(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Full outer join on ``key`` that stays splittable when a key is hot on
+    the left: a salted left join plus the right rows without a match.
 
-
-def hot_keys(df: DataFrame, key: str, share: float, rows_per_salt: int | None = None) -> DataFrame:
-    """Non-null values of ``key`` holding at least ``share`` of ``df``'s rows.
-
-    At most ``1 / share`` values can qualify, which bounds the result and
-    makes it safe to broadcast.  The counts are a partial aggregation over
-    the key column only.  With ``rows_per_salt`` a column ``__salts`` gives
-    each hot key ``ceil(count / rows_per_salt)`` salt values.
+    Columns: the key (either side's value), the left's other columns, then the
+    right's.
     """
-    if not 0.0 < share <= 1.0:
-        raise ValueError("share must lie in (0, 1]")
-    counts = df.groupBy(key).count()
-    total = counts.agg(F.sum("count")).scalar()
-    hot = counts.filter(F.col(key).isNotNull() & (F.col("count") >= F.lit(share) * total))
-    if rows_per_salt is None:
-        return hot.select(key)
-    salts = F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(rows_per_salt))).cast("int")
-    return hot.select(key, salts.alias("__salts"))
-
-
-SALT_MIN_BYTES = 4 << 30
-"""Estimated size of the large side below which ``skew_join`` joins plainly:
-a hot key of an input this small still fits one task, and counting hot keys
-would cost more than it saves."""
+    return skew_join(left, right, key, "left").unionByName(_unmatched(left, right, key))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes and projections)."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+ROWS_PER_SALT = 2_000_000
+"""Rows of one key that a join leaves together in one task."""
 
+MAX_HOT_KEYS = 1_000_000
+"""Bound of the broadcast list of hot keys, some 30 MB.  It only counts for
+tables of over ``MAX_HOT_KEYS * ROWS_PER_SALT`` rows, whose tasks are larger."""
 
 NULL_KEY_SALTS = 1024
 """Spread of left-join rows with a null key (they never match, so any
 spread is correct)."""
 
 
+def hot_keys(df: DataFrame, key: str, rows_per_salt: int | None = None) -> DataFrame:
+    """Non-null values of ``key`` with more than ``rows_per_salt`` rows, and in
+    ``__salts`` over how many tasks their rows should be spread.
+
+    The counts are a partial aggregation over the key column only.
+    """
+    counts = df.groupBy(key).count()
+    total = counts.agg(F.sum("count")).scalar()
+    most = F.greatest(F.lit(rows_per_salt or ROWS_PER_SALT), F.ceil(total / F.lit(MAX_HOT_KEYS)))
+    hot = counts.filter(F.col(key).isNotNull() & (F.col("count") > most))
+    return hot.select(key, F.ceil(F.col("count") / most).cast("int").alias("__salts"))
+
+
 def skew_join(
     fact: DataFrame,
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    hot_share: float = 0.001,
-    rows_per_salt: int = 2_000_000,
+    rows_per_salt: int | None = None,
     hot_source: DataFrame | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Equi-join a large table to a dimension on ``key`` (inner or left),
     safe against hot keys on the large side.
 
-    Keys holding at least ``hot_share`` of the rows are salted: each fact row
-    of a hot key gets a salt from a hash of its values (deterministic, so a
-    retried task reproduces it) in ``[0, n)``, where ``n`` gives each salt
-    about ``rows_per_salt`` rows, and that key's dimension rows are repeated
-    once per salt.  The join then runs on (key, salt) in one pass over the
-    fact, and a hot key is spread over ``n`` tasks while only its own few
-    dimension rows are copied.  Rows of a left join with a null key cannot
-    match and are spread the same way instead of piling into one task.
-
-    The hot keys are found by counting ``hot_source[key]`` (default
-    ``fact``); pass the raw table when ``fact`` is expensive to recompute.
-    Which keys count as hot never changes the result, only the work split.
-    When Catalyst estimates ``fact`` below ``SALT_MIN_BYTES`` the join is a
-    plain one.  Output columns: the key, the other fact columns, the other
-    dimension columns.
+    A key with more than ``rows_per_salt`` rows (default ``ROWS_PER_SALT``) is
+    salted: each of its fact rows gets a salt from a hash of its values
+    (deterministic, so a retried task reproduces it) in ``[0, n)``, where ``n``
+    gives each salt about ``rows_per_salt`` rows, and that key's dimension rows
+    are repeated once per salt.  The join then runs on (key, salt) in one pass
+    over the fact, and a hot key is spread over ``n`` tasks while only its own
+    few dimension rows are copied.  Rows of a left join with a null key cannot
+    match and are spread the same way instead of piling into one task.  The
+    plan is the same whatever the size of the tables.
+
+    ``condition`` restricts the matches further, for example to the version
+    that was valid at the time; it may name the other columns of both sides.
+    The hot keys are found by counting ``hot_source[key]`` (default ``fact``);
+    pass the raw table when ``fact`` is expensive to recompute.  Which keys
+    count as hot never changes the result, only the work split.  Output
+    columns: the key, the other fact columns, the other dimension columns.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
     fcols = [c for c in fact.columns if c != key]
     dcols = [c for c in dim.columns if c != key]
-    if estimated_bytes(fact) < SALT_MIN_BYTES:
-        return fact.join(dim, key, how).select(key, *fcols, *dcols)
     source = fact if hot_source is None else hot_source
-    hot = F.broadcast(hot_keys(source.select(key), key, hot_share, rows_per_salt))
-    salt, n = "__salt", F.col("__salts")
+    hot = F.broadcast(hot_keys(source.select(key), key, rows_per_salt))
+    n = F.col("__salts")
     row_hash = hashing.row_hash(fact)
-    f = fact.join(hot, key, "left").withColumn(
-        salt,
+    salt = (
         F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(NULL_KEY_SALTS)))
         .when(n.isNull(), F.lit(0))
         .otherwise(F.pmod(row_hash, n))
-        .cast("int"),
+        .cast("int")
     )
-    d = dim.filter(F.col(key).isNotNull()).join(hot, key, "left").withColumn(
-        salt, F.explode(F.when(n.isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), n - 1)))
+    f = fact.join(hot, key, "left").select(key, *fcols, salt.alias("__salt"))
+    salts = F.when(n.isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), n - 1))
+    d = dim.filter(F.col(key).isNotNull()).join(hot, key, "left").select(
+        F.col(key).alias("__key"), *dcols, F.explode(salts).alias("__dim_salt")
     )
-    joined = f.drop("__salts").join(d.drop("__salts"), [key, salt], how)
-    return joined.select(key, *fcols, *dcols)
+    on = (F.col(key) == F.col("__key")) & (F.col("__salt") == F.col("__dim_salt"))
+    return f.join(d, on if condition is None else on & condition, how).select(key, *fcols, *dcols)

@@ -90,3 +90,37 @@ def running_sum(
     within, pre = F.col("__within"), F.col("__prefix")
     run = F.when(pre.isNull(), within).when(within.isNull(), pre).otherwise(pre + within)
     return j.select(*[d[c] for c in df.columns], run.alias(name))
+
+
+def adjacent_row(
+    df: DataFrame,
+    partition: str,
+    time: str,
+    tiebreak: Sequence[str],
+    values: Sequence[str],
+    name: str,
+    before: bool = False,
+    bucket: str = "day",
+) -> DataFrame:
+    """Attach to every row the ``values`` of the next row of its ``partition``
+    in (``time``, ``tiebreak``) order, or of the one before it, as a struct
+    called ``name``; null where there is none.
+
+    A window over a hot partition would sort all its rows in one task.  So the
+    time axis is cut into ``bucket`` slices (``date_trunc`` units), and the
+    window covers one slice only.  The row that each slice shares with its
+    neighbour, its first or last one, is found by a partial aggregate and
+    copied across the border; the copies are dropped at the end.  Null
+    partition keys form one group; ``time`` should not be null.
+    """
+    order = [time, *tiebreak]
+    needed = list(dict.fromkeys([*order, *values]))
+    sliced = df.withColumns({"__slice": F.date_trunc(bucket, F.col(time)), "__copy": F.lit(False)})
+    pick = F.max_by if before else F.min_by
+    edge = sliced.groupBy(partition, "__slice").agg(pick(F.struct(*needed), F.struct(*order)).alias("__edge"))
+    across = (F.lead if before else F.lag)("__slice").over(Window.partitionBy(partition).orderBy("__slice"))
+    copies = edge.select(partition, across.alias("__slice"), "__edge.*", F.lit(True).alias("__copy"))
+    rows = sliced.unionByName(copies.filter(F.col("__slice").isNotNull()), allowMissingColumns=True)
+    inside = Window.partitionBy(partition, "__slice").orderBy(*order)
+    found = (F.lag if before else F.lead)(F.struct(*values)).over(inside)
+    return rows.withColumn(name, found).filter(~F.col("__copy")).select(*df.columns, name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tableflow import catalog, workspace
 from tableflow.operators import aggregates, joins, layout, rows, windows
-from tableflow.plans.sales import HOT_SHARE, enrich_sales
+from tableflow.plans.sales import enrich_sales
 from tableflow.sinks.delivery import JsonFolderWriter, RowWriter, deliver_rows
 from tableflow.sinks.files import write_text_pairs
 
@@ -74,7 +74,7 @@ def sales_with_optional_buyer(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every sale with its buyer's name and city when the buyer is known."""
     t = _t(spark, warehouse).select("customer_id", "transaction_id")
     b = catalog.table(spark, warehouse, "buyers").select("customer_id", "name", "city")
-    joined = joins.skew_join(t, b, "customer_id", "left", HOT_SHARE)
+    joined = joins.skew_join(t, b, "customer_id", "left")
     return joined.select("transaction_id", "customer_id", "name", "city")
 
 

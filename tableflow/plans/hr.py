@@ -268,13 +268,12 @@ def drop_personal(staff: DataFrame, names: Sequence[str] = PERSONAL_COLUMNS) ->
 def staff_department_full_outer(staff: DataFrame, departments: DataFrame) -> DataFrame:
     """Staff matched to departments on dept_id, unmatched rows of both kept.
 
-    The department list is a bounded dimension: it is broadcast after a size
-    check, so the staff table is not shuffled and a department holding a
-    large share of the staff costs nothing extra.
+    A department holding a large share of the staff is spread over several
+    tasks.
     """
     s = staff.select("emp_id", "first_name", "dept_id")
     d = departments.select("dept_id", "dept_name")
-    return joins.full_outer_with_small(s, d, "dept_id").select("dept_id", "emp_id", "first_name", "dept_name")
+    return joins.full_outer(s, d, "dept_id").select("dept_id", "emp_id", "first_name", "dept_name")
 
 
 def duplicate_emails(staff: DataFrame) -> DataFrame:

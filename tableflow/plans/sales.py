@@ -6,7 +6,7 @@ may be listed more than once) and the customer master ``buyers``.
 
 Scale notes.  The feed is joined to two tables that also grow, so neither is
 broadcast whole.  Feed-to-dimension joins go through ``skew_join``: the few
-product or customer ids holding at least ``HOT_SHARE`` of the feed (the best
+product or customer ids with more rows than one task should take (the best
 seller, the reseller) are salted, so their rows spread over many join tasks
 while only their own dimension rows are repeated.  Hot ids are counted on
 the raw feed's key column.  Aggregates pre-aggregate in map tasks before any
@@ -31,10 +31,6 @@ from tableflow.sinks.keyed_store import DELETED, KeyedStore
 
 SALE_KEY = "transaction_id"
 
-HOT_SHARE = 0.001
-"""Share of the feed above which a product or customer id is salted in
-joins (so at most 1,000 ids are)."""
-
 STORE_COLUMNS = [
     "transaction_id",
     "product_id",
@@ -69,8 +65,8 @@ def enrich_sales(transactions: DataFrame, products: DataFrame, buyers: DataFrame
     s = transactions.select("transaction_id", "product_id", "customer_id", "units")
     p = products.select("product_id", F.col("name").alias("productname"), "price")
     b = buyers.select("customer_id", F.col("name").alias("customername"))
-    j = skew_join(s, p, "product_id", "inner", HOT_SHARE)
-    j = skew_join(j, b, "customer_id", "inner", HOT_SHARE, hot_source=s)
+    j = skew_join(s, p, "product_id", "inner")
+    j = skew_join(j, b, "customer_id", "inner", hot_source=s)
     return j.select(
         "transaction_id",
         "product_id",
@@ -97,8 +93,8 @@ def enrich_sales_text(transactions: DataFrame, products: DataFrame, buyers: Data
     s = transactions.select("transaction_id", "product_id", "customer_id", "units")
     p = products.select("product_id", F.col("name").alias("product_name"), "price")
     b = buyers.select("customer_id", F.col("name").alias("customer_name"))
-    j = skew_join(s, p, "product_id", "inner", HOT_SHARE)
-    j = skew_join(j, b, "customer_id", "inner", HOT_SHARE, hot_source=s)
+    j = skew_join(s, p, "product_id", "inner")
+    j = skew_join(j, b, "customer_id", "inner", hot_source=s)
     return j.select(
         "transaction_id",
         "product_id",
@@ -170,8 +166,8 @@ def store_rows(
     )
     buy = buyers.select("customer_id", F.col("name").alias("customer_name"), F.lit(True).alias("__b"))
     if salted:
-        j = skew_join(sales, prod, "product_id", "left", HOT_SHARE, hot_source=src)
-        j = skew_join(j, buy, "customer_id", "left", HOT_SHARE, hot_source=src)
+        j = skew_join(sales, prod, "product_id", "left", hot_source=src)
+        j = skew_join(j, buy, "customer_id", "left", hot_source=src)
     else:
         j = sales.join(prod, "product_id", "left").join(buy, "customer_id", "left")
     return j.select(
@@ -289,8 +285,8 @@ def unmatched_sales(transactions: DataFrame, products: DataFrame, buyers: DataFr
     pid = products.select("product_id").distinct().select("product_id", F.lit(True).alias("__p"))
     cid = buyers.select("customer_id", F.lit(True).alias("__b"))
     s = transactions.select("transaction_id", "product_id", "customer_id", "loaded_at")
-    j = skew_join(s, pid, "product_id", "left", HOT_SHARE)
-    j = skew_join(j, cid, "customer_id", "left", HOT_SHARE, hot_source=s)
+    j = skew_join(s, pid, "product_id", "left")
+    j = skew_join(j, cid, "customer_id", "left", hot_source=s)
     reason = (
         F.when(F.col("product_id").isNull(), "null_product")
         .when(F.col("__p").isNull(), "unknown_product")
@@ -321,8 +317,8 @@ def revenue_by_city_category(transactions: DataFrame, products: DataFrame, buyer
     s = transactions.select("product_id", "customer_id", "units")
     p = products.select("product_id", "category", "price")
     b = buyers.select("customer_id", "city")
-    j = skew_join(s, p, "product_id", "inner", HOT_SHARE)
-    j = skew_join(j, b, "customer_id", "inner", HOT_SHARE, hot_source=s)
+    j = skew_join(s, p, "product_id", "inner")
+    j = skew_join(j, b, "customer_id", "inner", hot_source=s)
     return j.groupBy("city", "category").agg(
         F.count(F.lit(1)).alias("sales"),
         F.sum("units").cast("bigint").alias("units"),
@@ -356,7 +352,7 @@ def customer_sales_summary(current: DataFrame, products_now: DataFrame, hot_sour
     ``hot_source`` (default ``current``) is where hot product ids are counted.
     """
     p = products_now.select("product_id", "price")
-    j = skew_join(current.filter(F.col("customer_id").isNotNull()), p, "product_id", "left", HOT_SHARE, hot_source=hot_source)
+    j = skew_join(current.filter(F.col("customer_id").isNotNull()), p, "product_id", "left", hot_source=hot_source)
     return j.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("sales"),
         F.sum("units").cast("bigint").alias("units"),

@@ -15,7 +15,7 @@ def salted_joins(monkeypatch):
     """Exercise the salted join plans even on these small inputs."""
     from tableflow.operators import joins as joins_module
 
-    monkeypatch.setattr(joins_module, "SALT_MIN_BYTES", 0)
+    monkeypatch.setattr(joins_module, "ROWS_PER_SALT", 2)
 
 def test_multiply_as_numbers_never_fails(spark):
     df = spark.createDataFrame([("3", "10.99"), ("x", "1.0"), (None, "2"), ("2", "1e2")], "u string, p string")
@@ -100,4 +100,4 @@ def test_row_hash_skips_maps_and_is_stable(spark):
     assert a == b and a[0] != a[1]
     assert rows.sample_rows(df, 0.5, seed=1, repeatable=True).count() <= 2
     dim = spark.createDataFrame([(1, "x")], "k int, name string")
-    assert joins.skew_join(df, dim, "k", "inner", hot_share=0.5).count() == 2
+    assert joins.skew_join(df, dim, "k", "inner", rows_per_salt=1).count() == 2

@@ -14,7 +14,7 @@ def salted_joins(monkeypatch):
     """Exercise the salted join plans even on these small inputs."""
     from tableflow.operators import joins as joins_module
 
-    monkeypatch.setattr(joins_module, "SALT_MIN_BYTES", 0)
+    monkeypatch.setattr(joins_module, "ROWS_PER_SALT", 2)
 
 def bag(df):
     return Counter(tuple(r) for r in df.collect())
@@ -198,8 +198,7 @@ def test_skew_safe_outer_joins_match_spark(spark):
     want_right = bag(left.join(right, "k", "right").select("k", "v", "w"))
     assert bag(joins.preserve_right(left, right, "k")) == want_right
     want_full = bag(left.join(right, "k", "full").select("k", "v", "w"))
-    assert bag(joins.full_outer_with_small(left, right, "k")) == want_full
-    assert bag(joins.full_outer_with_small(left, right, "k", max_rows=1)) == want_full
+    assert bag(joins.full_outer(left, right, "k")) == want_full
 
 
 def test_self_join_pairs(spark):
@@ -215,10 +214,10 @@ def test_skew_join_matches_plain_join(spark):
     dim = spark.createDataFrame([(1, "a"), (1, "a2"), (2, "b"), (3, "c"), (None, "n")], "k int, name string")
     for how in ("inner", "left"):
         want = bag(fact.join(dim, "k", how).select("k", "t", "name"))
-        assert bag(joins.skew_join(fact, dim, "k", how, hot_share=0.1)) == want
-        assert bag(joins.skew_join(fact, dim, "k", how, hot_share=0.1, rows_per_salt=7)) == want
-        assert bag(joins.skew_join(fact, dim, "k", how, hot_share=0.1, hot_source=dim)) == want
-    assert bag(joins.hot_keys(fact, "k", 0.5)) == Counter({(1,): 1})
+        assert bag(joins.skew_join(fact, dim, "k", how)) == want
+        assert bag(joins.skew_join(fact, dim, "k", how, rows_per_salt=7)) == want
+        assert bag(joins.skew_join(fact, dim, "k", how, rows_per_salt=1, hot_source=dim)) == want
+    assert bag(joins.hot_keys(fact, "k", 30)) == Counter({(1, 7): 1})
 
 
 def test_aggregate_with_functions_matches_builtin(spark):

@@ -56,12 +56,9 @@ def test_no_cartesian_products_or_python_in_jobs(spark, sf001):
             assert "EvalPython" not in p and "MapInPandas" not in p and "FlatMapGroupsInPandas" not in p, job.__name__
 
 
-def test_salted_plan_shape(spark, sf001, monkeypatch):
-    """On a large input the enrichment salts: the hot-key list is broadcast
-    and each join runs on (key, salt)."""
-    from tableflow.operators import joins
-
-    monkeypatch.setattr(joins, "SALT_MIN_BYTES", 0)
+def test_salted_plan_shape(spark, sf001):
+    """The hot-key list is broadcast and each join runs on (key, salt),
+    whatever the size of the feed."""
     t, pr, b = (catalog.table(spark, sf001, n) for n in ("transactions", "product_master", "buyers"))
     p = plan(sales.enrich_sales(t, pr, b))
     assert "__salt" in p and "BroadcastExchange" in p and "Generate explode" in p

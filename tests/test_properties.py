@@ -18,7 +18,7 @@ def salted_joins(monkeypatch):
     """Exercise the salted join plans even on these small inputs."""
     from tableflow.operators import joins as joins_module
 
-    monkeypatch.setattr(joins_module, "SALT_MIN_BYTES", 0)
+    monkeypatch.setattr(joins_module, "ROWS_PER_SALT", 2)
 
 def frame(spark, xs, name="v"):
     return spark.createDataFrame([(x,) for x in xs], f"{name} int")
@@ -43,16 +43,16 @@ def test_set_operations_match_counter_model(spark, left, right):
 @given(
     fact=st.lists(st.one_of(st.none(), st.integers(0, 3)), max_size=40),
     dim=st.lists(st.one_of(st.none(), st.integers(0, 5)), max_size=8),
-    share=st.sampled_from([0.05, 0.3, 1.0]),
+    most=st.sampled_from([1, 3, 100]),
 )
-def test_skew_join_matches_model(spark, fact, dim, share):
+def test_skew_join_matches_model(spark, fact, dim, most):
     f = spark.createDataFrame([(k, i) for i, k in enumerate(fact)], "k int, i int")
     d = spark.createDataFrame([(k, j) for j, k in enumerate(dim)], "k int, j int")
     inner = Counter((k, i, j) for i, k in enumerate(fact) for j, m in enumerate(dim) if k is not None and k == m)
     unmatched = Counter(
         (k, i, None) for i, k in enumerate(fact) if k is None or not any(k == m for m in dim)
     )
-    got_inner = Counter(tuple(r) for r in joins.skew_join(f, d, "k", "inner", share, rows_per_salt=3).collect())
-    got_left = Counter(tuple(r) for r in joins.skew_join(f, d, "k", "left", share, rows_per_salt=3).collect())
+    got_inner = Counter(tuple(r) for r in joins.skew_join(f, d, "k", "inner", rows_per_salt=most).collect())
+    got_left = Counter(tuple(r) for r in joins.skew_join(f, d, "k", "left", rows_per_salt=most).collect())
     assert got_inner == inner
     assert got_left == inner + unmatched

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from tableflow.plans import feed_ops, feeds, hr, products, sales
+from tableflow.plans import feed_ops, feeds, hr, mart, products, sales
 
 TABLES = ["departments", "staff", "employee_json_lines", "product_master", "buyers", "transactions"]
 
@@ -69,6 +69,9 @@ CASES = [
     (feeds.feed_staff_common, hr.FEED_STAFF_COMMON_SQL),
     (feeds.staff_not_in_feed_distinct, hr.STAFF_NOT_IN_FEED_SQL),
     (feeds.feed_not_in_staff_all, hr.FEED_NOT_IN_STAFF_SQL),
+    (mart.sales_mart_load, mart.SALES_MART_SQL),
+    (mart.product_next_purchase, mart.NEXT_PURCHASES_SQL),
+    (mart.buyer_retention_cohorts, mart.RETENTION_COHORTS_SQL),
 ]
 
 
@@ -221,6 +224,7 @@ SALTED = [
     (feed_ops.buyers_with_optional_sales, feed_ops.BUYERS_WITH_OPTIONAL_SALES_SQL),
     (products.product_sale_pairs, products.PRODUCT_SALE_PAIRS_SQL),
     (hr.duplicate_email_staff, hr.DUPLICATE_EMAIL_STAFF_SQL),
+    (mart.sales_mart_load, mart.SALES_MART_SQL),
 ]
 
 
@@ -229,7 +233,7 @@ def test_salted_plans_match_reference_sql(spark, sf001, duck, job, sql, monkeypa
     """The same jobs with the salted join plans they use on large inputs."""
     from tableflow.operators import joins
 
-    monkeypatch.setattr(joins, "SALT_MIN_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     got = Counter(tuple(norm(x) for x in r) for r in job(spark, sf001).collect())
     want = Counter(tuple(norm(x) for x in r) for r in duck.execute(sql).fetchall())
     assert got == want
