@@ -12,7 +12,7 @@ from tableflow.sources.files import EMPLOYEE_SCHEMA
 from pyspark.sql.types import _parse_datatype_string
 
 from tableflow.sinks.fan_out import fan_out
-from tableflow.sources.lines import classify_json_lines, parse_json_lines, split_json_lines
+from tableflow.sources.lines import parse_json_lines, split_json_lines
 
 
 def parsed_feed(lines: DataFrame) -> DataFrame:
@@ -20,14 +20,6 @@ def parsed_feed(lines: DataFrame) -> DataFrame:
     return parse_json_lines(lines, EMPLOYEE_SCHEMA)
 
 
-def split_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted employee records, quarantined lines with their reason)."""
-    classified = classify_json_lines(lines, EMPLOYEE_SCHEMA)
-    quarantine = classified.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
-    accepted = parsed_feed(classified.filter(F.col("reason").isNull()))
-    return accepted, quarantine
-
-
 def employee_feed_quarantine(spark: SparkSession, warehouse: str, out: str | None = None) -> DataFrame:
     """Write the accepted employee records and the quarantine of malformed
     or mistyped lines; returns the quarantine.

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tableflow.sources.lines import parse_json_lines
+
 CSV_RFC4180 = {
     "header": "true",
     "quote": '"',
@@ -79,15 +81,14 @@ def read_json_lines(
 ) -> DataFrame:
     """Read JSON Lines files.
 
-    With ``schema`` no inference pass runs; without it the schema is inferred
-    from every line (columns sorted by name, integers as ``bigint``).
+    With ``schema`` the lines are parsed as strictly as ``parse_json_lines``
+    does, and no inference pass runs; without it the schema is inferred from
+    every line (columns sorted by name, integers as ``bigint``).
     """
     reader = spark.read.option("recursiveFileLookup", "true").options(**dict(options or {}))
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("samplingRatio", "1.0")
-    return reader.json(path)
+    if schema is None:
+        return reader.option("samplingRatio", "1.0").json(path)
+    return parse_json_lines(reader.text(path), schema, "value")
 
 
 def read_parquet(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.sources.files import EMPLOYEE_SCHEMA
+from tableflow.sources.lines import parse_json_lines
 
 
 def stream_employee_import(
@@ -23,13 +24,10 @@ def stream_employee_import(
     checkpoint and the file sink commits each micro-batch once, so a restart
     neither re-reads committed files nor appends their rows twice.
     """
-    rows = (
-        spark.readStream.schema(EMPLOYEE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .json(landing)
-        .filter(F.col("age") > F.lit(min_age))
+    lines = (
+        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("recursiveFileLookup", "true").text(landing)
     )
+    rows = parse_json_lines(lines, EMPLOYEE_SCHEMA, "value").filter(F.col("age") > F.lit(min_age))
     return (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

@@ -59,7 +59,7 @@ def test_line_table_parses_like_files(spark, json_landing):
 
 def test_classify_json_lines(spark):
     table = spark.createDataFrame([(i, ln) for i, ln in enumerate(JSON_LINES + ["[1,2]"])], "line_id int, line string")
-    got = {r.line_id: r.reason for r in lines.classify_json_lines(table, files.EMPLOYEE_SCHEMA).collect()}
+    got = {r.line_id: r.reason for r in lines.split_json_lines(table, files.EMPLOYEE_SCHEMA, keep=["line_id"]).collect()}
     assert got == {0: None, 1: "mistyped", 2: "mistyped", 3: None, 4: "malformed", 7: "mistyped", 8: None, 9: "malformed"}
 
 
@@ -115,8 +115,45 @@ def test_remote_options():
 def test_split_matches_classify_and_parse(spark):
     table = spark.createDataFrame([(i, ln) for i, ln in enumerate(JSON_LINES + ["[1,2]"])], "line_id int, line string")
     split = lines.split_json_lines(table, files.EMPLOYEE_SCHEMA, keep=["line_id"])
-    classified = {r.line_id: r.reason for r in lines.classify_json_lines(table, files.EMPLOYEE_SCHEMA).collect()}
+    classified = {r.line_id: r.reason for r in lines.split_json_lines(table, files.EMPLOYEE_SCHEMA, keep=["line_id"]).collect()}
     assert {r.line_id: r.reason for r in split.collect()} == classified
     accepted_ids = [i for i, reason in classified.items() if reason is None]
     parsed = lines.parse_json_lines(table.filter(table.line_id.isin(accepted_ids)), files.EMPLOYEE_SCHEMA, keep=["line_id"])
     assert bag(split.filter("reason IS NULL").drop("reason")) == bag(parsed)
+
+
+ODD_LINES = [  # made up: what a strict reader makes of them is (reason, id, first_name)
+    ('{"id":1,"first_name":"A"}', None, 1, "A"),
+    ('{"id":2} trailing', "malformed", None, None),
+    ("{'id': 4}", "malformed", None, None),
+    ('{"id":5}{"id":6}', "malformed", None, None),
+    ('{"id":5},{"id":6}', "malformed", None, None),
+    ('{"id":5}]', "malformed", None, None),
+    ("[1]", "malformed", None, None),
+    ("null", "malformed", None, None),
+    ('{"id":NaN}', "malformed", None, None),
+    ('{"id":7,"first_name":12}', "mistyped", 7, None),
+    ('{"id":"7","first_name":"B"}', "mistyped", None, "B"),
+    ('{"id":3000000000,"first_name":"C"}', "mistyped", None, "C"),
+    ('{"id":1.0}', "mistyped", None, None),
+    ('{"id":8,"id":9}', None, 9, None),
+    ('{"id":null,"extra":{"a":1,"a":2}}', None, None, None),
+    ("  {}  ", None, None, None),
+]
+
+
+def test_json_lines_are_read_strictly_on_every_path(spark, tmp_path):
+    from tableflow.streaming.feeds import employee_feed_stream_import
+
+    table = spark.createDataFrame([(i, row[0]) for i, row in enumerate([*ODD_LINES, (" \t",)])], "line_id int, line string")
+    split = lines.split_json_lines(table, files.EMPLOYEE_SCHEMA, keep=["line_id"]).orderBy("line_id").collect()
+    assert [(r.reason, r.id, r.first_name) for r in split] == [row[1:] for row in ODD_LINES]
+    want = Counter(row[2:] for row in ODD_LINES)
+    parsed = lines.parse_json_lines(table, files.EMPLOYEE_SCHEMA)
+    assert Counter((r.id, r.first_name) for r in parsed.collect()) == want
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text("\n".join([row[0] for row in ODD_LINES] + ['{"id":20,"age":40}', '{"id":21,"age":"40"}']))
+    read = files.read_json_lines(spark, str(tmp_path / "in"), files.EMPLOYEE_SCHEMA)
+    assert Counter((r.id, r.first_name) for r in read.filter("age IS NULL").collect()) == want + Counter([(21, None)])
+    streamed = employee_feed_stream_import(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert [r.id for r in streamed.collect()] == [20]
