@@ -1,11 +1,13 @@
 """Command-line runner for the warehouse jobs.
 
     spark-submit -m tableflow JOB --warehouse PATH --out PATH [--format parquet]
+    spark-submit -m tableflow staff_segment_export --url jdbc:... --out PATH --segment "over_30=age>30"
     python -m tableflow --list
 
-Runs one job that reads a warehouse folder (one Parquet directory per table)
-and writes its result to ``--out``.  Jobs that need database URLs or landing
-folders are run from Python with their own arguments.
+Most jobs read a warehouse folder (one Parquet directory per table) and write
+their result to ``--out``.  ``staff_segment_export`` reads a database table and
+writes one CSV folder per ``--segment NAME=CONDITION``, the condition being SQL.
+Other jobs over databases or landing folders are run from Python.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableflow.plans import feed_ops, feeds, hr, products, sales
+from tableflow.plans import feed_ops, feeds, hr, mart, products, sales, staff_sync
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sales_enrichment": sales.sales_enrichment_typed,
@@ -36,6 +38,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "dedup_sales": sales.transactions_dedup_exact,
     "sale_corrections": sales.sale_corrections_job,
     "late_arrivals": sales.late_arrivals_job,
+    "sales_mart": mart.sales_mart_load,
+    "next_purchases": mart.product_next_purchase,
+    "retention_cohorts": mart.buyer_retention_cohorts,
+    "employee_feed_history": staff_sync.employee_feed_history,
     "customer_running_units": feed_ops.customer_running_units,
     "channel_units_pivot": products.product_channel_units_pivot,
     "product_sales_cogroup": products.product_sales_cogroup,
@@ -46,18 +52,40 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+SEGMENT_EXPORT = "staff_segment_export"
+
+
+def _segment(text: str) -> tuple[str, str]:
+    name, equals, condition = text.partition("=")
+    if not equals or not condition.strip():
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=CONDITION")
+    return name.strip(), condition
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line, run one job and write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="tableflow", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", nargs="?", choices=sorted(JOBS))
+    parser.add_argument("job", nargs="?", choices=sorted([*JOBS, SEGMENT_EXPORT]))
     parser.add_argument("--warehouse", help="folder with one Parquet directory per table")
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
+    parser.add_argument("--url", help="JDBC address of the staff database")
+    parser.add_argument("--table", default="staff", help="database table to export from")
+    parser.add_argument("--driver", help="class of the JDBC driver")
+    parser.add_argument("--segment", type=_segment, action="append", metavar="NAME=CONDITION", help="may be given several times")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, SEGMENT_EXPORT])))
+        return 0
+    if args.job == SEGMENT_EXPORT:
+        if not args.url or not args.out:
+            parser.error("--url and --out are required")
+        spark = SparkSession.builder.appName(f"tableflow-{args.job}").getOrCreate()
+        properties = {"driver": args.driver} if args.driver else {}
+        segments = dict(args.segment) if args.segment else None
+        staff_sync.staff_segment_export(spark, args.url, args.out, segments, args.table, properties=properties)
         return 0
     if not args.warehouse or not args.out:
         parser.error("--warehouse and --out are required")
