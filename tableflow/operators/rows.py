@@ -90,13 +90,13 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_column: str) -> DataFrame:
-    """One row per key: the row with the greatest ``order_column``.
+def latest_per_key(df: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
+    """One row per key: the row with the greatest ``version`` columns.
 
     Written as ``row_number() ... = 1`` so Spark inserts a partial
     ``WindowGroupLimit`` before the shuffle: each map task already drops the
     older versions it holds, and only candidate rows cross the network.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(order_column).desc_nulls_last())
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in version])
     rn = "__tableflow_rn"
     return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)

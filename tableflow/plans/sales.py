@@ -15,7 +15,6 @@ shuffle, and money is summed exactly so totals do not depend on row order.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from tableflow.operators.aggregates import count_by_key, heavy_hitters
 from tableflow.operators.joins import skew_join
 from tableflow.operators.rows import latest_per_key, take_rows
 from tableflow.sinks.files import read_json_folder, write_json
-from tableflow.sinks.keyed_store import DELETED, KeyedStore
+from tableflow.sinks.loads import current_rows, loads, read_loads, write_load
 
 SALE_KEY = "transaction_id"
 
@@ -54,15 +53,15 @@ def _tables(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame,
 # --------------------------------------------------------------------------
 # Enrichment
 # --------------------------------------------------------------------------
-def enrich_sales(transactions: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
+def enrich_sales(transactions: DataFrame, products: DataFrame, buyers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per (sale row, matching product row, matching buyer).
 
     ``salesamount`` is units x price as an unrounded double.  Sales whose
     product or buyer is null or unknown are dropped; a product listed twice
     gives two rows.  Columns: transaction_id, product_id, productname,
-    customername, salesamount.
+    customername, salesamount, and the sale columns named in ``keep``.
     """
-    s = transactions.select("transaction_id", "product_id", "customer_id", "units")
+    s = transactions.select("transaction_id", "product_id", "customer_id", "units", *keep)
     p = products.select("product_id", F.col("name").alias("productname"), "price")
     b = buyers.select("customer_id", F.col("name").alias("customername"))
     j = skew_join(s, p, "product_id", "inner")
@@ -73,6 +72,7 @@ def enrich_sales(transactions: DataFrame, products: DataFrame, buyers: DataFrame
         "productname",
         "customername",
         multiply("units", "price").alias("salesamount"),
+        *keep,
     )
 
 
@@ -82,15 +82,16 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
-def enrich_sales_text(transactions: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
+def enrich_sales_text(transactions: DataFrame, products: DataFrame, buyers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The enrichment over all-text inputs.
 
     Ids join as text (``07`` does not match ``7``); the amount multiplies the
     units and price parsed as numbers and is null, never an error, when
     either is not a number.  Columns: transaction_id, product_id,
-    product_name, customer_name (text) and sales_amount (double).
+    product_name, customer_name (text) and sales_amount (double), and the sale
+    columns named in ``keep``.
     """
-    s = transactions.select("transaction_id", "product_id", "customer_id", "units")
+    s = transactions.select("transaction_id", "product_id", "customer_id", "units", *keep)
     p = products.select("product_id", F.col("name").alias("product_name"), "price")
     b = buyers.select("customer_id", F.col("name").alias("customer_name"))
     j = skew_join(s, p, "product_id", "inner")
@@ -101,29 +102,29 @@ def enrich_sales_text(transactions: DataFrame, products: DataFrame, buyers: Data
         "product_name",
         "customer_name",
         multiply_as_numbers("units", "price").alias("sales_amount"),
+        *keep,
     )
 
 
 def _append_to_store(spark: SparkSession, rows: DataFrame, store_path: str | None, name: str) -> DataFrame:
+    """Load ``rows``, whose versions are told apart by ``loaded_at``, and return
+    them as stored."""
     path = store_path or workspace.run_folder(spark, name)
-    store = KeyedStore(spark, path, [SALE_KEY], version=None)
-    token = f"append-{uuid.uuid4().hex}"
-    store.upsert(rows, token)
-    return store.delta(token)
+    return read_loads(spark, path, write_load(rows, path)).drop("loaded_at", "load")
 
 
 def sales_enrichment_typed(spark: SparkSession, warehouse: str, store_path: str | None = None) -> DataFrame:
     """Enrich the sales feed and append the rows to the keyed sales store
     (``SalesCFamily``); returns the appended rows."""
     t, p, b = _tables(spark, warehouse)
-    return _append_to_store(spark, enrich_sales(t, p, b), store_path, "SalesCFamily")
+    return _append_to_store(spark, enrich_sales(t, p, b, ["loaded_at"]), store_path, "SalesCFamily")
 
 
 def sales_enrichment_text(spark: SparkSession, warehouse: str, store_path: str | None = None) -> DataFrame:
     """The enrichment with every input read as text, appended to a keyed
     store; returns the appended rows."""
     t, p, b = _tables(spark, warehouse)
-    rows = enrich_sales_text(as_text(t), as_text(p), as_text(b))
+    rows = enrich_sales_text(as_text(t), as_text(p), as_text(b), ["loaded_at"])
     return _append_to_store(spark, rows, store_path, "sales_text")
 
 
@@ -151,10 +152,10 @@ def store_rows(
     """Store rows for sales: each sale is priced by ``products`` (one current
     row per product id) and named by its buyer.
 
-    A sale whose product or buyer is missing becomes a deletion
-    marker (``DELETED``): it still replaces older versions of its id, so a
-    newer unmatched version removes an older matched one, exactly as if the
-    whole history had been enriched at once.  ``keep`` names extra sale
+    A sale whose product or buyer is missing is kept with ``matched`` false: it
+    still replaces older versions of its id, so a newer unmatched version removes
+    an older matched one, exactly as if the whole history had been enriched at
+    once.  ``keep`` names extra sale
     columns carried along; ``hot_source`` (default ``sales``) is where hot
     product and customer ids are counted.  ``salted=False`` uses plain left
     joins, for inputs of bounded size such as one stream micro-batch joined
@@ -175,105 +176,55 @@ def store_rows(
             multiply("units", "price").alias(c) if c == "sales_amount" else F.col(c)
             for c in STORE_COLUMNS
         ],
-        (F.col("__p").isNull() | F.col("__b").isNull()).alias(DELETED),
+        (F.col("__p").isNotNull() & F.col("__b").isNotNull()).alias("matched"),
         *keep,
     )
 
 
-def sales_store(spark: SparkSession, path: str) -> KeyedStore:
-    """The keyed sales store at ``path``: one row per transaction id, the
-    latest ``loaded_at`` winning."""
-    return KeyedStore(spark, path, [SALE_KEY], version="loaded_at")
-
-
-def upsert_sales(store: KeyedStore, transactions: DataFrame, products: DataFrame, buyers: DataFrame, token: str) -> bool:
-    """Upsert a slice of the feed (any rows, in any order) into the store.
-
-    ``products`` is the product export; its current row per id is used.
-    """
-    rows = store_rows(latest_transactions(transactions), latest_products(products), buyers, hot_source=transactions)
-    return store.upsert(rows, token, deleted=DELETED, unique=True)
+def sales_store(spark: SparkSession, path: str) -> DataFrame:
+    """The sales store at ``path``: one row per transaction id, the latest
+    ``loaded_at`` winning."""
+    return current_rows(spark, path, [SALE_KEY], "loaded_at").filter("matched").select(STORE_COLUMNS)
 
 
 def sales_store_upsert(spark: SparkSession, warehouse: str, store_path: str | None = None) -> DataFrame:
     """Upsert the whole feed into the keyed sales store and return the store:
     one current, enriched row per transaction id."""
     t, p, b = _tables(spark, warehouse)
-    store = sales_store(spark, store_path or workspace.run_folder(spark, "sales_store"))
-    upsert_sales(store, t, p, b, token=f"feed-{uuid.uuid4().hex}")
-    return store.read()[STORE_COLUMNS]
-
+    path = store_path or workspace.run_folder(spark, "sales_store")
+    write_load(store_rows(latest_transactions(t), latest_products(p), b, hot_source=t), path)
+    return sales_store(spark, path)
 
-class IncrementalSalesLoad:
-    """Applies the feed to the sales store one load batch at a time.
 
-    Batches become visible strictly in ``batch_no`` order, each as its own
-    commit under the token ``batch-<n>``; the store's commit log is the
-    durable progress record.  A new instance over the same store resumes
-    after the last committed batch and never applies a committed batch again.
+def load_pending_batches(
+    spark: SparkSession, feed: DataFrame, products: DataFrame, buyers: DataFrame, store_path: str, max_batches: int | None = None
+) -> list[int]:
+    """Apply the feed's load batches that come after the last one in the store,
+    in order of ``batch_no``; returns their numbers.
 
-    The store rows of all pending batches are prepared by one parallel job
-    (staged, invisible, split by batch) and each step then publishes one
-    batch with a single commit marker.  Preparing is idempotent work: a stop
-    before or during it leaves nothing visible, and a restart prepares the
-    pending batches again, with all rows that have reached them since.
+    The batches of one call (at most ``max_batches``) are one load, numbered as
+    the last of them.  It is in the store as a whole or not at all, so a job
+    that was stopped goes on after the last complete load.
     """
+    done = loads(spark, store_path)
+    new = feed.filter(F.col("batch_no") > F.lit(done[-1])) if done else feed
+    pending = [r[0] for r in new.select("batch_no").distinct().orderBy("batch_no").collect()][:max_batches]
+    if pending:
+        rows = new.filter(F.col("batch_no") <= F.lit(pending[-1]))
+        write_load(store_rows(rows, latest_products(products), buyers), store_path, pending[-1])
+    return pending
 
-    def __init__(self, spark: SparkSession, feed: DataFrame, products: DataFrame, buyers: DataFrame, store_path: str) -> None:
-        self.spark = spark
-        self.feed = feed
-        self.products = products
-        self.buyers = buyers
-        self.store = sales_store(spark, store_path)
-
-    def batches(self) -> list[int]:
-        """All batch numbers of the feed, ascending (one small aggregate)."""
-        rows = self.feed.select("batch_no").distinct().orderBy("batch_no").collect()
-        return [r[0] for r in rows]
-
-    def committed(self) -> list[int]:
-        return sorted(int(t.split("-", 1)[1]) for t in self.store.tokens() if t.startswith("batch-"))
-
-    def pending(self) -> list[int]:
-        done = self.committed()
-        last = done[-1] if done else None
-        return [b for b in self.batches() if last is None or b > last]
-
-    def _stage(self, pending: list[int]) -> str:
-        """Prepare the rows of all pending batches as they are in the feed now."""
-        feed = self.feed.filter(F.col("batch_no") >= F.lit(pending[0]))
-        rows = store_rows(feed, latest_products(self.products), self.buyers, keep=["batch_no"])
-        return self.store.stage(rows, "batch_no", deleted=DELETED)
-
-    def run(self, max_steps: int | None = None, compact_every: int | None = None) -> int:
-        """Apply pending batches in order; returns how many were applied.
-
-        Published batches of one stage are read through a single filtered
-        scan, so compaction (``compact_every`` steps) only pays off when many
-        separate writes accumulate; it is off by default.
-        """
-        pending = self.pending()
-        if not pending:
-            return 0
-        sid = self._stage(pending)
-        if max_steps is not None:
-            pending = pending[:max_steps]
-        applied = 0
-        for b in pending:
-            if self.store.publish(sid, "batch_no", b, f"batch-{b}"):
-                applied += 1
-                if compact_every and applied % compact_every == 0:
-                    self.store.compact()
-        return applied
-
-
-def sales_incremental_restart(spark: SparkSession, warehouse: str, store_path: str | None = None) -> DataFrame:
-    """Apply the feed batch by batch (resuming any earlier run on the same
-    store) and return the resulting store."""
+
+def sales_incremental_restart(
+    spark: SparkSession, warehouse: str, store_path: str | None = None, batches_per_step: int = 100
+) -> DataFrame:
+    """Apply the feed step by step (resuming any earlier run on the same store)
+    and return the resulting store."""
     t, p, b = _tables(spark, warehouse)
     path = store_path or workspace.run_folder(spark, "sales_incremental")
-    IncrementalSalesLoad(spark, t, p, b, path).run()
-    return sales_store(spark, path).read()[STORE_COLUMNS]
+    while load_pending_batches(spark, t, p, b, path, batches_per_step):
+        pass
+    return sales_store(spark, path)
 
 
 # --------------------------------------------------------------------------

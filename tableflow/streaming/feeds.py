@@ -15,7 +15,7 @@ def stream_employee_import(
     out: str,
     checkpoint: str,
     min_age: int = 30,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 100,
 ):
     """Append employees older than ``min_age`` from newly landed JSON files
     to a Parquet table.
@@ -37,7 +37,7 @@ def stream_employee_import(
     )
 
 
-def employee_feed_stream_import(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def employee_feed_stream_import(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Run the employee file stream until the landed files are consumed; returns the imported table."""
     q = stream_employee_import(spark, landing, f"{root}/employees", f"{root}/checkpoint", max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableflow.functions.scalar import clean_text
-from tableflow.plans.sales import STORE_COLUMNS, latest_products, sales_store, store_rows
 from tableflow.operators.layout import snapshot_table
-from tableflow.sinks.keyed_store import DELETED
-from tableflow.sinks.keyed_store import KeyedStore
+from tableflow.plans.sales import latest_products, sales_store, store_rows
+from tableflow.sinks.loads import current_rows, write_load
+
+FILES_PER_TRIGGER = 100
+"""Landed files that one micro-batch takes at most."""
 
 
 def _feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int) -> DataFrame:
@@ -32,9 +34,8 @@ def stream_sales_into_store(
     buyers: DataFrame,
     store_path: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
-    compact_every: int = 100,
 ) -> StreamingQuery:
     """Enrich each micro-batch of landed sales and upsert it by transaction id.
 
@@ -42,19 +43,13 @@ def stream_sales_into_store(
     arrives late never replaces a newer one, so the store ends equal to a
     single whole-feed upsert whatever the batch sizes (versions are resolved
     when the store is read, so a micro-batch is written without a shuffle).
-    Every ``compact_every`` micro-batches the store is compacted, so reads do
-    not slow down as a long-running stream adds deltas.
-    The current product
-    rows and the buyers are frozen once, not recomputed per micro-batch.
+    A repeated micro-batch only adds copies.  The current product rows and the
+    buyers are frozen once, not recomputed per micro-batch.
     """
-    store = sales_store(spark, store_path)
     prods = snapshot_table(latest_products(products))
     buys = snapshot_table(buyers.select("customer_id", "name"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        token = f"epoch-{batch_id}"
-        if token in store.tokens():
-            return
         rows = batch.persist()
         try:
             # Only the dimension rows this micro-batch can match take part in
@@ -64,11 +59,9 @@ def stream_sales_into_store(
             # bounded by its trigger, so plain joins replace salted ones.
             p = prods.join(rows.select("product_id").distinct(), "product_id", "left_semi")
             b = buys.join(rows.select("customer_id").distinct(), "customer_id", "left_semi")
-            store.upsert(store_rows(rows, p, b, salted=False), token, deleted=DELETED)
+            write_load(store_rows(rows, p, b, salted=False), store_path, batch_id)
         finally:
             rows.unpersist()
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            store.compact(f"compact-{token}")
 
     writer = _feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint
@@ -78,50 +71,32 @@ def stream_sales_into_store(
 
 
 def sales_stream_enrichment(
-    spark: SparkSession, source: str, products: DataFrame, buyers: DataFrame, root: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, products: DataFrame, buyers: DataFrame, root: str, max_files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Run the enrichment stream until the landed files are consumed and
     return the store."""
     _run(stream_sales_into_store(spark, source, products, buyers, f"{root}/store", f"{root}/checkpoint", max_files_per_trigger))
-    return sales_store(spark, f"{root}/store").read()[STORE_COLUMNS]
+    return sales_store(spark, f"{root}/store")
 
 
 def stream_dedup(
-    spark: SparkSession,
-    source: str,
-    store_path: str,
-    checkpoint: str,
-    max_files_per_trigger: int = 1,
-    compact_every: int = 100,
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamingQuery:
-    """Keep each distinct sale row once, in whatever order the files land.
+    """Append each distinct sale row once to a Parquet table, in whatever order
+    the files land.
 
-    The store is keyed by the whole row, so a copy replaces its equal however
-    late it comes and the stream itself keeps no state.  Copies are merged
-    when the store is read and every ``compact_every`` micro-batches.
+    Copies may come at any time, so there is no watermark: the executors keep
+    a row's key for as long as the stream lives.  Rows that agree in transaction
+    id and load time are copies.
     """
-    feed = _feed_stream(spark, source, max_files_per_trigger)
-    store = KeyedStore(spark, store_path, feed.columns, version=None)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        token = f"epoch-{batch_id}"
-        if store.upsert(batch, token) and compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            store.compact(f"compact-{token}")
-
-    writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return writer.trigger(availableNow=True).start()
+    rows = _feed_stream(spark, source, max_files_per_trigger).dropDuplicates(["transaction_id", "loaded_at"])
+    return rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out)
 
 
-def sales_stream_dedup(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def sales_stream_dedup(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Run the duplicate-removal stream until the landed files are consumed; returns the distinct rows."""
     _run(stream_dedup(spark, source, f"{root}/rows", f"{root}/checkpoint", max_files_per_trigger))
-    columns = spark.read.parquet(source).columns
-    return KeyedStore(spark, f"{root}/rows", columns, version=None).read()
-
-
-def hourly_units_store(spark: SparkSession, path: str) -> KeyedStore:
-    """The keyed store of hourly figures, keyed by (hour_start, channel)."""
-    return KeyedStore(spark, path, ["hour_start", "channel"], version="__batch")
+    return spark.read.schema(spark.read.parquet(source).schema).parquet(f"{root}/rows")
 
 
 def stream_hourly_units(
@@ -130,8 +105,7 @@ def stream_hourly_units(
     store_path: str,
     checkpoint: str,
     lateness: str | None = None,
-    max_files_per_trigger: int = 1,
-    compact_every: int = 100,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Sales and units per UTC sale hour and cleaned channel.
 
@@ -139,10 +113,8 @@ def stream_hourly_units(
     one that was loaded more than so long after it happened is left out.  That
     depends on the sale alone, not on how the files fall into micro-batches.
     The stream keeps a sum per hour and channel, which grows with the
-    calendar and not with the sales.  Each micro-batch's updated hours are
-    upserted into a keyed store, so the store always holds every hour's
-    latest figures; the store is compacted every ``compact_every``
-    micro-batches.
+    calendar and not with the sales.  Each micro-batch's updated hours are a
+    load of a keyed table, whose current rows are every hour's latest figures.
     """
     feed = _feed_stream(spark, source, max_files_per_trigger)
     if lateness:
@@ -152,17 +124,9 @@ def stream_hourly_units(
         .agg(F.count(F.lit(1)).alias("sales"), F.sum("units").cast("bigint").alias("units"))
         .select(F.col("w.start").alias("hour_start"), "channel", "sales", "units")
     )
-    store = hourly_units_store(spark, store_path)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        token = f"epoch-{batch_id}"
-        if store.upsert(batch.withColumn("__batch", F.lit(batch_id)), token=token):
-            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-                store.compact(f"compact-{token}")
-
     return (
         agg.writeStream.outputMode("update")
-        .foreachBatch(apply)
+        .foreachBatch(lambda hours, batch_id: write_load(hours, store_path, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -170,11 +134,11 @@ def stream_hourly_units(
 
 
 def sales_stream_hourly_units(
-    spark: SparkSession, source: str, root: str, lateness: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, root: str, lateness: str | None = None, max_files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Run the hourly units stream until the landed files are consumed; returns the figures."""
     _run(stream_hourly_units(spark, source, f"{root}/store", f"{root}/checkpoint", lateness, max_files_per_trigger))
-    return hourly_units_store(spark, f"{root}/store").read().select("hour_start", "channel", "sales", "units")
+    return current_rows(spark, f"{root}/store", ["hour_start", "channel"])
 
 
 HOURLY_UNITS_SQL = """

@@ -142,15 +142,13 @@ def test_incremental_load_resumes(spark, sf001, scratch):
     p = catalog.table(spark, sf001, "product_master")
     b = catalog.table(spark, sf001, "buyers")
     path = os.path.join(scratch, "store")
-    first = sales.IncrementalSalesLoad(spark, t, p, b, path)
-    applied = first.run(max_steps=5)
-    assert applied == 5
-    resumed = sales.IncrementalSalesLoad(spark, t, p, b, path)
-    assert resumed.committed() == first.batches()[:5]
-    resumed.run()
-    assert resumed.pending() == [] and resumed.run() == 0
+    batches = sorted(r[0] for r in t.select("batch_no").distinct().collect())
+    assert sales.load_pending_batches(spark, t, p, b, path, max_batches=5) == batches[:5]
+    assert sales.load_pending_batches(spark, t, p, b, path, max_batches=1) == batches[5:6]
+    assert sales.load_pending_batches(spark, t, p, b, path) == batches[6:]
+    assert sales.load_pending_batches(spark, t, p, b, path) == []
     whole = sales.sales_store_upsert(spark, sf001)
-    assert Counter(map(tuple, sales.sales_store(spark, path).read()[sales.STORE_COLUMNS].collect())) == Counter(
+    assert Counter(map(tuple, sales.sales_store(spark, path).collect())) == Counter(
         map(tuple, whole.collect())
     )
 
@@ -161,13 +159,10 @@ def test_rows_that_reach_a_pending_batch_before_a_restart_are_loaded(spark, sf00
     t, p, b = (catalog.table(spark, sf001, n) for n in ("transactions", "product_master", "buyers"))
     path = os.path.join(scratch, "store")
     few = t.filter("batch_no < 4")
-    sales.IncrementalSalesLoad(spark, few.filter("transaction_id % 2 = 0"), p, b, path).run(max_steps=2)
-    resumed = sales.IncrementalSalesLoad(spark, few, p, b, path)
-    last = resumed.batches()[-1]
-    resumed.run()
+    sales.load_pending_batches(spark, few.filter("transaction_id % 2 = 0"), p, b, path, max_batches=2)
+    last = sales.load_pending_batches(spark, few, p, b, path)[-1]
     want = {r[0] for r in few.filter(f"batch_no = {last}").join(b, "customer_id").join(p, "product_id").select("transaction_id").collect()}
-    assert want and want <= {r.transaction_id for r in sales.sales_store(spark, path).read().collect()}
-    assert resumed.store.delta(f"batch-{last}").count() > 0
+    assert want and want <= {r.transaction_id for r in sales.sales_store(spark, path).collect()}
 
 
 def test_a_second_corrected_feed_changes_the_store(spark, sf001, scratch, tmp_path):
@@ -186,6 +181,16 @@ def test_a_second_corrected_feed_changes_the_store(spark, sf001, scratch, tmp_pa
     assert after == 2 * before
 
 
+def test_a_correction_wins_over_older_rows_of_the_enriched_feed(spark, sf001, scratch):
+    from tableflow.sinks.loads import current_rows
+
+    path = os.path.join(scratch, "SalesCFamily")
+    sales.sales_enrichment_typed(spark, sf001, path)
+    stored = current_rows(spark, path, [sales.SALE_KEY], "loaded_at").select("transaction_id", "loaded_at")
+    latest = sales.enrich_sales(*sales._tables(spark, sf001), ["loaded_at"]).groupBy("transaction_id").agg({"loaded_at": "max"})
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, latest.collect()))
+
+
 def test_a_delivery_refuses_a_used_folder(tmp_path):
     from tableflow.sinks.delivery import JsonFolderWriter
 

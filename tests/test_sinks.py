@@ -1,4 +1,4 @@
-"""Sinks, the keyed store and table layout."""
+"""Sinks, keyed tables and table layout."""
 
 import glob
 import os
@@ -9,10 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tableflow.operators import layout
-from tableflow.sinks import files
+from tableflow.sinks import files, loads
 from tableflow.sinks.delivery import JsonFolderWriter, deliver_rows
 from tableflow.sinks.fan_out import fan_out
-from tableflow.sinks.keyed_store import KeyedStore
 
 
 def bag(df):
@@ -64,38 +63,25 @@ def test_text_pairs(spark, scratch):
     assert sorted(r.value for r in spark.read.text(path).collect()) == ["(1,10)", "(2,null)"]
 
 
-def test_keyed_store_versions_and_deletions(spark, scratch):
-    store = KeyedStore(spark, os.path.join(scratch, "store"), ["k"], version="v")
-    schema = "k int, v int, x string, gone boolean"
-    assert store.upsert(spark.createDataFrame([(1, 2, "new", False), (2, 1, "a", False)], schema), "b1", deleted="gone")
-    assert not store.upsert(spark.createDataFrame([(1, 9, "again", False)], schema), "b1", deleted="gone")
-    store.upsert(spark.createDataFrame([(1, 1, "older", False), (2, 3, None, True), (3, 1, "c", False)], schema), "b2", deleted="gone")
-    assert bag(store.read()) == Counter({(1, 2, "new"): 1, (3, 1, "c"): 1})
-    store.compact()
-    assert bag(store.read()) == Counter({(1, 2, "new"): 1, (3, 1, "c"): 1})
-    # A fresh instance over the same folder sees the same commits.
-    again = KeyedStore(spark, store.path, ["k"], version="v")
-    assert {"b1", "b2"} <= again.tokens()
-
-
-def test_keyed_store_staged_publish(spark, scratch):
-    store = KeyedStore(spark, os.path.join(scratch, "staged"), ["k"], version="v")
-    rows = spark.createDataFrame([(1, 1, "a", 0), (1, 2, "b", 1), (2, 1, "c", 1)], "k int, v int, x string, batch int")
-    sid = store.stage(rows, "batch")
-    assert store.publish(sid, "batch", 0, "batch-0")
-    assert bag(store.read()) == Counter({(1, 1, "a"): 1})
-    assert store.publish(sid, "batch", 1, "batch-1")
-    assert not store.publish(sid, "batch", 1, "batch-1")
-    assert bag(store.read()) == Counter({(1, 2, "b"): 1, (2, 1, "c"): 1})
-    assert bag(store.delta("batch-0")) == Counter({(1, 1, "a"): 1})
-
-
-def test_keyed_store_without_version_last_write_wins(spark, scratch):
-    store = KeyedStore(spark, os.path.join(scratch, "plain"), ["k"], version=None)
-    store.upsert(spark.createDataFrame([(1, "a")], "k int, x string"), "one")
-    store.upsert(spark.createDataFrame([(1, "b")], "k int, x string"), "two")
-    assert bag(store.read()) == Counter({(1, "b"): 1})
-    assert bag(store.delta("one")) == Counter({(1, "a"): 1})
+def test_the_latest_version_counts_however_loads_come(spark, scratch):
+    path, schema = os.path.join(scratch, "store"), "k int, v int, x string"
+    assert loads.loads(spark, path) == []
+    assert loads.write_load(spark.createDataFrame([(1, 2, "new"), (2, 1, "a")], schema), path) == 1
+    assert loads.write_load(spark.createDataFrame([(1, 1, "older"), (2, 1, "b"), (3, 1, "c")], schema), path) == 2
+    want = Counter({(1, 2, "new"): 1, (2, 1, "b"): 1, (3, 1, "c"): 1})
+    assert bag(loads.current_rows(spark, path, ["k"], "v")) == want
+    loads.write_load(spark.createDataFrame([(1, 1, "older"), (2, 1, "b"), (3, 1, "c")], schema), path, 2)  # once more
+    assert bag(loads.current_rows(spark, path, ["k"], "v")) == want
+    assert bag(loads.read_loads(spark, path, 1).drop("load")) == Counter({(1, 2, "new"): 1, (2, 1, "a"): 1})
+
+
+def test_an_unfinished_load_does_not_count(spark, scratch):
+    path = os.path.join(scratch, "store")
+    for k in (1, 2):
+        loads.write_load(spark.createDataFrame([(k,)], "k int"), path)
+    os.remove(os.path.join(path, "load=2", "_SUCCESS"))
+    assert loads.loads(spark, path) == [1]
+    assert bag(loads.current_rows(spark, path, ["k"])) == Counter({(1,): 1})
 
 
 def test_delivery_exactly_once(spark, scratch):
@@ -152,11 +138,9 @@ def test_newer_unmatched_version_removes_older_sale(spark, scratch):
     )
     products = spark.createDataFrame([(10, "P", 2.5, None, None, t0)], "product_id bigint, name string, price double, category string, tags array<string>, updated_at timestamp")
     buyers = spark.createDataFrame([(100, "B", None, None)], "customer_id bigint, name string, address string, city string")
-    whole = sales.sales_store(spark, os.path.join(scratch, "whole"))
-    sales.upsert_sales(whole, feed, products, buyers, "all")
-    stepwise = sales.sales_store(spark, os.path.join(scratch, "steps"))
-    for b in (1, 0):  # later batch first: an older version must not win
-        sales.upsert_sales(stepwise, feed.filter(F.col("batch_no") == b), products, buyers, f"b{b}")
     want = Counter({(2, 10, 100, "P", "B", 1, 2.5, t0): 1})
-    assert bag(whole.read()[sales.STORE_COLUMNS]) == want
-    assert bag(stepwise.read()[sales.STORE_COLUMNS]) == want
+    for name, batches in (("whole", [(0, 1)]), ("steps", [(1,), (0,)])):  # later batch first: an older version must not win
+        path = os.path.join(scratch, name)
+        for some in batches:
+            loads.write_load(sales.store_rows(feed.filter(F.col("batch_no").isin(*some)), products, buyers), path)
+        assert bag(sales.sales_store(spark, path)) == want

@@ -106,21 +106,14 @@ def test_employee_file_stream_restart(spark, sf, duck, tmp_path):
     assert bag(final.collect()) == bag(duck.execute(hr.EMPLOYEES_OVER_30_SQL).fetchall())
 
 
-def test_stream_compaction_keeps_results(spark, sf, duck, tmp_path):
-    landing = str(tmp_path / "landing")
-    t = catalog.table(spark, sf, "transactions")
-    lo, hi = t.agg(F.min("batch_no"), F.max("batch_no")).first()
-    land_feed(spark, sf, landing, lo, hi + 1, chunks=5)
+def test_small_and_repeated_micro_batches_keep_results(spark, sf, duck, tmp_path):
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    lo, hi = catalog.table(spark, sf, "transactions").agg(F.min("batch_no"), F.max("batch_no")).first()
+    land_feed(spark, sf, landing, lo, hi + 1, chunks=3)
     p, b = catalog.table(spark, sf, "product_master"), catalog.table(spark, sf, "buyers")
-    store_path = str(tmp_path / "store")
-    q = sales_streams.stream_sales_into_store(
-        spark, landing, p, b, store_path, str(tmp_path / "checkpoint"), compact_every=2
-    )
-    q.awaitTermination()
-    store = sales.sales_store(spark, store_path)
-    assert any(c.kind == "base" for c in store.commits(refresh=True))
-    got = store.read()[sales.STORE_COLUMNS]
-    assert bag(got.collect()) == bag(duck.execute(sales.SALES_STORE_SQL).fetchall())
+    for checkpoint in ("first", "lost"):  # with a new checkpoint all files are read again
+        sales_streams.stream_sales_into_store(spark, landing, p, b, store, str(tmp_path / checkpoint), 1).awaitTermination()
+    assert bag(sales.sales_store(spark, store).collect()) == bag(duck.execute(sales.SALES_STORE_SQL).fetchall())
 
 
 @pytest.mark.parametrize("chunks", [2, 5])
