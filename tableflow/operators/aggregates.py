@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableflow.functions import hashing
+
 _STATS = ("count", "mean", "stddev", "min", "max")
 
 
@@ -155,6 +157,28 @@ def count_sum_mean(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def collect_in_chunks(df: DataFrame, key: str, value: str, name: str, size: int = 10_000) -> DataFrame:
+    """All values per key, nulls kept, in lists of at most ``size``: one row
+    per ``key`` and ``chunk``, numbered from 0.
+
+    Lists of whole groups (``group_by_key``) end where a group no longer fits
+    into a row.  Here a key with very many rows is dealt out to several tasks by a
+    hash of its rows, and each cuts its own share into lists.  The order of the
+    values is open; null keys form one group.
+    """
+    from tableflow.operators.joins import hot_keys
+
+    rows = df.select(F.struct(F.col(key).alias("k")).alias("__key"), F.struct(F.col(value).alias("v")).alias("__value"), hashing.row_hash(df).alias("__hash"))
+    hot = F.broadcast(hot_keys(rows.select("__key"), "__key", 100 * size))
+    share = F.coalesce(F.pmod("__hash", "__salts"), F.lit(0)).alias("__share")
+    rows = rows.join(hot, "__key", "left").select("__key", "__value", share, "__hash")
+    number = F.row_number().over(Window.partitionBy("__key", "__share").orderBy("__hash"))
+    rows = rows.withColumn("__list", F.floor((number - 1) / F.lit(size)))
+    lists = rows.groupBy("__key", "__share", "__list").agg(F.transform(F.collect_list("__value"), lambda s: s["v"]).alias(name))
+    chunk = F.row_number().over(Window.partitionBy("__key").orderBy("__share", "__list")) - 1
+    return lists.select(F.col("__key.k").alias(key), chunk.alias("chunk"), name)
+
+
 def concat_by_key(
     df: DataFrame,
     key: str,

@@ -200,6 +200,15 @@ def department_roster_windowed(departments: DataFrame, staff: DataFrame) -> Data
     return department_roster(departments, staff, "employee_names")
 
 
+def department_roster_chunks(departments: DataFrame, staff: DataFrame, size: int = 10_000) -> DataFrame:
+    """The roster in lists of at most ``size`` first names: one row per
+    department and ``chunk``, for departments that no row can hold."""
+    named = staff.filter(F.col("dept_id").isNotNull() & F.col("first_name").isNotNull())
+    lists = aggregates.collect_in_chunks(named.select("dept_id", "first_name"), "dept_id", "first_name", "employee_names", size)
+    d = departments.select("dept_id", F.col("dept_name").alias("name"))
+    return d.join(lists, "dept_id").select(F.col("dept_id").alias("id"), "name", "chunk", "employee_names")
+
+
 def roster_job(
     spark: SparkSession,
     url: str,
@@ -490,6 +499,11 @@ def department_surnames_concat(spark: SparkSession, warehouse: str) -> DataFrame
     return surnames_by_department(_staff(spark, warehouse))
 
 
+def department_roster_chunks_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """First names per department in lists of bounded length."""
+    return department_roster_chunks(_departments(spark, warehouse), _staff(spark, warehouse))
+
+
 def departments_reduce(spark: SparkSession, warehouse: str) -> DataFrame:
     """All departments combined: the sum of ids and the names in id order."""
     return aggregates.reduce_rows(_departments(spark, warehouse), "dept_id", "dept_name", "dept_id")

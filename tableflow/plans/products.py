@@ -85,6 +85,12 @@ def product_sales_cogroup(spark: SparkSession, warehouse: str) -> DataFrame:
     return sales_cogroup(catalog.table(spark, warehouse, "transactions"), _products(spark, warehouse))
 
 
+def product_sales_chunks(spark: SparkSession, warehouse: str, size: int = 10_000) -> DataFrame:
+    """Per product id its sale ids, in lists of at most ``size``, so that the
+    best seller's row stays small however much it sells."""
+    return aggregates.collect_in_chunks(catalog.table(spark, warehouse, "transactions"), "product_id", "transaction_id", "transaction_ids", size)
+
+
 def category_grid(departments: DataFrame, products: DataFrame) -> DataFrame:
     """Every department paired with every distinct product category (null is
     one category).  The department list has a fixed size, checked before it

@@ -239,3 +239,25 @@ def test_window_collect_attaches_partition_list(spark):
     got = {(r.k, r.v): sorted(r.vs) for r in windows.window_collect(df, ["k"], "v", "vs").collect()}
     assert got == {(1, "a"): ["a", "b"], (1, None): ["a", "b"], (1, "b"): ["a", "b"], (2, None): []}
     assert columns.select_columns(df, "v", "k").columns == ["v", "k"]
+
+
+@pytest.mark.parametrize("size", [1, 3, 7, 1000])
+def test_chunks_hold_exactly_the_group(spark, size):
+    """Also for a hot key, a null key, null values and repeated rows."""
+    rows = [(1, i % 400) for i in range(900)] + [(2, None), (2, None), (None, 5), (None, 6), (None, 6), (None, None)]
+    lists = aggregates.collect_in_chunks(spark.createDataFrame(rows, "k int, v int"), "k", "v", "vs", size).collect()
+    assert all(0 < len(r.vs) <= size for r in lists)
+    assert Counter((r.k, v) for r in lists for v in r.vs) == Counter(rows)
+    for key in (1, 2, None):
+        chunks = sorted(r.chunk for r in lists if r.k == key)
+        assert chunks == list(range(len(chunks)))
+
+
+def test_departments_come_in_chunks(spark):
+    from tableflow.plans import hr
+
+    departments = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "dept_id bigint, dept_name string")
+    staff = [(1, "x"), (1, "y"), (1, "x"), (2, None), (None, "z"), (9, "q")]
+    found = hr.department_roster_chunks(departments, spark.createDataFrame(staff, "dept_id bigint, first_name string"), 2).collect()
+    assert sorted((r.id, r.name, r.chunk, len(r.employee_names)) for r in found) == [(1, "A", 0, 2), (1, "A", 1, 1)]
+    assert Counter(n for r in found for n in r.employee_names) == Counter("xxy")
