@@ -124,3 +124,30 @@ def adjacent_row(
     inside = Window.partitionBy(partition, "__slice").orderBy(*order)
     found = (F.lag if before else F.lead)(F.struct(*values)).over(inside)
     return rows.withColumn(name, found).filter(~F.col("__copy")).select(*df.columns, name)
+
+
+def last_before(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, tiebreak: str, name: str, bucket: str = "month"
+) -> DataFrame:
+    """Attach to every row the latest event with the same ``keys`` and an
+    earlier ``time``, of equally late ones that with the greatest
+    ``tiebreak``, as a struct called ``name``; null where there is none.
+
+    Time is cut into ``bucket`` slices (``date_trunc`` units), so a hot key is
+    not sorted in one task.  What was the latest event when a slice began comes
+    from the last events of all slices and is copied into it.  Null keys match
+    nothing.
+    """
+    others = [c for c in events.columns if c not in (*keys, time, tiebreak)]
+    known = events.dropna(subset=list(keys)).select(*keys, time, F.struct(time, tiebreak, *others).alias(name), F.lit(2).alias("__kind"))
+    both = rows.withColumn("__kind", F.lit(1)).unionByName(known, allowMissingColumns=True)
+    both = both.withColumn("__slice", F.date_trunc(bucket, F.col(time)))
+    before = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = both.groupBy(*keys, "__slice").agg(F.max(name).alias("__latest"))
+    carried = slices.withColumn(name, F.last("__latest", ignorenulls=True).over(before)).filter(F.col(name).isNotNull())
+    both = both.unionByName(carried.drop("__latest").withColumn("__kind", F.lit(0)), allowMissingColumns=True)
+    # In a slice: what it began with, then by time, rows before the events of their own moment.
+    order = [F.col("__kind") > 0, F.col(time), F.col("__kind"), F.col(name)]
+    until = Window.partitionBy(*keys, "__slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn(name, F.last(name, ignorenulls=True).over(until))
+    return found.filter(F.col("__kind") == 1).select(*rows.columns, name)

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from tableflow.plans import feed_ops, feeds, hr, mart, products, sales, staff_sync
+from tableflow.plans import feed_ops, feeds, hr, mart, products, sales, sales_reports, staff_sync
 
 TABLES = ["departments", "staff", "employee_json_lines", "product_master", "buyers", "transactions"]
 
@@ -73,6 +73,9 @@ CASES = [
     (mart.product_next_purchase, mart.NEXT_PURCHASES_SQL),
     (mart.buyer_retention_cohorts, mart.RETENTION_COHORTS_SQL),
     (staff_sync.employee_feed_history, staff_sync.RECORD_HISTORY_SQL),
+    (sales_reports.returns_refund_report, sales_reports.REFUNDS_SQL),
+    (sales_reports.sales_report_restatements, sales_reports.RESTATEMENTS_SQL),
+    (sales_reports.buyer_rfm_scores, sales_reports.CUSTOMER_SCORES_SQL),
 ]
 
 
