@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tableflow.llm.storage import materialize
 
 #: Vectors that share a tree, and the most points in a leaf.
-BLOCK, LEAF = 4096, 16
-#: Distances are computed for so many pairs of a leaf and an entry at once.
+BLOCK, LEAF = 8192, 128
+#: Distances are computed for about so many pairs of a leaf and an entry at once.
 CHUNK = 2048
 
 
@@ -79,6 +79,15 @@ def _rivals(low: np.ndarray, high: np.ndarray, entry: np.ndarray, node: np.ndarr
     return most + (best * best).sum(axis=1) - (entry * entry).sum(axis=1) >= 0
 
 
+def _products(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """Integer products of all points and entries.  Floating-point numbers hold
+    integers below ``2**53`` exactly, and multiply much faster."""
+    most = int(max(abs(points.min()), points.max())) * int(max(abs(entries.min()), entries.max())) * points.shape[1]
+    if most < 2**53:
+        return (points.astype(np.float64) @ entries.T.astype(np.float64)).astype(np.int64)
+    return points @ entries.T
+
+
 def nearest(tree: Tree, entries: np.ndarray) -> tuple[list[tuple[int, np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
     """The nearest entry of all points of a tree, the lowest of equally near.
 
@@ -119,18 +128,15 @@ def nearest(tree: Tree, entries: np.ndarray) -> tuple[list[tuple[int, np.ndarray
         node, part = node[by], part[by]
     points, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     start = np.append(_starts(node), len(node)) if len(node) else np.zeros(1, np.int64)
-    edges, width = tree.edges[-1], int(np.diff(tree.edges[-1]).max())
-    a = 0
-    while a < len(start) - 1:
+    first, last = tree.edges[-1][:-1], tree.edges[-1][1:]
+    squares, a = (entries * entries).sum(axis=1), 0
+    while a < len(start) - 1:  # some neighbouring leaves and the entries in their reach
         b = max(a + 1, int(np.searchsorted(start, start[a] + CHUNK, "right")) - 1)
-        pairs = slice(start[a], start[b])
-        member = np.minimum(edges[node[pairs], None] + np.arange(width), edges[node[pairs] + 1, None] - 1)
-        away = ((tree.points[member] - entries[part[pairs], None]) ** 2).sum(axis=2)
-        best = np.minimum.reduceat(away * len(entries) + part[pairs, None], start[a:b] - start[a], axis=0)
-        member = member[start[a:b] - start[a]]
-        real = np.append(np.ones((len(member), 1), bool), member[:, 1:] != member[:, :-1], axis=1)
-        points.append(member[real])
-        found.append(best[real] % len(entries))
+        near, leaves = np.unique(part[start[a] : start[b]]), node[start[a:b]]
+        member = np.concatenate([np.arange(i, j) for i, j in zip(first[leaves].tolist(), last[leaves].tolist())])
+        away = squares[near] - 2 * _products(tree.points[member], entries[near])  # apart from the point's own square
+        points.append(member)
+        found.append(near[away.argmin(axis=1)])
         a = b
     return whole, np.concatenate(points), np.concatenate(found)
 

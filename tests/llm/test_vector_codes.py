@@ -27,8 +27,8 @@ def test_trees_find_the_nearest_entries(n, size, spread):
 
 def test_whole_nodes_are_assigned_at_once():
     rng = np.random.default_rng(1)
-    entries = rng.integers(-10_000, 10_000, (64, 8))
-    points = entries[rng.integers(0, 64, 4000)] + rng.integers(-20, 20, (4000, 8))
+    entries = rng.integers(-10_000, 10_000, (8, 8))
+    points = entries[rng.integers(0, 8, 4000)] + rng.integers(-20, 20, (4000, 8))
     tree = codes.Tree(points[codes.Tree.order(points, codes.LEAF)], codes.LEAF)
     assert len(codes.nearest(tree, entries)[1]) < 2000
 
