@@ -34,11 +34,11 @@ def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
 def subtract_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """Left rows absent from the right, duplicates kept: [1,1,2,2] - [2] = [1,1].
 
-    A left anti join on null-safe equality of every column.  The right side
-    is de-duplicated first; its aggregate is hash-partitioned on the same
-    columns the join needs, so that costs no extra shuffle.
+    A left anti join on null-safe equality of every column.  Both sides are
+    shuffled for the join alone, so Spark can split a row that is very frequent on
+    the left; copies on the right change nothing.
     """
-    r = _align(left, right).distinct()
+    r = _align(left, right)
     l2 = left.alias("__l")
     r2 = r.alias("__r")
     cond = None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tableflow import catalog, workspace
 from tableflow.operators import aggregates, joins, layout, rows, windows
 from tableflow.plans.sales import enrich_sales
-from tableflow.sinks.delivery import JsonFolderWriter, RowWriter, deliver_rows
+from tableflow.sinks.delivery import BatchWriter, LineFolderWriter, deliver_rows
 from tableflow.sinks.files import write_text_pairs
 
 
@@ -103,7 +103,7 @@ def _enriched(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
-def sales_row_delivery(spark: SparkSession, warehouse: str, writer: RowWriter | None = None, out: str | None = None) -> DataFrame:
+def sales_row_delivery(spark: SparkSession, warehouse: str, writer: BatchWriter | None = None, out: str | None = None) -> DataFrame:
     """Deliver every enriched sale to ``writer`` on the executors.
 
     The default writer commits one JSON Lines file per partition to a folder
@@ -114,7 +114,7 @@ def sales_row_delivery(spark: SparkSession, warehouse: str, writer: RowWriter |
         deliver_rows(enriched, writer)
         return enriched
     folder = out or workspace.run_folder(spark, "delivered")
-    deliver_rows(enriched, JsonFolderWriter(folder))
+    deliver_rows(enriched.select(F.to_json(F.struct("*"))), LineFolderWriter(folder))
     return spark.read.schema(enriched.schema).json(folder)
 
 

@@ -21,7 +21,7 @@ from tableflow.sinks.fan_out import fan_out
 from tableflow.sinks.files import read_csv_folder, read_json_folder, write_csv, write_json, write_parquet
 from tableflow.sinks.jdbc import write_jdbc
 from tableflow.sources.files import EMPLOYEE_SCHEMA, read_csv, read_csv_typed, read_json_lines
-from tableflow.sources.jdbc import read_jdbc
+from tableflow.sources.jdbc import read_jdbc, read_jdbc_split
 from tableflow.sources.remote import remote_options
 
 STAFF_CSV_TYPES = {"id": "bigint", "Age": "int", "salary": "bigint"}
@@ -76,15 +76,14 @@ def employee_json_import(
     url: str,
     table: str = "employees",
     properties: Mapping[str, str] | None = None,
-    ranges: Mapping[str, object] | None = None,
+    condition: str = "age > 30",
 ) -> DataFrame:
-    """Load landed employee JSON, keep employees over 30 and replace the
-    database table; returns the table as read back from the database
-    (in parallel id ranges when ``ranges`` is given, as in
-    ``manager_csv_export``)."""
-    rows = older_than(read_employee_json(spark, landing))
+    """Load landed employee JSON, keep employees that meet ``condition`` (SQL
+    over the declared fields) and replace the database table; returns the table
+    as read back from the database, in parallel."""
+    rows = filter_rows(read_employee_json(spark, landing), condition)
     write_jdbc(rows, url, table, mode="overwrite", properties=properties)
-    return read_jdbc(spark, url, table, properties=properties, **dict(ranges or {}))
+    return read_jdbc_split(spark, url, table, "id", properties)
 
 
 def manager_csv_export(
@@ -92,26 +91,23 @@ def manager_csv_export(
     url: str,
     out: str,
     table: str = "staff",
-    position_column: str = "position",
+    key: str = "emp_id",
+    condition: str = f"position = '{MANAGER_POSITION}'",
     properties: Mapping[str, str] | None = None,
     push_down_predicate: bool = True,
     schema: str | None = None,
-    ranges: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Read a staff table from the database, keep rows whose position is
-    exactly ``Project Manager`` and overwrite a headerless CSV folder.
-
-    With ``push_down_predicate`` the equality runs in the database (the
-    database's collation then decides string equality).  ``ranges`` (keys
-    ``partition_column``, ``lower_bound``, ``upper_bound``,
-    ``num_partitions``) reads the table in parallel id ranges.  Returns the
-    CSV folder read back under ``schema`` (the table's own schema by
-    default).
+    """Read a staff table from the database, keep rows that meet ``condition``
+    (SQL over its columns; by default the exact position ``Project Manager``)
+    and overwrite a headerless CSV folder.
+
+    The table is read in parallel ranges of ``key``, which are found from the
+    table.  With ``push_down_predicate`` the condition runs in the database
+    where it can (whose collation then decides string equality).  Returns the
+    CSV folder read back under ``schema`` (the table's own schema by default).
     """
-    staff = read_jdbc(
-        spark, url, table, properties=properties, push_down_predicate=push_down_predicate, **dict(ranges or {})
-    )
-    managers = filter_rows(staff, F.col(position_column) == F.lit(MANAGER_POSITION))
+    staff = read_jdbc_split(spark, url, table, key, properties, push_down_predicate=push_down_predicate)
+    managers = filter_rows(staff, condition)
     write_csv(managers, out, mode="overwrite", header=False)
     return read_csv_folder(spark, out, schema or managers.schema)
 
@@ -127,7 +123,7 @@ def employee_transfer_chain(
     """The JSON import followed by the manager export of the table it wrote."""
     employee_json_import(spark, landing, url, table, properties)
     return manager_csv_export(
-        spark, url, out, table=table, properties=properties, push_down_predicate=False, schema=EMPLOYEE_SCHEMA
+        spark, url, out, table, "id", properties=properties, push_down_predicate=False, schema=EMPLOYEE_SCHEMA
     )
 
 
@@ -151,15 +147,15 @@ def young_staff_fan_out(
     json_out: str,
     url: str,
     table: str = "employee",
-    max_age: int = 22,
+    condition: str = "Age < 22",
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Keep landed CSV staff with ``Age`` under ``max_age`` and write them to
-    a JSON folder and a database table, computing the rows once.
+    """Keep landed CSV staff that meet ``condition`` (SQL over the files'
+    columns) and write them to a JSON folder and a database table, computing the rows once.
 
     Returns the JSON folder read back.
     """
-    young = filter_rows(staff_csv_typed_scan(spark, landing), F.col("Age") < F.lit(max_age))
+    young = filter_rows(staff_csv_typed_scan(spark, landing), condition)
     fan_out(
         young,
         [
@@ -217,14 +213,14 @@ def roster_job(
     departments_table: str = "departments",
     staff_table: str = "staff",
     properties: Mapping[str, str] | None = None,
-    staff_ranges: Mapping[str, object] | None = None,
+    staff_key: str = "emp_id",
 ) -> DataFrame:
     """Read both tables from the database, write one JSON document per
     department (the list field named ``employee name`` in the grouped form)
-    and return the rows.  ``staff_ranges`` reads the staff table in
-    parallel id ranges (see ``manager_csv_export``)."""
+    and return the rows.  The staff table is read in parallel ranges of
+    ``staff_key``."""
     d = read_jdbc(spark, url, departments_table, properties=properties)
-    s = read_jdbc(spark, url, staff_table, properties=properties, **dict(staff_ranges or {}))
+    s = read_jdbc_split(spark, url, staff_table, staff_key, properties)
     if windowed:
         rows = department_roster_windowed(d, s)
         write_json(rows, out, mode="overwrite")

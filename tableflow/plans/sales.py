@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableflow import catalog, workspace
@@ -25,6 +25,7 @@ from tableflow.functions.scalar import clean_text, money_sum, multiply, multiply
 from tableflow.operators.aggregates import count_by_key, heavy_hitters
 from tableflow.operators.joins import skew_join
 from tableflow.operators.rows import latest_per_key, take_rows
+from tableflow.sinks.fan_out import fan_out
 from tableflow.sinks.files import read_json_folder, write_json
 from tableflow.sinks.loads import current_rows, loads, read_loads, write_load
 
@@ -230,33 +231,41 @@ def sales_incremental_restart(
 # --------------------------------------------------------------------------
 # Quarantine
 # --------------------------------------------------------------------------
-def unmatched_sales(transactions: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Sale rows the enrichment would drop, with the first failing reason:
-    null_product, unknown_product, null_customer or unknown_customer."""
-    pid = products.select("product_id").distinct().select("product_id", F.lit(True).alias("__p"))
-    cid = buyers.select("customer_id", F.lit(True).alias("__b"))
-    s = transactions.select("transaction_id", "product_id", "customer_id", "loaded_at")
-    j = skew_join(s, pid, "product_id", "left")
-    j = skew_join(j, cid, "customer_id", "left", hot_source=s)
+def flagged_sales(transactions: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The enriched sales and those that the enrichment drops, told apart by
+    ``reason``: null, or the first of null_product, unknown_product,
+    null_customer and unknown_customer that holds.
+
+    A sale that is dropped comes once, even if its product is listed twice.
+    """
+    listed = F.row_number().over(Window.partitionBy("product_id").orderBy("updated_at"))
+    p = products.select("product_id", F.col("name").alias("productname"), "price", listed.alias("__listed"))
+    b = buyers.select("customer_id", F.col("name").alias("customername"), F.lit(True).alias("__buyer"))
+    s = transactions.select("transaction_id", "product_id", "customer_id", "units", "loaded_at")
+    j = skew_join(skew_join(s, p, "product_id", "left"), b, "customer_id", "left", hot_source=s)
     reason = (
         F.when(F.col("product_id").isNull(), "null_product")
-        .when(F.col("__p").isNull(), "unknown_product")
+        .when(F.col("__listed").isNull(), "unknown_product")
         .when(F.col("customer_id").isNull(), "null_customer")
-        .when(F.col("__b").isNull(), "unknown_customer")
-    )
-    return (
-        j.select("transaction_id", "product_id", "customer_id", "loaded_at", reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
+        .when(F.col("__buyer").isNull(), "unknown_customer")
     )
+    flagged = j.withColumns({"reason": reason, "salesamount": multiply("units", "price")})
+    return flagged.filter(F.col("reason").isNull() | (F.coalesce("__listed", F.lit(1)) == 1)).drop("__listed", "__buyer")
 
 
 def sales_quarantine_unmatched(spark: SparkSession, warehouse: str, out: str | None = None) -> DataFrame:
     """Write unmatched sales to a quarantine table and matched ones to the
-    enriched table; returns the quarantine."""
-    t, p, b = _tables(spark, warehouse)
+    enriched table, from one pass over the feed; returns the quarantine."""
     root = out or workspace.run_folder(spark, "sales_quarantine")
-    unmatched_sales(t, p, b).write.parquet(f"{root}/quarantine")
-    enrich_sales(t, p, b).write.parquet(f"{root}/enriched")
+    dropped = ["transaction_id", "product_id", "customer_id", "loaded_at", "reason"]
+    matched = ["transaction_id", "product_id", "productname", "customername", "salesamount"]
+    fan_out(
+        flagged_sales(*_tables(spark, warehouse)),
+        [
+            lambda df: df.filter(F.col("reason").isNotNull()).select(dropped).write.parquet(f"{root}/quarantine"),
+            lambda df: df.filter(F.col("reason").isNull()).select(matched).write.parquet(f"{root}/enriched"),
+        ],
+    )
     return spark.read.parquet(f"{root}/quarantine")
 
 
@@ -284,8 +293,6 @@ def top_products_by_revenue(enriched: DataFrame, k: int = 10) -> DataFrame:
         money_sum("salesamount").alias("amount"), F.count(F.lit(1)).alias("sales")
     )
     top = take_rows(per, k, F.col("amount").desc_nulls_last(), F.col("product_id").asc())
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("amount").desc_nulls_last(), F.col("product_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "product_id", "amount", "sales")
 

@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-RowWriter = Callable[[int, int, Iterable[Row]], None]
-"""``writer(partition_id, attempt_number, rows)``, called once per task attempt."""
+BatchWriter = Callable[[int, int, Iterator[pa.RecordBatch]], None]
+"""``writer(partition_id, attempt_number, batches)``, called once per task attempt."""
 
 
-def deliver_rows(df: DataFrame, writer: RowWriter) -> None:
-    """Call ``writer`` on the executors with every row of ``df``.
+def deliver_rows(df: DataFrame, writer: BatchWriter) -> None:
+    """Call ``writer`` on the executors with every row of ``df``, in Arrow
+    batches.
 
     Rows stream from each partition straight to the writer; nothing is
     gathered on the driver.  A retried task calls the writer again for the
     same partition with a higher attempt number, so writers that must deliver
-    each row once commit per partition (see ``JsonFolderWriter``).
+    each row once commit per partition (see ``LineFolderWriter``).
     """
 
-    def run(rows: Iterable[Row]) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = TaskContext.get()
-        writer(ctx.partitionId(), ctx.attemptNumber(), rows)
+        writer(ctx.partitionId(), ctx.attemptNumber(), batches)
+        yield from ()
 
-    df.foreachPartition(run)
+    df.mapInArrow(run, "nothing boolean").write.format("noop").mode("overwrite").save()
 
 
 def _filesystem(folder: str):
@@ -44,9 +46,10 @@ def _filesystem(folder: str):
     return pafs.FileSystem.from_uri(folder)
 
 
-class JsonFolderWriter:
-    """Writes each partition's rows as one JSON Lines file in a folder on
-    shared storage (a local mount, HDFS or an object store).
+class LineFolderWriter:
+    """Writes the first column, text such as JSON objects, as one file of lines
+    for each partition in a folder on shared storage (a local mount, HDFS or an
+    object store).
 
     A task attempt writes a private temporary file and moves it to
     ``part-<partition>.json`` only when all its rows are written; the first
@@ -63,7 +66,7 @@ class JsonFolderWriter:
             raise FileExistsError(f"{folder} already holds files")
         self.folder = folder
 
-    def __call__(self, partition_id: int, attempt: int, rows: Iterable[Row]) -> None:
+    def __call__(self, partition_id: int, attempt: int, batches: Iterator[pa.RecordBatch]) -> None:
         from pyarrow import fs as pafs
 
         fs, base = _filesystem(self.folder)
@@ -71,9 +74,8 @@ class JsonFolderWriter:
         final = f"{base.rstrip('/')}/part-{partition_id:05d}.json"
         tmp = f"{base.rstrip('/')}/.tmp-{partition_id:05d}-{attempt}-{uuid.uuid4().hex}"
         with fs.open_output_stream(tmp) as out:
-            for row in rows:
-                line = json.dumps(row.asDict(recursive=True), ensure_ascii=False, default=str) + "\n"
-                out.write(line.encode("utf-8"))
+            for batch in batches:
+                out.write("".join(f"{line}\n" for line in batch.column(0).to_pylist()).encode())
         if fs.get_file_info(final).type != pafs.FileType.NotFound:
             fs.delete_file(tmp)
         else:

@@ -195,11 +195,11 @@ def test_a_correction_wins_over_older_rows_of_the_enriched_feed(spark, sf001, sc
 
 
 def test_a_delivery_refuses_a_used_folder(tmp_path):
-    from tableflow.sinks.delivery import JsonFolderWriter
+    from tableflow.sinks.delivery import LineFolderWriter
 
     (tmp_path / "part-00000.json").write_text("{}")
     with pytest.raises(FileExistsError):
-        JsonFolderWriter(str(tmp_path))
+        LineFolderWriter(str(tmp_path))
 
 
 def test_employee_quarantine_partition(spark, sf001, duck):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tableflow.operators import layout
 from tableflow.sinks import files, loads
-from tableflow.sinks.delivery import JsonFolderWriter, deliver_rows
+from tableflow.sinks.delivery import LineFolderWriter, deliver_rows
 from tableflow.sinks.fan_out import fan_out
 
 
@@ -87,7 +87,7 @@ def test_an_unfinished_load_does_not_count(spark, scratch):
 def test_delivery_exactly_once(spark, scratch):
     df = spark.range(1000).repartition(7).withColumn("s", F.col("id").cast("string"))
     folder = os.path.join(scratch, "delivered")
-    deliver_rows(df, JsonFolderWriter(folder))
+    deliver_rows(df.select(F.to_json(F.struct("*"))), LineFolderWriter(folder))
     assert len(glob.glob(os.path.join(folder, "part-*.json"))) == 7
     assert bag(spark.read.schema(df.schema).json(folder)) == bag(df)
 
