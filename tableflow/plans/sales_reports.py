@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tableflow import catalog
 from tableflow.functions.scalar import money_sum, multiply, utc_date
+from tableflow.operators.layout import snapshot_table
 from tableflow.operators.windows import last_before
 from tableflow.plans.mart import PRODUCT_VERSIONS_SQL, SALES_MART_SQL, priced_sales, product_versions
 from tableflow.plans.sales import LATEST_TRANSACTION_VERSION_SQL, latest_transactions
@@ -104,6 +105,8 @@ def customer_scores(sales: DataFrame) -> DataFrame:
         F.round(F.coalesce(money_sum("sales_amount"), F.lit(0.0)), 2).alias("amount"),
     )
 
+    per = snapshot_table(per)  # a row per customer, which each score needs again
+
     def score(value: str):
         return sum([F.when(F.col(value) >= F.lit(b), 1).otherwise(0) for b in score_bounds(per, value)], F.lit(1))
 

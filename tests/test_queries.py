@@ -107,6 +107,39 @@ def test_query_matches_reference_sql(spark, sf001, duck, job, sql):
     assert got == want
 
 
+def test_lists_of_products_hold_all_their_rows(spark, sf001, duck):
+    def bags(rows):
+        return {r[0]: [Counter(norm(x) for x in values) for values in r[1:]] for r in rows}
+
+    prices = duck.execute("SELECT product_id, list(price) FROM product_master GROUP BY 1").fetchall()
+    assert bags(products.product_prices_by_key(spark, sf001).collect()) == bags(prices)
+    both = duck.execute("""
+        SELECT coalesce(s.product_id, p.product_id), coalesce(ids, []), coalesce(prices, [])
+        FROM (SELECT product_id, list(transaction_id) AS ids FROM transactions GROUP BY 1) s
+        FULL JOIN (SELECT product_id, list(price) AS prices FROM product_master GROUP BY 1) p
+          ON s.product_id IS NOT DISTINCT FROM p.product_id""").fetchall()
+    assert bags(products.product_sales_cogroup(spark, sf001).collect()) == bags(both)
+    chunks = products.product_sales_chunks(spark, sf001, 50).collect()
+    assert max(len(r.transaction_ids) for r in chunks) == 50
+    assert Counter((r.product_id, i) for r in chunks for i in r.transaction_ids) == Counter((k, i) for k, ids, _ in both for i in ids)
+
+
+def test_buyers_hold_their_current_sales(spark, sf001, duck):
+    rows = duck.execute(f"""
+        SELECT b.customer_id, b.name, b.city, t.transaction_id, t.product_id, t.units, t.sold_at
+        FROM buyers b JOIN ({sales.LATEST_TRANSACTION_VERSION_SQL}) t USING (customer_id)""").fetchall()
+    got = sales.buyer_orders_nested_json(spark, sf001).collect()
+    assert len(got) == len({r[0] for r in rows})
+    found = [(r.customer_id, r.name, r.city, s.transaction_id, s.product_id, s.units, s.sold_at) for r in got for s in r.sales]
+    assert Counter(tuple(map(norm, r)) for r in found) == Counter(tuple(map(norm, r)) for r in rows)
+
+
+def test_names_change_case_as_python_has_it(spark, sf001, duck):
+    names = duck.execute("SELECT emp_id, first_name, last_name FROM staff").fetchall()
+    want = {i: (f and f.upper(), n and n.lower()) for i, f, n in names}
+    assert {r[0]: tuple(r[1:]) for r in hr.staff_name_case(spark, sf001).collect()} == want
+
+
 def test_sorted_outputs_keep_their_order(spark, sf001):
     units = [r.units for r in feed_ops.transactions_by_units_desc(spark, sf001).collect()]
     ranked = [u for u in units if u is not None]
