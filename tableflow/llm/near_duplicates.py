@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tableflow.llm.chunked_bpe import slices
 from tableflow.llm.components import connected_components
 from tableflow.llm.shingles import shingle_set
-from tableflow.llm.storage import materialize
+from tableflow.llm.storage import discard, materialize
 
 #: A band joins eight MinHash samples of the set. Texts of similarity
 #: 0.75 share none of the 96 bands about once in 25,000 times; texts that only
@@ -133,7 +133,7 @@ def _most_different_bits(percent: int) -> int:
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose sketches rule out the similarity."""
+    """Drop pairs whose sketches or sizes rule out the similarity."""
     most = _most_different_bits(percent)
 
     @F.pandas_udf("boolean")
@@ -141,8 +141,9 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
         bits = [np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (one, other)]
         return pd.Series(np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64) <= most)
 
-    both = pairs.join(sketches.toDF("b", "sketch_b"), "b").join(sketches.toDF("a", "sketch_a"), "a")
-    return both.where(near("sketch_a", "sketch_b")).select("a", "b")
+    both = pairs.join(sketches.toDF("b", "sketch_b", "size_b"), "b").join(sketches.toDF("a", "sketch_a", "size_a"), "a")
+    fits = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return both.where(fits).where(near("sketch_a", "sketch_b")).select("a", "b")
 
 
 def _across_components(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -165,13 +166,14 @@ def _across_components(members: DataFrame, sketches: DataFrame, percent: int) ->
     answers = F.expr("transform(sequence(1, asking), q -> struct(xxhash64(band, q, pmod(xxhash64(id), answering)) AS cell, false AS asks))")
     asks = F.expr("transform(sequence(1, answering), r -> struct(xxhash64(band, 1 + pmod(xxhash64(id, 1), asking), r - 1) AS cell, true AS asks))")
     cells = F.when(F.col("component") == F.col("largest"), answers).otherwise(F.concat(answers, asks))
-    rows = rows.select(F.explode(cells).alias("at"), "id", "component", "sketch").select("at.*", "id", "component", "sketch")
+    rows = rows.select(F.explode(cells).alias("at"), "id", "component", "sketch", "n_shingles")
+    rows = rows.select("at.*", "id", "component", "sketch", "n_shingles")
     most = _most_different_bits(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, asking = None, []
         for batch in batches:
-            cell, ids, component = (batch.column(c).to_numpy() for c in ("cell", "id", "component"))
+            cell, ids, component, size = (batch.column(c).to_numpy() for c in ("cell", "id", "component", "n_shingles"))
             asks = batch.column("asks").to_numpy(zero_copy_only=False)
             sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
             edges = np.flatnonzero((cell[1:] != cell[:-1]) | (asks[1:] != asks[:-1])) + 1
@@ -180,11 +182,12 @@ def _across_components(members: DataFrame, sketches: DataFrame, percent: int) ->
                 if cell[start] != current:
                     current, asking = cell[start], []
                 if asks[start]:
-                    asking += zip(ids[start:end], component[start:end], sketch[start:end])
+                    asking += zip(ids[start:end], component[start:end], sketch[start:end], size[start:end])
                     continue
-                for one, own, bits in asking:
+                for one, own, bits, n in asking:
                     differ = np.bitwise_count(sketch[start:end] ^ bits).sum(axis=1, dtype=np.int64)
-                    near = ids[start:end][(differ <= most) & (component[start:end] != own)]
+                    fits = 100 * np.minimum(size[start:end], n) >= percent * np.maximum(size[start:end], n)
+                    near = ids[start:end][(differ <= most) & fits & (component[start:end] != own)]
                     found.append(np.stack([np.minimum(near, one), np.maximum(near, one)]))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], names=["a", "b"])
 
@@ -222,14 +225,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         F.min("n_shingles").alias("n_shingles"), F.min_by(F.struct("id", "bands", "sketch"), "id").alias("first")
     )
     classes = materialize(classes.select(*same, "first.*"), "shingle-classes")
-    sketches = classes.select("id", "sketch")
+    sketches = classes.select("id", "sketch", "n_shingles")
     groups = _groups(classes, sketches, rows, percent)
     named = classes.select(*same, "id").join(groups, "id", "left")
     named = named.select(*same, F.coalesce("component", "id").alias("component_id"))
     # ``digest`` settles ``n_shingles``; as a second key it makes the join
     # shuffle both sides anew, so that Spark can split a text with many copies.
     out = found.select("id", *same).join(named, same, "left")
-    return out.select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    out = out.select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    out = materialize(out, "near-duplicates")  # small, unlike what it comes from
+    discard(found, classes)
+    return out
 
 
 def _groups(classes: DataFrame, sketches: DataFrame, rows: DataFrame, percent: int) -> DataFrame:

@@ -202,3 +202,14 @@ def test_blocks_reach_aliases_unless_a_rule_allows(spark):
     links = spark.createDataFrame([(urls[1], "http://mid.net/"), ("http://mid.net/", urls[0]), (urls[2], urls[0]), (None, urls[3])], "src string, dst string")
     judged = judge_urls(pages, links, [("block", "bad.com", "/"), ("allow", "org", "/")])
     assert [r.verdict for r in judged.orderBy("page_id").collect()] == ["block", "block", "allow", "allow", "allow", "allow"]
+
+
+def test_only_own_tables_are_discarded(spark, tmp_path):
+    from tableflow.llm.storage import discard, materialize
+
+    own = materialize(spark.range(5), "some")
+    spark.range(5).write.parquet(str(tmp_path / "other"))
+    other = spark.read.parquet(str(tmp_path / "other"))
+    folder = own.inputFiles()[0].rpartition("/")[0].removeprefix("file://")
+    discard(own, other)
+    assert not os.path.exists(folder) and other.count() == 5
