@@ -375,15 +375,22 @@ def top_products(transactions: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+ROWS_PER_PART = 1_000_000
+"""Sale rows that one task groups by id."""
+
+
 def sale_corrections(transactions: DataFrame) -> DataFrame:
     """Sales delivered in more than one version (corrections): per
     transaction id, the number of distinct load times, the first and last
     load time, and the units of the first and of the last version.
 
     Exact re-deliveries share a load time and count once.  One aggregation
-    per id (ids are never hot), after removing exact copies.
+    per id (ids are never hot), after removing exact copies.  Nearly every row
+    is a group of its own, so the rows are dealt out by id first, in parts of
+    about ``ROWS_PER_PART``: a task's memory then does not grow with the feed.
     """
-    versions = transactions.select(SALE_KEY, "loaded_at", "units").distinct()
+    parts = transactions.count() // ROWS_PER_PART + 1
+    versions = transactions.select(SALE_KEY, "loaded_at", "units").repartition(parts, SALE_KEY).distinct()
     return (
         versions.groupBy(SALE_KEY)
         .agg(

@@ -62,3 +62,10 @@ def test_salted_plan_shape(spark, sf001):
     t, pr, b = (catalog.table(spark, sf001, n) for n in ("transactions", "product_master", "buyers"))
     p = plan(sales.enrich_sales(t, pr, b))
     assert "__salt" in p and "BroadcastExchange" in p and "Generate explode" in p
+
+
+def test_corrections_are_grouped_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sales, "ROWS_PER_PART", 10)
+    feed = spark.range(100).selectExpr("id AS transaction_id", "timestamp_seconds(id) AS loaded_at", "1 AS units")
+    p = plan(sales.sale_corrections(feed))
+    assert p.count("Exchange hashpartitioning") == 1 and ", 11), REPARTITION_BY_NUM" in p
