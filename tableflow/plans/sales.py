@@ -163,6 +163,7 @@ def store_rows(
     to dimensions already reduced to its ids.
     """
     src = sales if hot_source is None else hot_source
+    sales = sales.select("transaction_id", "product_id", "customer_id", "units", "loaded_at", *keep)
     prod = products.select(
         "product_id", F.col("name").alias("product_name"), "price", F.lit(True).alias("__p")
     )

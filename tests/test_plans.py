@@ -69,3 +69,12 @@ def test_corrections_are_grouped_in_parts_of_bounded_size(spark, monkeypatch):
     feed = spark.range(100).selectExpr("id AS transaction_id", "timestamp_seconds(id) AS loaded_at", "1 AS units")
     p = plan(sales.sale_corrections(feed))
     assert p.count("Exchange hashpartitioning") == 1 and ", 11), REPARTITION_BY_NUM" in p
+
+
+def test_store_rows_carry_only_the_columns_they_use(spark, scratch):
+    feed = "id AS transaction_id, id AS product_id, id AS customer_id, 1 AS units, 'web' AS channel, timestamp_seconds(id) AS loaded_at"
+    spark.range(10).selectExpr(*feed.split(", ")).write.parquet(f"{scratch}/feed")
+    products = spark.range(10).selectExpr("id AS product_id", "'P' AS name", "2.5D AS price")
+    buyers = spark.range(10).selectExpr("id AS customer_id", "'B' AS name")
+    t = spark.read.parquet(f"{scratch}/feed")
+    assert "channel" not in plan(sales.store_rows(sales.latest_transactions(t), products, buyers, hot_source=t))
