@@ -77,10 +77,11 @@ def enrich_sales(transactions: DataFrame, products: DataFrame, buyers: DataFrame
     )
 
 
-def as_text(df: DataFrame) -> DataFrame:
+def as_text(df: DataFrame, typed: Sequence[str] = ()) -> DataFrame:
     """Every column as its text (numbers in decimal), as an untyped source
-    such as a header-only CSV read would deliver it."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    such as a header-only CSV read would deliver it; those named in ``typed``
+    stay as they are."""
+    return df.select(*[F.col(c) if c in typed else F.col(c).cast("string").alias(c) for c in df.columns])
 
 
 def enrich_sales_text(transactions: DataFrame, products: DataFrame, buyers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -123,9 +124,10 @@ def sales_enrichment_typed(spark: SparkSession, warehouse: str, store_path: str
 
 def sales_enrichment_text(spark: SparkSession, warehouse: str, store_path: str | None = None) -> DataFrame:
     """The enrichment with every input read as text, appended to a keyed
-    store; returns the appended rows."""
+    store; returns the appended rows.  Only the load time, by which the store
+    tells versions apart, stays a timestamp."""
     t, p, b = _tables(spark, warehouse)
-    rows = enrich_sales_text(as_text(t), as_text(p), as_text(b), ["loaded_at"])
+    rows = enrich_sales_text(as_text(t, ["loaded_at"]), as_text(p), as_text(b), ["loaded_at"])
     return _append_to_store(spark, rows, store_path, "sales_text")
 
 

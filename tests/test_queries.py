@@ -276,3 +276,17 @@ def test_salted_plans_match_reference_sql(spark, sf001, duck, job, sql, monkeypa
     got = Counter(tuple(norm(x) for x in r) for r in job(spark, sf001).collect())
     want = Counter(tuple(norm(x) for x in r) for r in duck.execute(sql).fetchall())
     assert got == want
+
+
+def test_text_enrichment_stores_the_load_time_as_a_timestamp(spark, scratch):
+    # Made-up sale, product and buyer.
+    tables = {
+        "transactions": "SELECT 1L AS transaction_id, 10L AS product_id, 100L AS customer_id, 2 AS units, timestamp_seconds(5) AS loaded_at",
+        "product_master": "SELECT 10L AS product_id, 'P' AS name, 2.5D AS price",
+        "buyers": "SELECT 100L AS customer_id, 'B' AS name",
+    }
+    for name, query in tables.items():
+        spark.sql(query).write.parquet(f"{scratch}/{name}.parquet")
+    rows = sales.sales_enrichment_text(spark, scratch, f"{scratch}/store").collect()
+    assert [tuple(r) for r in rows] == [("1", "10", "P", "B", 5.0)]
+    assert dict(spark.read.parquet(f"{scratch}/store").dtypes)["loaded_at"] == "timestamp"
