@@ -26,6 +26,8 @@ SAMPLES = BANDS * PARTS
 SKETCH_BITS = 4096
 #: Mean number of classes that ask, and of those that answer, in one comparison.
 BLOCK = 512
+#: The same for comparisons of whole sets, in shingles.
+BLOCK_SHINGLES = 2**19
 _DRAW = np.random.default_rng(75)
 _XOR = _DRAW.integers(0, 2**32, (SMALL_BANDS, 1), dtype=np.uint32)
 _FACTOR = _DRAW.integers(0, 2**31, (SMALL_BANDS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -146,52 +148,145 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
     return both.where(fits).where(near("sketch_a", "sketch_b")).select("a", "b")
 
 
-def _across_components(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The plausible pairs (``a``, ``b``) of different components within each
-    band of ``members`` (``band``, ``id``, ``component``).
+class _Joined(dict):
+    """Sets of numbers that grow together, each named after its least one."""
 
-    Classes of a band's largest component need no comparison with each other.
-    The others ask, everyone answers, and both are dealt into blocks by a hash.
+    def name(self, x: int) -> int:
+        while (up := self.get(x, x)) != x:
+            self[x] = x = self.get(up, up)
+        return x
+
+    def join(self, a: int, b: int) -> None:
+        a, b = self.name(a), self.name(b)
+        self[max(a, b)] = min(a, b)
+
+
+def _cells(members: DataFrame, group: str, block: int) -> DataFrame:
+    """Deal the ``members`` of each group (``group``, ``id``, ``component``,
+    ``weight`` and more) into cells, so that all classes of different
+    components meet.
+
+    Classes of a group's largest component need no comparison with each other.
+    The others ask, everyone answers, and both are dealt by a hash into blocks
+    of about ``block`` in weight.  Groups of one component are left out.
     """
-    parts = members.groupBy("band", "component").agg(F.count("*").alias("n"))
-    bands = parts.groupBy("band").agg(
+    parts = members.groupBy(group, "component").agg(F.sum("weight").alias("n"))
+    groups = parts.groupBy(group).agg(
         F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("largest")
     )
-    again = F.hash("band").alias("h")
-    bands = bands.where("n > most").select(
-        "band", again, "largest", F.ceil(F.col("n") / BLOCK).alias("answering"),
-        F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("asking"),
+    # As a second key, a hash of the first makes the join shuffle both sides
+    # anew, so that Spark can split a group with very many classes.
+    again = F.hash(group).alias("h")
+    groups = groups.where("n > most").select(
+        group, again, "largest", F.ceil(F.col("n") / block).alias("answering"),
+        F.ceil((F.col("n") - F.col("most")) / block).alias("asking"),
     )
-    rows = members.select("*", again).join(bands, ["band", "h"]).join(sketches, "id")
-    answers = F.expr("transform(sequence(1, asking), q -> struct(xxhash64(band, q, pmod(xxhash64(id), answering)) AS cell, false AS asks))")
-    asks = F.expr("transform(sequence(1, answering), r -> struct(xxhash64(band, 1 + pmod(xxhash64(id, 1), asking), r - 1) AS cell, true AS asks))")
+    rows = members.select("*", again).join(groups, [group, "h"])
+    answers = F.expr(f"transform(sequence(1, asking), q -> struct(xxhash64({group}, q, pmod(xxhash64(id), answering)) AS cell, false AS asks))")
+    asks = F.expr(f"transform(sequence(1, answering), r -> struct(xxhash64({group}, 1 + pmod(xxhash64(id, 1), asking), r - 1) AS cell, true AS asks))")
     cells = F.when(F.col("component") == F.col("largest"), answers).otherwise(F.concat(answers, asks))
-    rows = rows.select(F.explode(cells).alias("at"), "id", "component", "sketch", "n_shingles")
-    rows = rows.select("at.*", "id", "component", "sketch", "n_shingles")
+    return rows.withColumn("at", F.explode(cells)).select("at.*", *[c for c in members.columns if c not in (group, "weight")])
+
+
+def _runs_of_cells(batch: pa.RecordBatch) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """The rows of each cell that ask and that answer, in the order they come."""
+    cell, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "asks"))
+    edges = np.flatnonzero((cell[1:] != cell[:-1]) | (asks[1:] != asks[:-1])) + 1
+    for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(cell)]):
+        if end > start:
+            yield int(cell[start]), bool(asks[start]), batch.slice(start, end - start)
+
+
+def _bits(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), -1)
+
+
+def _families(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """(``id``, ``component``, ``other``): the classes which sketches and sizes
+    let be similar to one of another component in the same band of ``members``
+    (``band``, ``id``, ``component``).  ``other`` is a component that such
+    pairs lead to, its own or another; together the rows connect all that
+    the pairs do, in far fewer rows than there are pairs."""
     most = _most_different_bits(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, asking = None, []
+        current, asking, joined = None, [], _Joined()
         for batch in batches:
-            cell, ids, component, size = (batch.column(c).to_numpy() for c in ("cell", "id", "component", "n_shingles"))
-            asks = batch.column("asks").to_numpy(zero_copy_only=False)
-            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
-            edges = np.flatnonzero((cell[1:] != cell[:-1]) | (asks[1:] != asks[:-1])) + 1
-            found = [np.empty((2, 0), np.int64)]
-            for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(ids)]):
-                if cell[start] != current:
-                    current, asking = cell[start], []
-                if asks[start]:
-                    asking += zip(ids[start:end], component[start:end], sketch[start:end], size[start:end])
+            found = []
+            for cell, asks, part in _runs_of_cells(batch):
+                if cell != current:
+                    current, asking, joined = cell, [], _Joined()
+                ids, component, size = (part.column(c).to_numpy() for c in ("id", "component", "n_shingles"))
+                bits = _bits(part.column("sketch"))
+                if asks:
+                    asking += zip(ids.tolist(), component.tolist(), bits, size.tolist())
                     continue
-                for one, own, bits, n in asking:
-                    differ = np.bitwise_count(sketch[start:end] ^ bits).sum(axis=1, dtype=np.int64)
-                    fits = 100 * np.minimum(size[start:end], n) >= percent * np.maximum(size[start:end], n)
-                    near = ids[start:end][(differ <= most) & fits & (component[start:end] != own)]
-                    found.append(np.stack([np.minimum(near, one), np.maximum(near, one)]))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], names=["a", "b"])
-
-    rows = rows.repartition("cell").sortWithinPartitions("cell", F.desc("asks"))
+                met, those = np.zeros(len(ids), bool), []
+                for one, own, sketch, n in asking:
+                    near = np.bitwise_count(bits ^ sketch).sum(axis=1, dtype=np.int64) <= most
+                    near &= (100 * np.minimum(size, n) >= percent * np.maximum(size, n)) & (component != own)
+                    if near.any():
+                        met |= near
+                        those.append((one, own))
+                        for other in set(component[near].tolist()):
+                            joined.join(own, other)
+                those += zip(ids[met].tolist(), component[met].tolist())
+                found += [(one, own, joined.name(own)) for one, own in those]
+            columns = np.array(found, np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["id", "component", "other"])
+
+    rows = members.join(sketches, "id").withColumn("weight", F.lit(1))
+    rows = _cells(rows, "band", BLOCK).repartition("cell").sortWithinPartitions("cell", F.desc("asks"))
+    return rows.mapInArrow(run, "id bigint, component bigint, other bigint").distinct()
+
+
+def _across_components(members: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between components of which classes are similar.
+
+    ``members`` (``family``, ``id``, ``component``) are compared with all of
+    other components in their family: first by sketch and size, then by their
+    whole shingle sets.  Each text goes to few cells, however many others it
+    is compared with there, and a cell tells only the links that join its
+    components, not every similar pair.
+    """
+    most = _most_different_bits(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, asking, joined = None, [], _Joined()
+        for batch in batches:
+            links = []
+            for cell, asks, part in _runs_of_cells(batch):
+                if cell != current:
+                    current, asking, table, joined = cell, [], None, _Joined()
+                component, bits = part.column("component").to_pylist(), _bits(part.column("sketch"))
+                sets = (shingle_set(text.as_py()) for text in part.column("text"))
+                if asks:
+                    asking += zip(component, bits, sets)
+                    continue
+                if not asking:
+                    continue
+                if table is None:
+                    table = np.stack([a[1] for a in asking]), np.array([len(a[2]) for a in asking])
+                for own, sketch, one in zip(component, bits, sets):
+                    near = np.bitwise_count(table[0] ^ sketch).sum(axis=1, dtype=np.int64) <= most
+                    near &= 100 * np.minimum(table[1], len(one)) >= percent * np.maximum(table[1], len(one))
+                    for at in np.flatnonzero(near).tolist():
+                        its, _, other = asking[at]
+                        if joined.name(its) == joined.name(own):
+                            continue
+                        both = len(np.intersect1d(one, other, assume_unique=True))
+                        if 100 * both >= percent * (len(one) + len(other) - both):
+                            joined.join(its, own)
+                            links.append((its, own))
+            columns = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["a", "b"])
+
+    # Few classes are members, so each join first cuts a large table down to them.
+    own = sketches.join(members.select("id"), "id", "left_semi")
+    rows = members.join(docs, "id").join(own, "id")
+    # A short text takes time for its sketch, too.
+    rows = rows.select("family", "id", "component", "sketch", "text", (F.col("n_shingles") + 256).alias("weight"))
+    rows = _cells(rows, "family", BLOCK_SHINGLES).repartition("cell").sortWithinPartitions("cell", F.desc("asks"))
     return rows.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
@@ -207,10 +302,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     2. Classes that share a MinHash band are candidates.  Each is first compared
        with the smallest one in its band, which joins most copies.
     3. Where a band still holds several components, every class outside the
-       largest is compared with all classes of other components, in blocks
-       of bounded size.  Only pairs that pass the sketches leave a block.
-    4. A pair passes if the odd sketches don't rule it out and the whole sets
-       confirm it.
+       largest is compared with all classes of other components by sketch, in
+       blocks of bounded size.  Components with classes that may be similar
+       are a family.
+    4. Within each family, those classes are compared once more in the same
+       way, now by their whole sets.
+
+    Two documents are linked if the odd sketches don't rule it out and the
+    whole sets confirm it.
 
     Null and empty texts are linked with nothing.  ``key`` should be unique:
     rows that share one are one document with several texts.  Null keys are
@@ -251,6 +350,8 @@ def _groups(classes: DataFrame, sketches: DataFrame, rows: DataFrame, percent: i
     links = materialize(_similar(_plausible(pairs, sketches, percent), rows, percent), "links")
     groups = connected_components(links, "a", "b").toDF("id", "component")
     located = members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    pairs = _across_components(materialize(located, "located-members"), sketches, percent)
-    more = materialize(_similar(pairs, rows, percent), "more-links")
+    near = materialize(_families(materialize(located, "located-members"), sketches, percent), "near-components")
+    families = connected_components(near, "component", "other").toDF("component", "family")
+    members = materialize(near.select("id", "component").distinct().join(families, "component"), "family-members")
+    more = materialize(_across_components(members, sketches, rows, percent), "more-links")
     return connected_components(groups.toDF("a", "b").union(more), "a", "b").toDF("id", "component")

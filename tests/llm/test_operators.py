@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tableflow.llm.chunked_bpe import encode_documents
-from tableflow.llm.near_duplicates import min_hashes, near_duplicates
+from tableflow.llm.near_duplicates import BLOCK_SHINGLES, _cells, _families, _features, min_hashes, near_duplicates
 from tableflow.llm.preferences import format_preferences
 from tableflow.llm.quality import judge_measures, text_measures
 from tableflow.llm.repeated_text import _compared, _open_windows, _runs, remove_repeats
@@ -142,6 +142,23 @@ def test_near_duplicates_agree_with_a_comparison_of_all_pairs(spark):
     assert [got[i] for i in range(len(texts))] == component
 
 
+def test_copies_just_below_the_limit_are_not_paired_one_by_one(spark):
+    """Any two of these 300 texts share 96 of 136 shingles."""
+    n, rows = 300, []
+    for i in range(n):
+        words = [f"copy{i}x{k}" if k in (20, 40, 60, 80) else f"base{k}" for k in range(120)]
+        rows.append((i, " ".join(words).encode()))
+    docs = spark.createDataFrame(rows, "id bigint, text binary")
+    features = _features(docs).cache()
+    members = features.selectExpr("explode(bands) band", "id", "id component")
+    near = _families(members, features.select("id", "sketch", "n_shingles"), 75).cache()
+    assert near.select("id").distinct().count() == n
+    assert near.count() < n * (n - 1) / 2 / 4
+    family = near.selectExpr("0L family", "id", "component", "100L weight").distinct()
+    assert _cells(family, "family", BLOCK_SHINGLES).count() <= 2 * n
+    assert near_duplicates(docs, "id").where("id != component_id").count() == 0
+
+
 def test_short_texts_at_the_limit_share_a_band():
     draw, missed = np.random.default_rng(8), 0
     for _ in range(20_000):
