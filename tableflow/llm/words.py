@@ -20,23 +20,35 @@ def _cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
     return [raw[a:b] for a, b in zip(at, at[1:])]
 
 
+def _unknown(wanted: set, now: dict, before: dict) -> set:
+    """What neither dictionary holds.  Entries of ``before`` that are wanted
+    again move on to ``now``."""
+    missing = wanted.difference(now)
+    again = [x for x in missing if x in before]
+    now.update((x, before[x]) for x in again)
+    return missing.difference(again)
+
+
 class WordEncoder:
     """Encodes UTF-8 texts as ``tokenizers`` does, without truncation, padding
     or special tokens around the text.
 
     ASCII white space never lies inside a token of a tokenizer that drops
     white space, so a text's ids are its words' ids put together.  Natural
-    text repeats its words, so most of them come from a dictionary.  The
-    dictionary is emptied when it holds ``max_words`` words.
+    text repeats its words, so most of them come from a dictionary.  When it
+    holds ``max_words`` words, a new one is begun, which takes over those that
+    come again.  So rare words are forgotten and frequent ones are not.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 150_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 100_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.max_words = max_words
         self._words: dict[bytes, bytes] = {}
         self._pieces: dict[str, bytes] = {}
+        self._old_words: dict[bytes, bytes] = {}
+        self._old_pieces: dict[str, bytes] = {}
         self._split = self._piece_pattern(json.loads(tokenizer_json))
         if self._split:
             self._bare = Tokenizer(self.tokenizer.model)  # the same vocabulary in memory
@@ -79,36 +91,40 @@ class WordEncoder:
         return _cut(ids, np.append(0, np.flatnonzero(self._ends[ids]) + 1))
 
     def _learn(self, words: set[bytes]) -> None:
-        plain: dict[bytes, list[str]] = {}
+        # Most words are one piece.  A list for each of them would keep the
+        # garbage collector busy for longer than the rest of this takes.
+        letters = [w for w in words if w.isalpha()] if self._split else []
+        single = dict(zip(letters, b" ".join(letters).decode().lower().split(" ")))
+        several: dict[bytes, list[str]] = {}
         other: list[bytes] = []
-        for word in words:
-            if self._split and word.isalpha():
-                plain[word] = [word.decode().lower()]
-                continue
+        for word in words.difference(single):
             text = word.decode("utf-8", "replace")
-            if self._split and _PLAIN(text) and "<|" not in text:
-                plain[word] = [text.lower()] if text.isalpha() else self._split(text.lower())
-            else:
+            if not self._split or not _PLAIN(text) or "<|" in text:
                 other.append(word)
+            elif text.isalpha():
+                single[word] = text.lower()
+            else:
+                several[word] = self._split(text.lower())
         pieces = self._pieces
-        if new := list({p for parts in plain.values() for p in parts if p not in pieces}):
+        wanted = set(single.values()).union(*several.values())
+        if new := list(_unknown(wanted, pieces, self._old_pieces)):
             pieces.update(zip(new, self._encode_pieces(new)))
-        for word, parts in plain.items():
-            self._words[word] = pieces[parts[0]] if len(parts) == 1 else b"".join([pieces[p] for p in parts])
+        ids = pieces.__getitem__
+        self._words.update(zip(single, map(ids, single.values())))
+        self._words.update((word, b"".join(map(ids, parts))) for word, parts in several.items())
         if other:
             self._words.update(zip(other, self._encode_each(self.tokenizer, [w.decode("utf-8", "replace") for w in other])))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self._words) > self.max_words:
-            self._words.clear()
+            self._old_words, self._words = self._words, {}
         if len(self._pieces) > self.max_words:
-            self._pieces.clear()
+            self._old_pieces, self._pieces = self._pieces, {}
         if self._split:  # it lower-cases; the strings of special tokens keep their case
             texts = [t if b"<|" in t else t.lower() for t in texts]
         split = [t.split() for t in texts]
-        new = set().union(*split).difference(self._words) if split else set()
-        if new:
+        if new := _unknown(set().union(*split), self._words, self._old_words):
             self._learn(new)
         ids = self._words.__getitem__
         return [b"".join(map(ids, words)) for words in split]

@@ -15,6 +15,7 @@ from tableflow.llm.sharding import Permutation, assign_shards
 from tableflow.llm.template_leaks import find_leaks
 from tableflow.llm.token_files import EliasFano, read_token_files, write_token_files
 from tableflow.llm.url_rules import judge_urls
+from tableflow.llm.words import WordEncoder
 
 SCHEMA = "doc_id bigint, text string, start bigint, shard string"  # the last two clash with names of results
 PASSAGE = " ".join(f"word{i}" for i in range(40))
@@ -76,6 +77,17 @@ def test_token_files_and_chunks_agree_with_the_library(spark, docs, tokenizer, s
         start += len(ids) + 1
 
 
+def test_frequent_words_are_learned_once(tokenizer, monkeypatch):
+    learned = []
+    learn = WordEncoder._learn
+    monkeypatch.setattr(WordEncoder, "_learn", lambda self, words: (learned.extend(words), learn(self, words)))
+    encoder = WordEncoder(tokenizer, max_words=50)
+    for i in range(20):
+        text = "often, seen 12km " + " ".join(f"rare{i}x{k}" for k in range(20))
+        assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == encoder.tokenizer.encode(text).ids
+    assert learned.count(b"often,") == learned.count(b"12km") == 1
+
+
 @pytest.mark.parametrize("width", [100, 30])
 def test_repeats_are_cut_to_the_byte(docs, width):
     seen, want = set(), {}
