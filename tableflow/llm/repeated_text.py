@@ -206,7 +206,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         return pd.DataFrame(out, columns=["kept_bytes", "n_removed", "n_spans"])
 
     joined = docs.join(spans.withColumnRenamed("id", "_id"), "_id", "left")
-    joined = joined.withColumn("_cut", cut("_text", "_starts", "_stops"))
+    # Spark copies a deterministic function into each filter on its results and runs it again there.
+    joined = joined.withColumn("_cut", cut.asNondeterministic()("_text", "_starts", "_stops"))
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (*added, "_id", "_text")]
     return joined.select(
         *kept, "_cut.kept_bytes", F.octet_length("_text").cast("bigint").alias("n_bytes"), "_cut.n_removed", "_cut.n_spans"

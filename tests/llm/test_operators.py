@@ -102,6 +102,11 @@ def test_repeats_are_cut_to_the_byte(docs, width):
     assert {r.doc_id: bytes(r.kept_bytes) for r in remove_repeats(docs, width=width).collect()} == want
 
 
+def test_filters_on_the_results_do_not_cut_the_texts_again(docs):
+    kept = remove_repeats(docs).where("n_removed = 0 or octet_length(kept_bytes) > 5")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_texts_that_share_a_short_line_do_not_meet_in_one_task(spark):
     line = "All rights reserved by the makers of this page, 1999 to 2024"
     draw = np.random.default_rng(4)
