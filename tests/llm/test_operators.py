@@ -88,6 +88,18 @@ def test_frequent_words_are_learned_once(tokenizer, monkeypatch):
     assert learned.count(b"often,") == learned.count(b"12km") == 1
 
 
+def test_words_of_any_kind_are_encoded_as_the_library_does(tokenizer):
+    # Made up for the test.
+    parts = ["it's", "'LL", "''s", "x", "É", "é,", "«ß»", "½", "²3", "12", "...", "<|endoftext|>", "a<|b", "\x1f", "\u0301", "\u03a9", " ", "\n", "\xa0"]
+    texts = ["", " ", *parts, *(a + b + c for a in parts for b in parts for c in parts)]
+    encoder = WordEncoder(tokenizer, max_words=500)
+    for at in range(0, len(texts), 100):
+        some = texts[at : at + 100]
+        want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in some]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([t.encode() for t in some])] == want
+    assert encoder.encode([]) == []
+
+
 @pytest.mark.parametrize("width", [100, 30])
 def test_repeats_are_cut_to_the_byte(docs, width):
     seen, want = set(), {}
