@@ -208,12 +208,13 @@ def hot_keys(df: DataFrame, key: str, rows_per_salt: int | None = None) -> DataF
     """Non-null values of ``key`` with more than ``rows_per_salt`` rows, and in
     ``__salts`` over how many tasks their rows should be spread.
 
-    The counts are a partial aggregation over the key column only.
+    The counts are a partial aggregation over the key column only, shuffled
+    once for both the total and the hot keys.
     """
-    counts = df.groupBy(key).count()
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).count()
     total = counts.agg(F.sum("count")).scalar()
     most = F.greatest(F.lit(rows_per_salt or ROWS_PER_SALT), F.ceil(total / F.lit(MAX_HOT_KEYS)))
-    hot = counts.filter(F.col(key).isNotNull() & (F.col("count") > most))
+    hot = counts.filter(F.col("count") > most)
     return hot.select(key, F.ceil(F.col("count") / most).cast("int").alias("__salts"))
 
 

@@ -100,3 +100,32 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], *version: str) -> DataFra
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in version])
     rn = "__tableflow_rn"
     return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
+
+
+KEYS_PER_TASK = 1_000_000
+"""Keys that one task counts when repeated ones are looked for."""
+
+MARK_WORDS = 1 << 20
+"""Bound of the broadcast marks of repeated keys, in rows of 64 marks each; some 30 MB."""
+
+
+def latest_where_repeated(df: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
+    """The rows of ``latest_per_key``, for a stored table in which most keys
+    occur once.
+
+    Only the keys of all rows are shuffled.  Those found more than once set a
+    mark at their hash, and whole rows are shuffled and compared only where
+    their key's hash is marked; all others are the latest of their key as they
+    are.  Keys that share a mark by chance are compared too, which changes
+    nothing.  ``df`` is read three times, so it should be cheap to read.
+    """
+    tasks = df.count() // KEYS_PER_TASK + 1
+    repeated = df.select(*keys).repartition(tasks, *keys).groupBy(*keys).count().filter(F.col("count") > 1)
+    mark = F.pmod(F.xxhash64(*keys), F.lit(64 * MARK_WORDS))
+    word, bit = F.floor(mark / 64).alias("__word"), (mark % 64).cast("int")
+    set_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    marks = repeated.select(word, set_bit.alias("__bit")).groupBy("__word").agg(F.bit_or("__bit").alias("__bits"))
+    rows = df.withColumn("__word", word).join(F.broadcast(marks), "__word", "left")
+    marked = F.coalesce(F.getbit("__bits", bit) == 1, F.lit(False))
+    once, again = (rows.filter(c).select(df.columns) for c in (~marked, marked))
+    return once.unionByName(latest_per_key(again, keys, *version))

@@ -1,7 +1,8 @@
 """Keyed tables that keep every load in a folder of its own.
 
 An upsert only appends: each load writes the new versions of its rows to
-``path/load=<number>``, and reading takes the latest version of each key.  So loads may
+``path/load=<number>``, and reading takes the latest version of each key (whole rows
+are compared only for keys that were stored more than once).  So loads may
 come in any order, and one that is repeated after a failure changes nothing.
 A load counts once Spark has marked its folder as complete, which is also the
 record of what has been loaded.
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableflow.operators.rows import latest_per_key
+from tableflow.operators.rows import latest_where_repeated
 
 
 def loads(spark: SparkSession, path: str) -> list[int]:
@@ -47,4 +48,4 @@ def read_loads(spark: SparkSession, path: str, *numbers: int) -> DataFrame:
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str], *version: str) -> DataFrame:
     """One row for each key: the greatest ``version``, of equals the one that
     was loaded last."""
-    return latest_per_key(read_loads(spark, path), keys, *version, "load").drop("load")
+    return latest_where_repeated(read_loads(spark, path), keys, *version, "load").drop("load")

@@ -65,6 +65,19 @@ def test_latest_per_key(spark):
     assert bag(rows.latest_per_key(df, ["k"], "v")) == Counter({(1, 2, "new"): 1, (2, 1, "only"): 1})
 
 
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_latest_where_repeated_is_latest_per_key(spark, monkeypatch, words):
+    """Also for null keys, and where keys share the few marks there are."""
+    monkeypatch.setattr(rows, "MARK_WORDS", words)
+    monkeypatch.setattr(rows, "KEYS_PER_TASK", 100)
+    once = [(k, f"s{k % 3}", 1, "only") for k in range(500)]
+    again = [(k, f"s{k % 3}", v, f"v{v}") for k in range(0, 500, 7) for v in (0, 2)]
+    nulls = [(None, "s", 1, "a"), (None, "s", 2, "b"), (None, None, None, "c"), (7, None, 3, "d")]
+    df = spark.createDataFrame(once + again + nulls, "k int, s string, v int, x string")
+    want = bag(rows.latest_per_key(df, ["k", "s"], "v"))
+    assert sum(want.values()) == 503 and bag(rows.latest_where_repeated(df, ["k", "s"], "v")) == want
+
+
 def test_set_operations_duplicates_and_nulls(spark):
     left = spark.createDataFrame([(1,), (1,), (2,), (2,), (None,)], "v int")
     right = spark.createDataFrame([(2,), (None,)], "w int")

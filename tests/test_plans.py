@@ -2,6 +2,7 @@
 
 from tableflow import catalog
 from tableflow.plans import feed_ops, hr, sales
+from tableflow.sinks import loads
 
 
 def plan(df):
@@ -78,3 +79,24 @@ def test_store_rows_carry_only_the_columns_they_use(spark, scratch):
     buyers = spark.range(10).selectExpr("id AS customer_id", "'B' AS name")
     t = spark.read.parquet(f"{scratch}/feed")
     assert "channel" not in plan(sales.store_rows(sales.latest_transactions(t), products, buyers, hot_source=t))
+
+
+def shuffled(node, column):
+    """The rows with ``column`` that a plan, after it ran, has shuffled."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled(node.executedPlan(), column)
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled(node.plan(), column)
+    here = node.nodeName() == "Exchange" and f"{column}#" in node.output().mkString(" ")
+    kids = node.children()
+    below = sum(shuffled(kids.apply(i), column) for i in range(kids.size()))
+    return below + (node.metrics().apply("shuffleRecordsWritten").value() if here else 0)
+
+
+def test_a_keyed_table_shuffles_whole_rows_only_for_keys_stored_again(spark, scratch):
+    loads.write_load(spark.range(1000).selectExpr("id", "1 AS v", "'old' AS title"), scratch)
+    loads.write_load(spark.range(500, 510).selectExpr("id", "2 AS v", "'new' AS title"), scratch)
+    df = loads.current_rows(spark, scratch, ["id"], "v")
+    found = df.collect()
+    assert len(found) == 1000 and sorted(r.id for r in found if r.title == "new") == list(range(500, 510))
+    assert shuffled(df._jdf.queryExecution().executedPlan(), "title") == 20
